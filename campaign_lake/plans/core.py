@@ -17,6 +17,7 @@ from campaign_lake.operators.clean import name_mapping
 from campaign_lake.operators.quality import audit
 from campaign_lake.operators.wide import cheapest_votes, dedup_dimension, project_dimension
 from campaign_lake.plans.gold import gold_view, read_gold_table, to_gold
+from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
 from campaign_lake.plans.silver import cleaned, silver_view, to_silver, written_silver
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.layers import read_silver
@@ -160,3 +161,95 @@ def votes_by_round(votes: DataFrame) -> DataFrame:
 def votes_by_candidate_round(spark: SparkSession, root: str) -> DataFrame:
     """Votes per candidate, year and round; unreadable rounds grouped as NULL."""
     return votes_by_round(silver_view(spark, root, spec.VOTES))
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+SILVER_CANDIDATOS_SQL = LAYERS_SQL + "SELECT * FROM s_candidatos"
+SILVER_BENS_CANDIDATO_SQL = LAYERS_SQL + "SELECT * FROM s_bens_candidato"
+SILVER_PRESTACAO_CONTAS_SQL = LAYERS_SQL + "SELECT * FROM s_prestacao_contas"
+SILVER_VOTACAO_NOMINAL_SQL = LAYERS_SQL + "SELECT * FROM s_votacao_nominal"
+SILVER_RECEITAS_SQL = LAYERS_SQL + "SELECT * FROM s_receitas"
+
+SILVER_GATE_REPORT_SQL = LAYERS_SQL + "\n UNION ALL ".join(
+    f"""SELECT '{d}' AS domain, ano_eleicao, '{k}' AS key_column, count(*) AS total,
+       count(*) FILTER (WHERE {k} IS NULL) AS key_nulls,
+       count(*) FILTER (WHERE {k} IS NULL) / count(*) AS null_share,
+       count(*) FILTER (WHERE {k} IS NULL) <= 0.05 * count(*) AS passed
+FROM c_{d} GROUP BY ano_eleicao"""
+    for d, k in (("candidatos", "sq_candidato"), ("bens_candidato", "sq_candidato"),
+                 ("votacao_nominal", "sq_candidato"), ("prestacao_contas", "sq_candidato"),
+                 ("receitas", "nm_candidato")))
+
+QUALITY_AUDIT_SQL = LAYERS_SQL + """
+SELECT 'candidatos' AS domain, 'not_null' AS rule, 'nm_candidato' AS column_name,
+       count(*) FILTER (WHERE nm_candidato IS NULL) AS violations, count(*) AS total,
+       count(*) FILTER (WHERE nm_candidato IS NULL) = 0 AS passed FROM s_candidatos
+UNION ALL
+SELECT 'bens_candidato', 'non_negative', 'vr_bem_candidato',
+       count(*) FILTER (WHERE vr_bem_candidato < 0), count(*),
+       count(*) FILTER (WHERE vr_bem_candidato < 0) = 0 FROM s_bens_candidato
+UNION ALL
+SELECT 'votacao_nominal', 'not_null', 'nm_candidato',
+       count(*) FILTER (WHERE nm_candidato IS NULL), count(*),
+       count(*) FILTER (WHERE nm_candidato IS NULL) = 0 FROM s_votacao_nominal
+UNION ALL
+SELECT 'prestacao_contas', 'non_negative', 'vr_despesa_contratada',
+       count(*) FILTER (WHERE vr_despesa_contratada < 0), count(*),
+       count(*) FILTER (WHERE vr_despesa_contratada < 0) = 0 FROM s_prestacao_contas
+UNION ALL
+SELECT 'receitas', 'non_negative', 'vr_receita',
+       count(*) FILTER (WHERE vr_receita < 0), count(*),
+       count(*) FILTER (WHERE vr_receita < 0) = 0 FROM s_receitas
+UNION ALL
+SELECT 'receitas', 'not_null', 'nm_candidato',
+       count(*) FILTER (WHERE nm_candidato IS NULL), count(*),
+       count(*) FILTER (WHERE nm_candidato IS NULL) = 0 FROM s_receitas
+"""
+
+GOLD_CAMPAIGN_ANALYTICS_SQL = LAYERS_SQL + "SELECT * FROM gold"
+
+CHEAPEST_VOTES_TOP10_SQL = LAYERS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY custo_por_voto_reais ASC NULLS LAST,
+                                sq_candidato ASC NULLS LAST) AS INTEGER) AS rank,
+       sq_candidato, nm_candidato, sg_uf, ds_cargo, total_qt_votos_nominais,
+       total_vr_despesa_contratada, custo_por_voto_reais
+FROM gold WHERE ano = 2022
+ORDER BY custo_por_voto_reais ASC NULLS LAST, sq_candidato ASC NULLS LAST LIMIT 10
+"""
+
+CANDIDATE_SPINE_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sq_candidato, nm_candidato, sg_uf, sg_partido, ds_cargo, ds_cor_raca,
+       ds_genero, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY ano_eleicao, sq_candidato) AS copies,
+             row_number() OVER (PARTITION BY ano_eleicao, sq_candidato ORDER BY
+               nm_candidato NULLS FIRST, sg_uf NULLS FIRST, sg_partido NULLS FIRST,
+               ds_cargo NULLS FIRST, ds_cor_raca NULLS FIRST, ds_genero NULLS FIRST) AS rn
+      FROM s_candidatos) WHERE rn = 1
+"""
+
+ASSETS_BY_CANDIDATE_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sq_candidato,
+       CASE WHEN abs(round(sum(CAST(vr_bem_candidato AS DECIMAL(38,10))), 2)) < 10000000000000
+            THEN CAST(round(sum(CAST(vr_bem_candidato AS DECIMAL(38,10))), 2) AS DECIMAL(15,2))
+       END AS total_vr_bem_candidato,
+       count(*) AS items
+FROM s_bens_candidato GROUP BY ano_eleicao, sq_candidato
+"""
+
+EXPENSES_BY_CANDIDATE_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sq_candidato,
+       CASE WHEN abs(round(sum(CAST(vr_despesa_contratada AS DECIMAL(38,10))), 2)) < 10000000000000
+            THEN CAST(round(sum(CAST(vr_despesa_contratada AS DECIMAL(38,10))), 2) AS DECIMAL(15,2))
+       END AS total_vr_despesa_contratada,
+       count(*) AS rows, count(DISTINCT nr_cpf_cnpj_fornecedor) AS suppliers
+FROM s_prestacao_contas GROUP BY ano_eleicao, sq_candidato
+"""
+
+VOTES_BY_CANDIDATE_ROUND_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, sq_candidato, {ROUND_INT.format(c='nr_turno')} AS turno,
+       CAST(trunc(sum({EXACT_COUNT.format(c='qt_votos_nominais')})) AS BIGINT) AS votes,
+       CAST(trunc(sum({EXACT_COUNT.format(c='qt_votos_nominais_validos')})) AS BIGINT) AS valid_votes,
+       count(*) AS rows
+FROM s_votacao_nominal GROUP BY ALL
+"""
