@@ -8,6 +8,7 @@ the same result with ANSI mode on or off.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def money(total: Column, present: Column | None = None, fill: bool = False,
     reaches `limit`, or that overflowed, is NULL.
     """
     r = F.round(total, 2)
-    fitted = F.when(F.abs(r) < F.lit(limit), r.try_cast(dtype))
+    fitted = F.when(F.abs(r) < F.lit(Decimal(limit)), r.try_cast(dtype))
     if present is None:
         return F.coalesce(fitted, F.lit(0).cast(dtype)) if fill else fitted
     empty = F.lit(0).cast(dtype) if fill else F.lit(None).cast(dtype)
@@ -119,10 +120,17 @@ def ratio(numerator: Column, denominator: Column, limit: int | None = spec.RATIO
     """
     q = F.round(F.try_divide(numerator, denominator), 2)
     if limit is not None:
-        q = F.when(F.abs(q) < F.lit(limit), q)
+        q = F.when(F.abs(q) < F.lit(Decimal(limit)), q)
     return q.try_cast(dtype)
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson correlation aggregate; NULL with fewer than 2 rows or zero variance."""
+    den = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    r = F.try_divide(F.covar_pop(x, y), F.when(den > 0, den))
+    return F.when(F.count(x) >= 2, r)
+
+
 def share(part: Column, whole: Column) -> Column:
     """part / whole as a double, NULL when whole is 0 or NULL."""
     return F.when(whole != 0, part.cast("double") / whole.cast("double"))

@@ -81,3 +81,31 @@ def read_gold(spark: SparkSession, root: str) -> DataFrame:
     df = (spark.read.option("mergeSchema", "true")
           .option("basePath", root).parquet(root))
     return df
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """All versions of a versioned table (`{root}/v={n}/`), or None if none yet."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest version of a versioned table (0, None if none)."""
+    df = read_versions(spark, root)
+    if df is None:
+        return 0, None
+    n = df.agg(F.max("v")).first()[0] or 0
+    return int(n), df.filter(F.col("v") == F.lit(int(n))).drop("v")
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Add `df` as version `version` of a versioned table.
+
+    Each version is its own partition folder written by one job, so readers
+    see either the whole new version or the previous one.
+    """
+    (df.withColumn("v", F.lit(int(version)))
+       .write.mode("append").option("compression", "snappy")
+       .partitionBy("v").parquet(root))
