@@ -187,19 +187,28 @@ def land_bronze(archives: DataFrame, plan: DataFrame, bronze: str) -> DataFrame:
     return src.repartition(F.col("path")).mapInArrow(_extract_to(bronze), LANDED_SCHEMA)
 
 
-def ingest(spark: SparkSession, archives: DataFrame, bronze: str, work: str) -> DataFrame:
+def ingest(spark: SparkSession, archives: DataFrame, bronze: str, work: str,
+           reuse_plan: bool = False) -> DataFrame:
     """Land the national member of each archive, skipping domain-years already landed.
 
     The plan (status of every archive against the bronze listing taken at
     the start) is written to `work` first, so landing cannot change it; the
     landing job then runs exactly once, its result also written to `work`.
+    With `reuse_plan`, a plan already stored in `work` by an earlier attempt
+    is replayed instead of planning again.
     Returns the manifest: path, domain, ano, member, landed_as, status.
     """
-    members = archive_members(archives)
-    selected = select_member(archives, members)
     plan_path, landed_path = f"{work}/plan", f"{work}/landed"
-    plan_landing(selected, bronze_files(spark, bronze)).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
+    plan = None
+    if reuse_plan:
+        try:
+            plan = spark.read.parquet(plan_path)
+        except AnalysisException:
+            plan = None
+    if plan is None:
+        selected = select_member(archives, archive_members(archives))
+        plan_landing(selected, bronze_files(spark, bronze)).write.mode("overwrite").parquet(plan_path)
+        plan = spark.read.parquet(plan_path)
     land_bronze(archives, plan, bronze).write.mode("overwrite").parquet(landed_path)
     landed = spark.read.parquet(landed_path).select("path", "landed_as")
     return plan.join(landed, on="path", how="left").select(*MANIFEST_COLUMNS)
