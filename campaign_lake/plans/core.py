@@ -92,13 +92,15 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --- gold -------------------------------------------------------------------
 
-def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str) -> list[int]:
-    """Silver for the four gold domains, then gold for every register year."""
+def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
+               years: list[int] | None = None) -> list[int]:
+    """Silver for the four gold domains, then gold for every register year (or `years`)."""
     for d in GOLD_DOMAINS:
         to_silver(spark, root, lake, d)
     spine = read_silver(spark, lake, spec.CANDIDATES)
-    years = [] if spine is None else sorted(
-        int(r[0]) for r in spine.select(spec.YEAR).distinct().collect())
+    if years is None:
+        years = [] if spine is None else sorted(
+            int(r[0]) for r in spine.select(spec.YEAR).distinct().collect())
     for y in years:
         to_gold(spark, lake, gold_root, y)
     return years

@@ -32,6 +32,12 @@ def gold_view(spark: SparkSession, exports: str,
     return as_gold(wide_table(spine, facts))
 
 
+def silver_facts(spark: SparkSession, lake: str, year: int | str,
+                 facts: Iterable[tuple[str, str]] = spec.FACTS) -> list:
+    """(silver rows of the year or None, metric prefix) for each fact domain."""
+    return [(read_silver(spark, lake, d, year), p) for d, p in facts]
+
+
 def gold_from_silver(spark: SparkSession, lake: str, year: int | str,
                      facts: Iterable[tuple[str, str]] = spec.FACTS) -> DataFrame:
     """One year of gold from the written silver partitions of that year.
@@ -42,11 +48,14 @@ def gold_from_silver(spark: SparkSession, lake: str, year: int | str,
     spine = read_silver(spark, lake, spec.CANDIDATES, year)
     if spine is None:
         raise MissingSpine(f"no silver candidate register under {lake}")
-    present = []
-    for domain, prefix in facts:
-        df = read_silver(spark, lake, domain, year)
-        present.append((df, prefix))
-    return as_gold(wide_table(spine, present))
+    return as_gold(wide_table(spine, silver_facts(spark, lake, year, facts)))
+
+
+def write_gold_year(spine: DataFrame, facts: list, gold_root: str, year: int | str) -> DataFrame:
+    """Build one year of gold from a given spine and facts and write it."""
+    df = as_gold(wide_table(spine, facts))
+    write_gold(df, gold_root, year)
+    return df
 
 
 def to_gold(spark: SparkSession, lake: str, gold_root: str, year: int | str) -> DataFrame:
