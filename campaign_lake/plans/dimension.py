@@ -14,6 +14,7 @@ from campaign_lake import spec
 from campaign_lake.functions import exact, money
 from campaign_lake.operators.register import merge_register, register_rows
 from campaign_lake.plans.core import assets_by_candidate, candidate_spine
+from campaign_lake.plans.layers_sql import LAYERS_SQL
 from campaign_lake.plans.silver import silver_view
 from campaign_lake.sources.layers import latest_version, write_version
 from campaign_lake.sources.workspace import new_run_folder
@@ -182,3 +183,88 @@ def stratified_candidate_sample(spark: SparkSession, root: str, fraction: float
     spine = candidate_spine(spark, root).filter(F.col(K).isNotNull())
     s = stratified_sample(spine, [Y, "sg_uf"], fraction, seed, [Y, K])
     return s.select(Y, K, N, "sg_uf", "sg_partido", "ds_cargo")
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+_UNIQUE = """
+, uniq AS (
+  SELECT ano_eleicao, nm_candidato, min(sq_candidato) AS sq_candidato
+  FROM spine WHERE nm_candidato IS NOT NULL GROUP BY ALL HAVING count(*) = 1),
+rec AS (
+  SELECT ano_eleicao, nm_candidato, sum(CAST(vr_receita AS DECIMAL(38,10))) AS t, count(*) AS n
+  FROM s_receitas WHERE nm_candidato IS NOT NULL GROUP BY ALL)
+"""
+
+CANDIDATE_REGISTER_LATEST_SQL = LAYERS_SQL + "SELECT * FROM reg"
+
+RECEIPTS_BY_CANDIDATE_NAME_SQL = LAYERS_SQL + _UNIQUE + """
+SELECT u.ano_eleicao, u.sq_candidato, u.nm_candidato,
+       CAST(round(coalesce(r.t, 0), 2) AS DECIMAL(15,2)) AS total_vr_receita,
+       coalesce(r.n, 0) AS receipts
+FROM uniq u LEFT JOIN rec r USING (ano_eleicao, nm_candidato)
+WHERE u.sq_candidato IS NOT NULL
+"""
+
+NAMESAKE_REPORT_SQL = LAYERS_SQL + _UNIQUE + """
+, shared AS (
+  SELECT ano_eleicao, nm_candidato, count(DISTINCT sq_candidato) AS keys FROM spine
+  WHERE sq_candidato IS NOT NULL AND nm_candidato IS NOT NULL GROUP BY ALL
+  HAVING count(DISTINCT sq_candidato) >= 2)
+SELECT s.ano_eleicao, s.nm_candidato, s.keys, coalesce(r.n, 0) AS receipts,
+       CAST(round(coalesce(r.t, 0), 2) AS DECIMAL(25,2)) AS amount
+FROM shared s LEFT JOIN rec r USING (ano_eleicao, nm_candidato)
+"""
+
+ORPHAN_FACTS_REPORT_SQL = LAYERS_SQL + "\n, keys AS (SELECT DISTINCT ano_eleicao, sq_candidato " \
+    "FROM s_candidatos WHERE sq_candidato IS NOT NULL)\n" + "\nUNION ALL\n".join(f"""
+SELECT '{d}' AS domain, f.ano_eleicao, count(*) AS rows,
+       count(*) FILTER (WHERE f.sq_candidato IS NULL) AS null_key,
+       count(*) FILTER (WHERE f.sq_candidato IS NOT NULL AND k.sq_candidato IS NULL) AS orphan_rows,
+       count(DISTINCT f.sq_candidato) FILTER (WHERE f.sq_candidato IS NOT NULL
+                                              AND k.sq_candidato IS NULL) AS orphan_keys
+FROM s_{d} f LEFT JOIN keys k ON k.ano_eleicao = f.ano_eleicao AND k.sq_candidato = f.sq_candidato
+GROUP BY f.ano_eleicao""" for d in ("bens_candidato", "prestacao_contas", "votacao_nominal"))
+
+PARTY_SWITCH_RECORDS_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sq_candidato,
+       list_sort(list(DISTINCT sg_partido) FILTER (WHERE sg_partido IS NOT NULL)) AS parties,
+       list_sort(list(DISTINCT ds_sit_tot_turno) FILTER (WHERE ds_sit_tot_turno IS NOT NULL)) AS outcomes,
+       count(DISTINCT ROW(nm_candidato)) AS names, count(*) AS records
+FROM s_candidatos WHERE sq_candidato IS NOT NULL GROUP BY ALL
+HAVING count(DISTINCT ROW(sg_partido)) > 1 OR count(DISTINCT ROW(ds_sit_tot_turno)) > 1
+    OR count(DISTINCT ROW(nm_candidato)) > 1
+"""
+
+REPRESENTATION_BY_GENDER_RACE_SQL = LAYERS_SQL + """
+SELECT r.ano_eleicao, r.ds_cargo, s.ds_genero, s.ds_cor_raca, count(*) AS candidates,
+       count(*) FILTER (WHERE starts_with(r.ds_sit_tot_turno, 'ELEITO')) AS elected,
+       count(*) FILTER (WHERE starts_with(r.ds_sit_tot_turno, 'ELEITO')) / count(*) AS elected_share
+FROM reg r JOIN spine s USING (ano_eleicao, sq_candidato) GROUP BY ALL
+"""
+
+ASSET_CHANGE_BETWEEN_ELECTIONS_SQL = LAYERS_SQL + """
+, people AS (
+  SELECT nr_cpf_candidato,
+         min(sq_candidato) FILTER (WHERE ano_eleicao = '2018') AS sq_2018,
+         min(sq_candidato) FILTER (WHERE ano_eleicao = '2022') AS sq_2022
+  FROM s_candidatos
+  WHERE regexp_full_match(nr_cpf_candidato, '[0-9]{11}') AND sq_candidato IS NOT NULL
+    AND ano_eleicao IN ('2018', '2022')
+  GROUP BY nr_cpf_candidato
+  HAVING count(DISTINCT sq_candidato) FILTER (WHERE ano_eleicao = '2018') = 1
+     AND count(DISTINCT sq_candidato) FILTER (WHERE ano_eleicao = '2022') = 1),
+a AS (
+  SELECT ano_eleicao, sq_candidato,
+         CASE WHEN abs(round(sum(CAST(vr_bem_candidato AS DECIMAL(38,10))), 2)) < 10000000000000
+              THEN CAST(round(sum(CAST(vr_bem_candidato AS DECIMAL(38,10))), 2) AS DECIMAL(15,2))
+         END AS total
+  FROM s_bens_candidato GROUP BY ALL)
+SELECT p.nr_cpf_candidato, p.sq_2018, p.sq_2022,
+       coalesce(a1.total, CAST(0 AS DECIMAL(15,2))) AS assets_2018,
+       coalesce(a2.total, CAST(0 AS DECIMAL(15,2))) AS assets_2022,
+       CAST(coalesce(a2.total, 0) - coalesce(a1.total, 0) AS DECIMAL(16,2)) AS change
+FROM people p
+LEFT JOIN a a1 ON a1.ano_eleicao = '2018' AND a1.sq_candidato = p.sq_2018
+LEFT JOIN a a2 ON a2.ano_eleicao = '2022' AND a2.sq_candidato = p.sq_2022
+"""

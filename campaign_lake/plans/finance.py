@@ -17,6 +17,7 @@ from campaign_lake import spec
 from campaign_lake.functions import exact, export_time, money
 from campaign_lake.plans.core import candidate_spine, expenses_by_candidate
 from campaign_lake.plans.dimension import receipts_by_candidate_name, unique_names
+from campaign_lake.plans.layers_sql import LAYERS_SQL, exact_money
 from campaign_lake.plans.silver import silver_view
 
 Y, K, N = spec.YEAR, spec.KEY, spec.NAME
@@ -172,3 +173,83 @@ def daily_receipts_cumulative(spark: SparkSession, root: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return day.select(Y, "sg_partido", "dt_receita", _cents(F.col("_t")).alias("amount"),
                       _cents(F.sum("_t").over(w)).alias("running"), "rows")
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+_EXACT_RECEIPT = "CAST(vr_receita AS DECIMAL(38,10))"
+_EXACT_EXPENSE = "CAST(vr_despesa_contratada AS DECIMAL(38,10))"
+
+PUBLIC_FUND_SHARE_BY_PARTY_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, sg_partido,
+       {exact_money(f'coalesce(sum({_EXACT_RECEIPT}), 0)')} AS total,
+       {exact_money(f"coalesce(sum({_EXACT_RECEIPT}) FILTER (WHERE ds_fonte_receita = 'FUNDO ESPECIAL'), 0)")} AS special,
+       {exact_money(f"coalesce(sum({_EXACT_RECEIPT}) FILTER (WHERE ds_fonte_receita = 'FUNDO PARTIDARIO'), 0)")} AS party_fund,
+       CASE WHEN coalesce(sum({_EXACT_RECEIPT}), 0) <> 0 THEN
+         CAST(coalesce(sum({_EXACT_RECEIPT}) FILTER (WHERE ds_fonte_receita = 'FUNDO ESPECIAL'), 0) AS DOUBLE)
+         / CAST(sum({_EXACT_RECEIPT}) AS DOUBLE) END AS special_share
+FROM s_receitas GROUP BY ano_eleicao, sg_partido
+"""
+
+TOP_DONORS_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, position, donor_id, donor_name, {exact_money('t')} AS amount, receipts,
+       candidates
+FROM (SELECT ano_eleicao, nr_cpf_cnpj_doador AS donor_id, sum({_EXACT_RECEIPT}) AS t,
+             count(*) AS receipts, count(DISTINCT nm_candidato) AS candidates,
+             min(nm_doador) AS donor_name,
+             CAST(row_number() OVER (PARTITION BY ano_eleicao
+                  ORDER BY sum({_EXACT_RECEIPT}) DESC, nr_cpf_cnpj_doador ASC) AS INTEGER) AS position
+      FROM s_receitas WHERE nr_cpf_cnpj_doador IS NOT NULL AND vr_receita IS NOT NULL
+      GROUP BY ano_eleicao, nr_cpf_cnpj_doador)
+WHERE position <= 20
+"""
+
+DAILY_RECEIPTS_CUMULATIVE_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, sg_partido, dt_receita, {exact_money('t')} AS amount,
+       {exact_money('sum(t) OVER (PARTITION BY ano_eleicao, sg_partido ORDER BY dt_receita)')} AS running,
+       rows
+FROM (SELECT ano_eleicao, sg_partido, dt_receita, sum({_EXACT_RECEIPT}) AS t, count(*) AS rows
+      FROM s_receitas WHERE dt_receita IS NOT NULL AND vr_receita IS NOT NULL
+      GROUP BY ano_eleicao, sg_partido, dt_receita)
+"""
+
+RECEIPTS_BY_EXPORT_BATCH_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, batch, rows, amount, first_date, last_date,
+       batch > min(batch) OVER (PARTITION BY ano_eleicao) AS late
+FROM (SELECT ano_eleicao, try_strptime(dt_geracao || ' ' || hh_geracao, '%d/%m/%Y %H:%M:%S') AS batch,
+             count(*) AS rows, {exact_money(f'sum({_EXACT_RECEIPT})')} AS amount,
+             min(dt_receita) AS first_date, max(dt_receita) AS last_date
+      FROM s_receitas GROUP BY ALL)
+"""
+
+EXPENSE_OUTLIERS_SQL = LAYERS_SQL + """
+SELECT e.ano_eleicao, e.ds_origem_despesa, e.sq_candidato, e.nr_cpf_cnpj_fornecedor,
+       e.vr_despesa_contratada, (e.vr_despesa_contratada - s.m) / s.s AS z
+FROM s_prestacao_contas e
+JOIN (SELECT ano_eleicao, ds_origem_despesa, avg(vr_despesa_contratada) AS m,
+             stddev_pop(vr_despesa_contratada) AS s
+      FROM s_prestacao_contas WHERE vr_despesa_contratada IS NOT NULL GROUP BY ALL) s
+  ON e.ano_eleicao IS NOT DISTINCT FROM s.ano_eleicao
+ AND e.ds_origem_despesa IS NOT DISTINCT FROM s.ds_origem_despesa
+WHERE e.vr_despesa_contratada IS NOT NULL AND s.s > 0 AND e.vr_despesa_contratada > s.m + 3 * s.s
+"""
+
+EXPENSE_CATEGORY_BY_PARTY_SQL = LAYERS_SQL + f"""
+, sp AS (
+  SELECT ano_eleicao, sq_candidato, sg_partido FROM (
+    SELECT *, row_number() OVER (PARTITION BY ano_eleicao, sq_candidato ORDER BY
+      nm_candidato NULLS FIRST, sg_uf NULLS FIRST, sg_partido NULLS FIRST,
+      ds_cargo NULLS FIRST, ds_cor_raca NULLS FIRST, ds_genero NULLS FIRST) AS rn
+    FROM s_candidatos WHERE sq_candidato IS NOT NULL) WHERE rn = 1),
+agg AS (
+  SELECT e.ano_eleicao, sp.sg_partido AS party, e.ds_origem_despesa,
+         coalesce(sum(CAST(e.vr_despesa_contratada AS DECIMAL(38,10))), 0) AS t, count(*) AS rows
+  FROM s_prestacao_contas e LEFT JOIN sp
+    ON sp.ano_eleicao = e.ano_eleicao AND sp.sq_candidato = e.sq_candidato
+  GROUP BY ALL)
+SELECT ano_eleicao, party, ds_origem_despesa, {exact_money('t')} AS amount, rows,
+       CASE WHEN sum(t) OVER (PARTITION BY ano_eleicao, party) <> 0
+            THEN CAST(t AS DOUBLE) / CAST(sum(t) OVER (PARTITION BY ano_eleicao, party) AS DOUBLE)
+       END AS share
+FROM agg
+"""

@@ -128,4 +128,35 @@ gold AS (
         FROM ratio))
 """
 
-LAYERS_SQL = "WITH\n" + SILVER_SQL + ",\n" + GOLD_SQL
+# The candidate register at each candidate's latest export stamp.
+REGISTER_SQL = """
+reg AS (
+  SELECT ano_eleicao, sq_candidato, nm_candidato, sg_uf, sg_partido, ds_cargo, ds_sit_tot_turno,
+         exported_at
+  FROM (SELECT *, try_strptime(dt_geracao || ' ' || hh_geracao, '%d/%m/%Y %H:%M:%S') AS exported_at,
+               row_number() OVER (PARTITION BY ano_eleicao, sq_candidato ORDER BY
+                 try_strptime(dt_geracao || ' ' || hh_geracao, '%d/%m/%Y %H:%M:%S') DESC NULLS LAST,
+                 nm_candidato NULLS FIRST, sg_partido NULLS FIRST, ds_sit_tot_turno NULLS FIRST,
+                 sg_uf NULLS FIRST, ds_cargo NULLS FIRST) AS rn
+        FROM s_candidatos WHERE sq_candidato IS NOT NULL) WHERE rn = 1)
+"""
+
+LAYERS_SQL = "WITH\n" + SILVER_SQL + ",\n" + GOLD_SQL + ",\n" + REGISTER_SQL
+
+
+def half_up_ratio(num: str, den: str, digits: int = 20) -> str:
+    """SQL for num / den rounded half-up to cents, as DECIMAL(digits,2).
+
+    `num` is a decimal amount with at most 2 places and `den` an integer;
+    the division is done on integer cents so no floating point is involved.
+    NULL when `den` is 0 or either side is NULL.
+    """
+    cents = f"CAST(({num}) * 100 AS HUGEINT)"
+    d = f"CAST(({den}) AS HUGEINT)"
+    q = f"(sign({cents}) * sign({d}) * ((2 * abs({cents}) + abs({d})) // (2 * abs({d}))))"
+    return f"CASE WHEN ({den}) <> 0 THEN CAST({q} * 0.01 AS DECIMAL({digits},2)) END"
+
+
+def exact_money(total: str, digits: int = 25) -> str:
+    """SQL rounding an exact decimal total half-up to cents as DECIMAL(digits,2)."""
+    return f"CAST(round({total}, 2) AS DECIMAL({digits},2))"

@@ -126,3 +126,58 @@ def receipt_date_parsing(spark: SparkSession, root: str) -> DataFrame:
     t = col("DT_RECEITA")
     agg = raw.filter(t.isNotNull()).groupBy(t.alias("raw_text")).agg(F.count(F.lit(1)).alias("rows"))
     return agg.select("raw_text", "rows", parse_dmy(F.col("raw_text")).alias("receipt_date"))
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+_TOKENS = "('#NULO', '#NULO#', '#NE')"
+_NUMBER = r"'^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$'"
+
+
+def _parsed_sql(t: str) -> str:
+    r = f"replace({t}, ',', '.')"
+    return (f"CASE WHEN regexp_full_match({r}, {_NUMBER}) AND NOT isinf(TRY_CAST(trim({r}) AS DOUBLE)) "
+            f"THEN TRY_CAST(trim({r}) AS DOUBLE) END")
+
+
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{d}' AS domain, ANO_ELEICAO AS ano_eleicao, {c} AS raw_text FROM {d} WHERE {c} IS NOT NULL"
+    for d, c in AMOUNT_COLUMNS)
+
+AMOUNT_TEXT_PARSING_SQL = f"""
+SELECT raw_text, count(*) AS rows,
+       CASE WHEN raw_text IN {_TOKENS} THEN NULL
+            WHEN {_parsed_sql('raw_text')} IN (-1, -3) THEN NULL
+            ELSE {_parsed_sql('raw_text')} END AS amount
+FROM ({_CELLS}) GROUP BY raw_text
+"""
+
+AMOUNT_QUARANTINE_SQL = f"""
+SELECT domain, ano_eleicao, raw_text, count(*) AS rows
+FROM ({_CELLS}) WHERE raw_text NOT IN {_TOKENS} AND ({_parsed_sql('raw_text')}) IS NULL
+GROUP BY ALL
+"""
+
+RECEIPT_DATE_PARSING_SQL = r"""
+SELECT DT_RECEITA AS raw_text, count(*) AS rows,
+       CASE WHEN regexp_full_match(DT_RECEITA, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+            THEN CAST(try_strptime(DT_RECEITA, '%d/%m/%Y') AS DATE) END AS receipt_date
+FROM receitas WHERE DT_RECEITA IS NOT NULL GROUP BY DT_RECEITA
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{d}' AS domain, ANO_ELEICAO AS ano_eleicao, sum(copies) AS rows, count(*) AS distinct_rows,
+       sum(copies) - count(*) AS repeated, count(*) FILTER (WHERE copies > 1) AS groups,
+       max(copies) AS max_copies
+FROM (SELECT *, count(*) AS copies FROM {d} GROUP BY ALL) GROUP BY ANO_ELEICAO"""
+    for d in spec.EXPORT_DOMAINS)
+
+SENTINEL_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{d}' AS domain, column_name, (SELECT count(*) FROM {d}) AS rows,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v IN {_TOKENS}) AS sentinels,
+       count(*) FILTER (WHERE v IS NOT NULL AND v NOT IN {_TOKENS}
+                        AND (upper(trim(v, ' ')) IN {_TOKENS} OR v = '#NE#')) AS lookalikes,
+       count(*) FILTER (WHERE v IS NOT NULL AND trim(v, ' ') = '') AS blank
+FROM {d} UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))) GROUP BY column_name"""
+    for d in spec.EXPORT_DOMAINS)

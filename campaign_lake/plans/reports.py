@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from campaign_lake.functions import pearson, ratio
 from campaign_lake.plans.dimension import register_latest
 from campaign_lake.plans.gold import gold_view
+from campaign_lake.plans.layers_sql import LAYERS_SQL, half_up_ratio
 
 EXPENSE = "total_vr_despesa_contratada"
 ASSETS = "total_vr_bem_candidato"
@@ -162,3 +163,77 @@ def gold_year_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col(RATIO) == 0).alias("zero_ratios"),
         F.sum(RATIO).alias("ratio_sum"),
         F.count_distinct(F.struct("sg_uf", "ds_cargo")).alias("partitions"))
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+COST_PER_VOTE_BY_PARTY_OFFICE_SQL = LAYERS_SQL + f"""
+SELECT ano, sg_partido, ds_cargo, count(*) AS candidates,
+       CAST(sum(total_vr_despesa_contratada) AS DECIMAL(25,2)) AS expenses,
+       CAST(sum(total_qt_votos_nominais) AS BIGINT) AS votes,
+       {half_up_ratio('sum(total_vr_despesa_contratada)', 'sum(total_qt_votos_nominais)')} AS cost_per_vote
+FROM gold GROUP BY ano, sg_partido, ds_cargo
+"""
+
+COST_PER_VOTE_ROLLUP_SQL = LAYERS_SQL + f"""
+SELECT CAST(2 - grouping(sg_uf) - grouping(ds_cargo) AS INTEGER) AS level, ano, sg_uf, ds_cargo,
+       count(*) AS candidates,
+       CAST(sum(total_vr_despesa_contratada) AS DECIMAL(25,2)) AS expenses,
+       CAST(sum(total_qt_votos_nominais) AS BIGINT) AS votes,
+       {half_up_ratio('sum(total_vr_despesa_contratada)', 'sum(total_qt_votos_nominais)')} AS cost_per_vote
+FROM gold GROUP BY GROUPING SETS ((ano, sg_uf, ds_cargo), (ano, sg_uf), (ano))
+"""
+
+COST_PER_VOTE_RANK_IN_OFFICE_SQL = LAYERS_SQL + """
+SELECT ano, sq_candidato, ds_cargo, custo_por_voto_reais,
+       CAST(rank() OVER w AS INTEGER) AS rank,
+       CASE WHEN count(*) OVER (PARTITION BY ano, ds_cargo) > 1
+            THEN (rank() OVER w - 1) / (count(*) OVER (PARTITION BY ano, ds_cargo) - 1)
+            ELSE 0.0 END AS pct_rank
+FROM gold WHERE custo_por_voto_reais IS NOT NULL
+WINDOW w AS (PARTITION BY ano, ds_cargo ORDER BY custo_por_voto_reais)
+"""
+
+TOP3_VOTES_PER_RACE_SQL = LAYERS_SQL + """
+SELECT ano, sg_uf, ds_cargo, position, sq_candidato, nm_candidato, sg_partido,
+       total_qt_votos_nominais
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY ano, sg_uf, ds_cargo
+          ORDER BY total_qt_votos_nominais DESC, sq_candidato ASC NULLS LAST) AS INTEGER) AS position
+      FROM gold) WHERE position <= 3
+"""
+
+VOTE_SHARE_IN_RACE_SQL = LAYERS_SQL + """
+SELECT ano, sq_candidato, sg_uf, ds_cargo, total_qt_votos_nominais_validos AS valid_votes,
+       CAST(sum(total_qt_votos_nominais_validos) OVER (PARTITION BY ano, sg_uf, ds_cargo) AS BIGINT)
+         AS race_valid,
+       CASE WHEN sum(total_qt_votos_nominais_validos) OVER (PARTITION BY ano, sg_uf, ds_cargo) <> 0
+            THEN total_qt_votos_nominais_validos
+                 / sum(total_qt_votos_nominais_validos) OVER (PARTITION BY ano, sg_uf, ds_cargo)
+       END AS share
+FROM gold
+"""
+
+CANDIDATES_WITHOUT_VOTES_SQL = LAYERS_SQL + """
+SELECT ano, sq_candidato, nm_candidato, sg_uf, ds_cargo, total_vr_despesa_contratada
+FROM gold WHERE sq_candidato IS NOT NULL AND total_qt_votos_nominais = 0
+  AND total_vr_despesa_contratada > 0
+"""
+
+ASSET_DECILES_BY_OFFICE_SQL = LAYERS_SQL + """
+SELECT ano, sq_candidato, ds_cargo, total_vr_bem_candidato,
+       CAST(ntile(10) OVER (PARTITION BY ano, ds_cargo
+                            ORDER BY total_vr_bem_candidato, sq_candidato) AS INTEGER) AS decile
+FROM gold WHERE total_vr_bem_candidato IS NOT NULL AND sq_candidato IS NOT NULL
+"""
+
+GOLD_YEAR_SUMMARY_SQL = LAYERS_SQL + """
+SELECT ano, count(*) AS candidates,
+       CAST(sum(total_vr_bem_candidato) AS DECIMAL(25,2)) AS assets,
+       CAST(sum(total_vr_despesa_contratada) AS DECIMAL(25,2)) AS expenses,
+       CAST(sum(total_qt_votos_nominais) AS BIGINT) AS votes,
+       count(*) FILTER (WHERE custo_por_voto_reais IS NULL) AS null_ratios,
+       count(*) FILTER (WHERE custo_por_voto_reais = 0) AS zero_ratios,
+       CAST(sum(custo_por_voto_reais) AS DECIMAL(20,2)) AS ratio_sum,
+       count(DISTINCT (sg_uf, ds_cargo)) AS partitions
+FROM gold GROUP BY ano
+"""
