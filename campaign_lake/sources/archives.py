@@ -14,11 +14,13 @@ leaves a partial file that readers or the next run could see.
 from __future__ import annotations
 
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ MEMBER_SCHEMA = "path string, domain string, ano int, member string, position in
 LANDED_SCHEMA = "path string, landed_as string, bytes bigint"
 MANIFEST_COLUMNS = ("path", "domain", "ano", "member", "landed_as", "status")
 
+# The task functions below use only the standard library and pyarrow; they
+# are shipped to executors by value so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = {"path": [], "domain": [], "ano": [], "member": [], "position": [], "size": []}
