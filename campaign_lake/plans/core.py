@@ -255,3 +255,12 @@ SELECT ano_eleicao, sq_candidato, {ROUND_INT.format(c='nr_turno')} AS turno,
        count(*) AS rows
 FROM s_votacao_nominal GROUP BY ALL
 """
+
+SILVER_NAME_NORMALIZATION_SQL = """
+SELECT table_name AS domain, CAST(ordinal_position - 1 AS INTEGER) AS position,
+       column_name AS raw_name, replace(lower(trim(column_name, ' ')), ' ', '_') AS clean_name,
+       count(*) OVER (PARTITION BY table_name, replace(lower(trim(column_name, ' ')), ' ', '_')) > 1
+         AS collides
+FROM information_schema.columns
+WHERE table_name IN ('candidatos', 'bens_candidato', 'votacao_nominal', 'prestacao_contas', 'receitas')
+"""

@@ -253,3 +253,59 @@ SELECT ano_eleicao, party, ds_origem_despesa, {exact_money('t')} AS amount, rows
        END AS share
 FROM agg
 """
+
+_UNIQUE_NAMES = """
+, uniq AS (
+  SELECT ano_eleicao, nm_candidato, min(sq_candidato) AS sq_candidato
+  FROM spine WHERE nm_candidato IS NOT NULL GROUP BY ALL HAVING count(*) = 1)
+"""
+
+RECEIPTS_EXPENSES_BALANCE_SQL = LAYERS_SQL + _UNIQUE_NAMES + f"""
+, rec AS (
+  SELECT ano_eleicao, nm_candidato, sum({_EXACT_RECEIPT}) AS t FROM s_receitas
+  WHERE nm_candidato IS NOT NULL GROUP BY ALL),
+exp AS (
+  SELECT ano_eleicao, sq_candidato,
+         CASE WHEN abs(round(sum({_EXACT_EXPENSE}), 2)) < 10000000000000
+              THEN CAST(round(sum({_EXACT_EXPENSE}), 2) AS DECIMAL(15,2)) END AS e
+  FROM s_prestacao_contas WHERE sq_candidato IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT u.ano_eleicao, u.sq_candidato,
+         CAST(round(coalesce(r.t, 0), 2) AS DECIMAL(15,2)) AS receipts,
+         coalesce(x.e, CAST(0 AS DECIMAL(15,2))) AS expenses
+  FROM uniq u LEFT JOIN rec r USING (ano_eleicao, nm_candidato)
+  LEFT JOIN exp x ON x.ano_eleicao = u.ano_eleicao AND x.sq_candidato = u.sq_candidato
+  WHERE u.sq_candidato IS NOT NULL)
+SELECT ano_eleicao, sq_candidato, receipts, expenses,
+       CAST(receipts - expenses AS DECIMAL(16,2)) AS balance, receipts - expenses < 0 AS overspent
+FROM b
+"""
+
+SELF_FUNDING_SHARE_SQL = LAYERS_SQL + _UNIQUE_NAMES + f"""
+, per AS (
+  SELECT ano_eleicao, nm_candidato,
+         coalesce(sum({_EXACT_RECEIPT}) FILTER (WHERE ds_origem_receita = 'Recursos próprios'), 0) AS own,
+         sum({_EXACT_RECEIPT}) AS total
+  FROM s_receitas WHERE vr_receita IS NOT NULL GROUP BY ALL)
+SELECT u.ano_eleicao, u.sq_candidato, CAST(round(p.own, 2) AS DECIMAL(15,2)) AS own,
+       CAST(round(p.total, 2) AS DECIMAL(15,2)) AS total,
+       CASE WHEN p.total <> 0 THEN CAST(p.own AS DOUBLE) / CAST(p.total AS DOUBLE) END AS share
+FROM uniq u JOIN per p USING (ano_eleicao, nm_candidato) WHERE u.sq_candidato IS NOT NULL
+"""
+
+TOP_SUPPLIERS_SQL = LAYERS_SQL + f"""
+, sp AS (
+  SELECT ano_eleicao, sq_candidato, sg_partido FROM spine WHERE sq_candidato IS NOT NULL),
+agg AS (
+  SELECT e.ano_eleicao, e.nr_cpf_cnpj_fornecedor AS supplier_id,
+         sum(CAST(e.vr_despesa_contratada AS DECIMAL(38,10))) AS t, count(*) AS rows,
+         count(DISTINCT e.sq_candidato) AS candidates, count(DISTINCT sp.sg_partido) AS parties
+  FROM s_prestacao_contas e LEFT JOIN sp
+    ON sp.ano_eleicao = e.ano_eleicao AND sp.sq_candidato = e.sq_candidato
+  WHERE e.nr_cpf_cnpj_fornecedor IS NOT NULL AND e.vr_despesa_contratada IS NOT NULL
+  GROUP BY ALL)
+SELECT ano_eleicao, position, supplier_id, {exact_money('t')} AS amount, rows, candidates, parties
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY ano_eleicao
+                     ORDER BY t DESC, supplier_id ASC) AS INTEGER) AS position FROM agg)
+WHERE position <= 20
+"""

@@ -19,6 +19,7 @@ from campaign_lake.operators.clean import clean_export
 from campaign_lake.operators.quality import audit, raise_on_failure
 from campaign_lake.plans.core import build_lake
 from campaign_lake.plans.gold import read_gold_table, to_gold
+from campaign_lake.plans.layers_sql import LAYERS_SQL
 from campaign_lake.plans.silver import load_silver_year
 from campaign_lake.sources import archives as arc
 from campaign_lake.sources.catalog import query_gold, register_table
@@ -148,3 +149,17 @@ def gold_partitions(spark: SparkSession, gold: str) -> DataFrame:
     return read_gold_table(spark, gold).groupBy("ano", "sg_uf", "ds_cargo").agg(
         F.count(F.lit(1)).alias("rows"))
 
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+
+REGISTER_GOLD_TABLE_SQL = LAYERS_SQL + """
+SELECT ano, sg_uf, ds_cargo, count(*) AS rows, CAST(sum(total_qt_votos_nominais) AS BIGINT) AS votes
+FROM gold GROUP BY ano, sg_uf, ds_cargo
+"""
+
+QUERY_GOLD_STATE_OFFICE_SQL = LAYERS_SQL + """
+SELECT sq_candidato, nm_candidato, sg_partido, total_vr_bem_candidato,
+       total_vr_despesa_contratada, total_qt_votos_nominais, custo_por_voto_reais
+FROM gold WHERE ano = 2022 AND sg_uf = 'SP' AND ds_cargo = 'DEPUTADO FEDERAL'
+"""

@@ -237,3 +237,44 @@ SELECT ano, count(*) AS candidates,
        count(DISTINCT (sg_uf, ds_cargo)) AS partitions
 FROM gold GROUP BY ano
 """
+
+OUTCOME_SPENDING_SUMMARY_SQL = LAYERS_SQL + """
+SELECT g.ano, g.ds_cargo, r.ds_sit_tot_turno AS outcome,
+       starts_with(r.ds_sit_tot_turno, 'ELEITO') AS elected, count(*) AS candidates,
+       avg(CAST(g.total_vr_despesa_contratada AS DOUBLE)) AS avg_expense,
+       avg(CAST(g.total_vr_bem_candidato AS DOUBLE)) AS avg_assets,
+       avg(CAST(g.total_qt_votos_nominais AS DOUBLE)) AS avg_votes
+FROM gold g LEFT JOIN reg r
+  ON CAST(r.ano_eleicao AS INTEGER) = g.ano AND r.sq_candidato = g.sq_candidato
+GROUP BY ALL
+"""
+
+SPEND_VOTE_CORRELATION_SQL = LAYERS_SQL + """
+, x AS (
+  SELECT ano, ds_cargo, CAST(total_vr_despesa_contratada AS DOUBLE) AS x,
+         CAST(total_qt_votos_nominais AS DOUBLE) AS y
+  FROM gold WHERE total_vr_despesa_contratada IS NOT NULL),
+r AS (
+  SELECT *, rank() OVER (PARTITION BY ano, ds_cargo ORDER BY x)
+              + (count(*) OVER (PARTITION BY ano, ds_cargo, x) - 1) / 2.0 AS rx,
+            rank() OVER (PARTITION BY ano, ds_cargo ORDER BY y)
+              + (count(*) OVER (PARTITION BY ano, ds_cargo, y) - 1) / 2.0 AS ry
+  FROM x)
+SELECT ano, ds_cargo, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+            THEN covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)) END AS pearson,
+       CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0
+            THEN covar_pop(rx, ry) / sqrt(var_pop(rx) * var_pop(ry)) END AS spearman
+FROM r GROUP BY ano, ds_cargo
+"""
+
+SPEND_VOTE_ELASTICITY_SQL = LAYERS_SQL + """
+, x AS (
+  SELECT ano, ds_cargo, ln(CAST(total_vr_despesa_contratada AS DOUBLE)) AS x,
+         ln(1 + CAST(total_qt_votos_nominais AS DOUBLE)) AS y
+  FROM gold WHERE total_vr_despesa_contratada > 0 AND total_qt_votos_nominais >= 0)
+SELECT ano, ds_cargo, count(*) AS n, covar_pop(x, y) / var_pop(x) AS slope,
+       avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN power(covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)), 2) END AS r2
+FROM x GROUP BY ano, ds_cargo HAVING count(*) >= 3 AND var_pop(x) > 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campaign_lake import spec
 from campaign_lake.operators.clean import clean_export
+from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.workspace import new_run_folder
 from campaign_lake.streaming import jobs
@@ -73,3 +74,31 @@ def stream_archive_landing(spark: SparkSession, root: str) -> DataFrame:
     out = t.read(spark)
     return out.select("path", "domain", F.col("ano").cast("int").alias("ano"), "member",
                       "landed_as", "status")
+
+
+# --- reference SQL over the raw exports (DuckDB), used by the tests ---------
+# A stream that has caught up holds exactly what the batch layers compute.
+
+STREAM_RECEIPTS_TO_SILVER_SQL = LAYERS_SQL + f"""
+SELECT {', '.join(jobs.RECEIPT_COLUMNS)} FROM c_receitas
+"""
+
+STREAM_DAILY_RECEIPTS_BY_PARTY_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sg_partido, dt_receita,
+       CAST(round(sum(CAST(vr_receita AS DECIMAL(38,10))), 2) AS DECIMAL(25,2)) AS amount,
+       count(*) AS rows
+FROM c_receitas WHERE dt_receita IS NOT NULL AND vr_receita IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_VOTES_RUNNING_TOTALS_SQL = LAYERS_SQL + f"""
+SELECT ano_eleicao, sq_candidato,
+       CAST(trunc(sum({EXACT_COUNT.format(c='qt_votos_nominais')})) AS BIGINT) AS votes,
+       count(*) AS zones
+FROM c_votacao_nominal WHERE {ROUND_INT.format(c='nr_turno')} = 1 GROUP BY ALL
+"""
+
+STREAM_EXPENSES_DEDUP_SQL = LAYERS_SQL + """
+SELECT ano_eleicao, sq_candidato, count(*) AS distinct_rows,
+       CAST(round(sum(CAST(vr_despesa_contratada AS DECIMAL(38,10))), 2) AS DECIMAL(25,2)) AS amount
+FROM (SELECT DISTINCT * FROM c_prestacao_contas) GROUP BY ALL
+"""
