@@ -128,3 +128,20 @@ def test_wide_table_ignores_partitioning(spark, bronze):
     shuffled = [(f.repartition(7), p) for f, p in facts]
     b = sorted(map(tuple, wide_table(t["candidatos"].repartition(5), shuffled).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("ansi", ["false", "true"])
+def test_same_result_with_ansi_on_and_off(spark, bronze, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        t = _tables(spark, bronze)
+        gold = as_gold(wide_table(t["candidatos"], [(t["bens"], "vr_"), (t["contas"], "vr_"),
+                                                    (t["votos"], "qt_")]))
+        got = {r["sq_candidato"]: (r["total_vr_bem_candidato"], r["custo_por_voto_reais"])
+               for r in gold.collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == {"1": (Decimal("1500.00"), Decimal("3.33")), "2": (Decimal("0.00"), None),
+                   "3": (Decimal("0.00"), Decimal("0.00")), "4": (Decimal("-2.00"), Decimal("1.01")),
+                   "5": (Decimal("0.00"), None)}
