@@ -44,8 +44,9 @@ def gate_report(df: DataFrame, by: Sequence[str] = (spec.YEAR,),
         F.lit(key).cast("string").alias("key_column"),
         "total",
         "key_nulls",
-        (F.col("key_nulls") / F.col("total")).alias("null_share"),
-        ((F.col("total") > 0) & (F.col("key_nulls") <= F.col("total") * F.lit(max_share))).alias("passed"),
+        F.try_divide(F.col("key_nulls"), F.col("total")).alias("null_share"),
+        ((F.col("total") > 0)
+         & (F.try_divide(F.col("key_nulls"), F.col("total")) <= F.lit(max_share))).alias("passed"),
     )
 
 
@@ -69,7 +70,8 @@ def check_key_nulls(df: DataFrame, keys: Iterable[str] = spec.KEY_COLUMNS,
     return df.agg(F.count(F.lit(1)).alias("total"), nulls.alias("violations")).select(
         F.lit("key_nulls").alias("rule"), F.lit(key).cast("string").alias("column_name"),
         "violations", "total",
-        (F.col("violations") <= F.col("total") * F.lit(max_share)).alias("passed"))
+        F.coalesce(F.try_divide(F.col("violations"), F.col("total")) <= F.lit(max_share),
+                   F.lit(True)).alias("passed"))
 
 
 def check_non_negative(df: DataFrame, prefix: str = spec.MONEY_PREFIX) -> DataFrame:

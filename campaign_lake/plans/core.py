@@ -177,7 +177,7 @@ SILVER_GATE_REPORT_SQL = LAYERS_SQL + "\n UNION ALL ".join(
     f"""SELECT '{d}' AS domain, ano_eleicao, '{k}' AS key_column, count(*) AS total,
        count(*) FILTER (WHERE {k} IS NULL) AS key_nulls,
        count(*) FILTER (WHERE {k} IS NULL) / count(*) AS null_share,
-       count(*) FILTER (WHERE {k} IS NULL) <= 0.05 * count(*) AS passed
+       count(*) FILTER (WHERE {k} IS NULL) / count(*) <= 0.05 AS passed
 FROM c_{d} GROUP BY ano_eleicao"""
     for d, k in (("candidatos", "sq_candidato"), ("bens_candidato", "sq_candidato"),
                  ("votacao_nominal", "sq_candidato"), ("prestacao_contas", "sq_candidato"),

@@ -38,7 +38,7 @@ def _date(c: str) -> str:
 
 def _gate(table: str, key: str) -> str:
     return (f"WHERE ano_eleicao IN (SELECT ano_eleicao FROM {table} GROUP BY ano_eleicao "
-            f"HAVING count(*) > 0 AND count(*) FILTER (WHERE {key} IS NULL) <= 0.05 * count(*))")
+            f"HAVING count(*) > 0 AND count(*) FILTER (WHERE {key} IS NULL) / count(*) <= 0.05)")
 
 
 def _silver(name: str, table: str, cols: list[str], key: str) -> str:
