@@ -175,6 +175,33 @@ def daily_receipts_cumulative(spark: SparkSession, root: str) -> DataFrame:
                       _cents(F.sum("_t").over(w)).alias("running"), "rows")
 
 
+def supplier_concentration_by_state(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """How concentrated each state's contracted expenses are among suppliers, per year.
+
+    The state is the candidate's (from the spine; unmatched rows form the
+    NULL state).  Per (year, state): total amount, number of suppliers, the
+    share of the `top` largest suppliers and the Herfindahl index of
+    supplier shares.  Supplier totals are aggregated first, so the large
+    print shop is one row per state before any window.
+    """
+    exp = silver_view(spark, root, spec.EXPENSES).filter(
+        F.col("nr_cpf_cnpj_fornecedor").isNotNull() & F.col("vr_despesa_contratada").isNotNull())
+    state = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(Y, K, "sg_uf")
+    j = exp.join(state, on=[Y, K], how="left")
+    per = j.groupBy(Y, "sg_uf", "nr_cpf_cnpj_fornecedor").agg(
+        F.try_sum(exact(F.col("vr_despesa_contratada"))).alias("_t"))
+    w = Window.partitionBy(Y, "sg_uf").orderBy(F.desc("_t"), F.asc("nr_cpf_cnpj_fornecedor"))
+    ranked = per.withColumn("_r", F.row_number().over(w))
+    agg = ranked.groupBy(Y, "sg_uf").agg(
+        F.sum("_t").alias("_total"), F.count(F.lit(1)).alias("suppliers"),
+        F.sum(F.when(F.col("_r") <= top, F.col("_t"))).alias("_top"),
+        F.sum(F.col("_t").cast("double") * F.col("_t").cast("double")).alias("_sq"))
+    total = F.col("_total").cast("double")
+    return agg.select(Y, "sg_uf", _cents(F.col("_total")).alias("amount"), "suppliers",
+                      F.when(total != 0, F.col("_top").cast("double") / total).alias("top_share"),
+                      F.when(total != 0, F.col("_sq") / (total * total)).alias("hhi"))
+
+
 # --- reference SQL over the raw exports (DuckDB), used by the tests ---------
 
 _EXACT_RECEIPT = "CAST(vr_receita AS DECIMAL(38,10))"
@@ -309,3 +336,22 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY ano_eleicao
                      ORDER BY t DESC, supplier_id ASC) AS INTEGER) AS position FROM agg)
 WHERE position <= 20
 """
+
+SUPPLIER_CONCENTRATION_BY_STATE_SQL = LAYERS_SQL + f"""
+, per AS (
+  SELECT e.ano_eleicao, sp.sg_uf, e.nr_cpf_cnpj_fornecedor, sum({_EXACT_EXPENSE}) AS t
+  FROM s_prestacao_contas e
+  LEFT JOIN (SELECT ano_eleicao, sq_candidato, sg_uf FROM spine WHERE sq_candidato IS NOT NULL) sp
+    ON sp.ano_eleicao = e.ano_eleicao AND sp.sq_candidato = e.sq_candidato
+  WHERE e.nr_cpf_cnpj_fornecedor IS NOT NULL AND e.vr_despesa_contratada IS NOT NULL
+  GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY ano_eleicao, sg_uf
+                               ORDER BY t DESC, nr_cpf_cnpj_fornecedor ASC) AS rn FROM per)
+SELECT ano_eleicao, sg_uf, {exact_money('sum(t)')} AS amount, count(*) AS suppliers,
+       CASE WHEN sum(t) <> 0 THEN CAST(sum(t) FILTER (WHERE rn <= 5) AS DOUBLE) / CAST(sum(t) AS DOUBLE) END
+         AS top_share,
+       CASE WHEN sum(t) <> 0 THEN sum(CAST(t AS DOUBLE) * CAST(t AS DOUBLE))
+                                  / (CAST(sum(t) AS DOUBLE) * CAST(sum(t) AS DOUBLE)) END AS hhi
+FROM r GROUP BY ano_eleicao, sg_uf
+"""

@@ -165,6 +165,28 @@ def gold_year_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.struct("sg_uf", "ds_cargo")).alias("partitions"))
 
 
+def cost_per_vote_trend(spark: SparkSession, root: str, first: int = 2018,
+                        second: int = 2022) -> DataFrame:
+    """Change of each party's cost per vote per office between two general elections.
+
+    Per (party, office) present in both years: the year's total expenses over
+    its total first-round votes (half-up to cents, NULL without votes) and
+    the change from the first year to the second.
+    """
+    g = gold_view(spark, root, years=[first, second])
+    per = g.groupBy("ano", "sg_partido", "ds_cargo").agg(*_spend_votes(g))
+    per = per.withColumn("cost", ratio(F.col("expenses"), F.col("votes"), limit=None,
+                                       dtype="decimal(20,2)"))
+    wide = per.groupBy("sg_partido", "ds_cargo").agg(
+        F.max(F.when(F.col("ano") == first, F.col("cost"))).alias(f"cost_{first}"),
+        F.max(F.when(F.col("ano") == second, F.col("cost"))).alias(f"cost_{second}"),
+        F.count_if(F.col("ano") == first).alias("_a"), F.count_if(F.col("ano") == second).alias("_b"))
+    wide = wide.filter((F.col("_a") > 0) & (F.col("_b") > 0))
+    return wide.select("sg_partido", "ds_cargo", f"cost_{first}", f"cost_{second}",
+                       (F.col(f"cost_{second}") - F.col(f"cost_{first}")).cast("decimal(21,2)")
+                       .alias("change"))
+
+
 # --- reference SQL over the raw exports (DuckDB), used by the tests ---------
 
 COST_PER_VOTE_BY_PARTY_OFFICE_SQL = LAYERS_SQL + f"""
@@ -278,3 +300,16 @@ SELECT ano, ds_cargo, count(*) AS n, covar_pop(x, y) / var_pop(x) AS slope,
        CASE WHEN var_pop(y) > 0 THEN power(covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)), 2) END AS r2
 FROM x GROUP BY ano, ds_cargo HAVING count(*) >= 3 AND var_pop(x) > 0
 """
+
+COST_PER_VOTE_TREND_SQL = LAYERS_SQL + f"""
+, per AS (
+  SELECT ano, sg_partido, ds_cargo,
+         {half_up_ratio('sum(total_vr_despesa_contratada)', 'sum(total_qt_votos_nominais)')} AS cost
+  FROM gold WHERE ano IN (2018, 2022) GROUP BY ano, sg_partido, ds_cargo)
+SELECT sg_partido, ds_cargo, max(cost) FILTER (WHERE ano = 2018) AS cost_2018,
+       max(cost) FILTER (WHERE ano = 2022) AS cost_2022,
+       CAST(max(cost) FILTER (WHERE ano = 2022) - max(cost) FILTER (WHERE ano = 2018) AS DECIMAL(21,2))
+         AS change
+FROM per GROUP BY sg_partido, ds_cargo
+HAVING count(*) FILTER (WHERE ano = 2018) > 0 AND count(*) FILTER (WHERE ano = 2022) > 0
+"""
