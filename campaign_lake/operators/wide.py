@@ -115,6 +115,23 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
     return out
 
 
+def join_by_name(spine: DataFrame, totals: DataFrame, name: str = spec.NAME,
+                 key: str = spec.KEY, by: Sequence[str] = (spec.YEAR,)) -> DataFrame:
+    """Attach totals keyed by name (no candidate key) to the spine.
+
+    A name matches only when exactly one spine row of the year holds it, so
+    namesakes get nothing and no total is counted twice; NULL names never
+    match.  Spine rows keep their order-free identity (year, key, name) and
+    gain the totals' other columns (NULL where unmatched).
+    """
+    unique = (spine.filter(col(name).isNotNull())
+              .groupBy(*[col(b) for b in by], col(name))
+              .agg(F.count(F.lit(1)).alias("_holders"), F.min(col(key)).alias(key))
+              .filter((F.col("_holders") == 1) & col(key).isNotNull())
+              .drop("_holders"))
+    return unique.join(totals, on=[*by, name], how="left")
+
+
 def fill_totals(df: DataFrame, money_prefix: str = "total_" + spec.MONEY_PREFIX,
                 count_prefix: str = "total_" + spec.COUNT_PREFIX) -> DataFrame:
     """After the joins: money totals to decimal(15,2), count totals to long.

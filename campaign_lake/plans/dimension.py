@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from campaign_lake import spec
 from campaign_lake.functions import exact, money
 from campaign_lake.operators.register import merge_register, register_rows
+from campaign_lake.operators.wide import join_by_name
 from campaign_lake.plans.core import assets_by_candidate, candidate_spine
 from campaign_lake.plans.layers_sql import LAYERS_SQL
 from campaign_lake.plans.silver import silver_view
@@ -75,10 +76,9 @@ def party_switch_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_names(spine: DataFrame) -> DataFrame:
-    """(year, name, key) for names held by exactly one spine row of the year."""
-    return (spine.filter(F.col(N).isNotNull())
-            .groupBy(Y, N).agg(F.count(F.lit(1)).alias("_n"), F.min(K).alias(K))
-            .filter((F.col("_n") == 1) & F.col(K).isNotNull()).select(Y, K, N))
+    """(year, key, name) for names held by exactly one spine row of the year."""
+    empty = spine.sparkSession.createDataFrame([], f"{Y} string, {N} string")
+    return join_by_name(spine, empty).select(Y, K, N)
 
 
 def receipts_by_name(receipts: DataFrame) -> DataFrame:
@@ -90,9 +90,8 @@ def receipts_by_name(receipts: DataFrame) -> DataFrame:
 
 def receipts_by_candidate_name(spark: SparkSession, root: str) -> DataFrame:
     """Attach name-only receipts to candidates whose name is unique in the year."""
-    names = unique_names(candidate_spine(spark, root))
     rec = receipts_by_name(silver_view(spark, root, spec.RECEIPTS))
-    j = names.join(rec, on=[Y, N], how="left")
+    j = join_by_name(candidate_spine(spark, root), rec)
     return j.select(Y, K, N,
                     money(F.col("_t"), present=F.coalesce(F.col("_n"), F.lit(0)),
                           fill=True).alias("total_vr_receita"),
