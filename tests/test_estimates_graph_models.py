@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from campaign_lake.plans import estimates, models, networks
+from campaign_lake.plans import dimension, estimates, models, networks
 from campaign_lake.plans.silver import silver_view
 
 
-def test_distinct_donors_within_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_donors_within_error(spark, data_dir, folder):
+    sf001 = f"{data_dir}/{folder}"
     got = {(r[0], r[1]): (r[2], r[3]) for r in
            estimates.approx_distinct_donors_by_party(spark, sf001).collect()}
     rec = silver_view(spark, sf001, "receitas").filter(F.col("nr_cpf_cnpj_doador").isNotNull())
@@ -29,7 +32,9 @@ def test_distinct_donors_within_error(spark, sf001):
     assert within5 >= 0.95 * len(got)
 
 
-def test_quantiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, data_dir, folder):
+    sf001 = f"{data_dir}/{folder}"
     got = estimates.approx_expense_quantiles(spark, sf001).collect()
     exp = silver_view(spark, sf001, "prestacao_contas").filter(
         F.col("vr_despesa_contratada").isNotNull())
@@ -46,7 +51,9 @@ def test_quantiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_heavy_hitters_match_exact_counts(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters_match_exact_counts(spark, data_dir, folder):
+    sf001 = f"{data_dir}/{folder}"
     got = {(r[0], r[1]): r[2] for r in estimates.heavy_hitter_suppliers(spark, sf001).collect()}
     exp = silver_view(spark, sf001, "prestacao_contas").filter(
         F.col("nr_cpf_cnpj_fornecedor").isNotNull())
@@ -58,7 +65,9 @@ def test_heavy_hitters_match_exact_counts(spark, sf001):
     assert got == want
 
 
-def test_components_match_union_find(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, data_dir, folder):
+    sf001 = f"{data_dir}/{folder}"
     got = {(r["ano_eleicao"], r["node"]): (r["component"], r["size"])
            for r in networks.donor_candidate_components(spark, sf001).collect()}
     rec = silver_view(spark, sf001, "receitas").filter(
@@ -107,3 +116,21 @@ def test_elected_model_held_out_auc(spark, sf001):
     assert wins / (len(pos) * len(neg)) >= 0.85
     keys = [r[0] for r in scored.select("sq_candidato").collect()]
     assert all(k[-1] in "01" for k in keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stratified_sample_sizes_and_stability(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    a = dimension.stratified_candidate_sample(spark, root)
+    b = dimension.stratified_candidate_sample(spark, root)
+    rows = a.collect()
+    assert sorted(map(str, rows)) == sorted(map(str, b.collect()))
+    keys = [(r["ano_eleicao"], r["sq_candidato"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    spine = dimension.candidate_spine(spark, root).filter(F.col("sq_candidato").isNotNull())
+    n = {(r[0], r[1]): r[2] for r in spine.groupBy("ano_eleicao", "sg_uf").count().collect()}
+    k = defaultdict(int)
+    for r in rows:
+        k[(r["ano_eleicao"], r["sg_uf"])] += 1
+    for stratum, size in n.items():
+        assert abs(k[stratum] - 0.1 * size) <= 3 * math.sqrt(0.09 * size) + 1
