@@ -89,3 +89,61 @@ def test_dedup_stream_drops_repeats_across_batches(spark):
     got = {r["sq_candidato"]: (r["distinct_rows"], str(r["amount"]))
            for r in jobs.dedup_expenses_view(spark, t).collect()}
     assert got == {"1": (2, "12.50"), None: (1, "5.00")}
+
+
+def test_archive_landing_stream_equals_batch_ingest(spark, sf001):
+    from campaign_lake.plans import ingest
+    from campaign_lake.sources import archives as arc
+
+    run = new_run_folder(spark, "test-stream-archives")
+    archives = ingest.read_archives(spark, sf001)
+    paths = sorted(r[0] for r in archives.select("path").collect())
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    halves = [paths[: len(paths) // 2], paths[len(paths) // 2:]]
+    for i, part in enumerate(halves):
+        out = f"{inbox}/tmp{i}"
+        archives.filter(F.col("path").isin(part)).coalesce(1).write.parquet(out)
+        _arrive(out, inbox, i)
+        t = jobs.archive_landing(spark, inbox, "*.export.parquet", f"{run}/bronze", f"{run}/m",
+                                 f"{run}/w", f"{run}/c")
+    got = {r["path"]: (r["status"], r["landed_as"]) for r in t.read(spark).collect()}
+    batch_run = new_run_folder(spark, "test-batch-archives")
+    want = {r["path"]: (r["status"], r["landed_as"]) for r in
+            ingest.ingest_archives(spark, archives, f"{batch_run}/bronze", f"{batch_run}/w").collect()}
+    assert got == want
+    a = sorted(map(tuple, arc.bronze_files(spark, f"{run}/bronze").collect()))
+    b = sorted(map(tuple, arc.bronze_files(spark, f"{batch_run}/bronze").collect()))
+    assert a == b
+
+
+def test_replayed_batch_keeps_its_decisions(spark, sf001):
+    from campaign_lake.plans import ingest
+    from campaign_lake.sources import archives as arc
+
+    run = new_run_folder(spark, "test-replay")
+    archives = ingest.read_archives(spark, sf001)
+    first = sorted(map(tuple, arc.ingest(spark, archives, f"{run}/bronze", f"{run}/w",
+                                         reuse_plan=True).collect()), key=str)
+    replay = sorted(map(tuple, arc.ingest(spark, archives, f"{run}/bronze", f"{run}/w",
+                                          reuse_plan=True).collect()), key=str)
+    assert first == replay
+
+
+def test_watermark_drops_receipts_for_closed_days(spark):
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    run = new_run_folder(spark, "test-watermark")
+    cols = ("ANO_ELEICAO string, SG_PARTIDO string, NM_CANDIDATO string, DT_RECEITA string, "
+            "VR_RECEITA string")
+    batches = [[("2022", "PA", "ANA", "01/09/2022", "10,00"), ("2022", "PA", "ANA", "20/09/2022", "5,00")],
+               [("2022", "PA", "ANA", "02/09/2022", "7,00"), ("2022", "PA", "ANA", "30/09/2022", "1,00")],
+               [("2022", "PA", "ANA", "15/10/2022", "2,00")]]
+    for i, rows in enumerate(batches):
+        out = f"{inbox}/tmp{i}"
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(out)
+        _arrive(out, inbox, i)
+        jobs.watermarked_daily_receipts(spark, inbox, "*.export.parquet", f"{run}/sink",
+                                        f"{run}/ckpt", delay="3 days")
+    got = {str(r["dt_receita"]): str(r["amount"]) for r in spark.read.parquet(f"{run}/sink").collect()}
+    assert got.get("2022-09-01") == "10.00"
+    assert "2022-09-02" not in got
+    assert got.get("2022-09-20") == "5.00"
