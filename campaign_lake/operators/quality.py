@@ -117,6 +117,28 @@ def _report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         (F.col("r.violations") == 0).alias("passed"))
 
 
+def gated_write(df: DataFrame, sink, keys: Iterable[str] = spec.KEY_COLUMNS,
+                max_share: float = spec.MAX_KEY_NULL_SHARE, what: str = "load") -> dict:
+    """Write `df` with `sink(df)` only if it has rows and few enough NULL keys.
+
+    Volume and key-NULL share come from one aggregation over the rows; a
+    failing load raises GateError naming the column and its NULL share, and
+    nothing is written, so the sink's previous contents stay as they were.
+    """
+    key = key_column(df.columns, keys)
+    nulls = F.count_if(col(key).isNull()) if key else F.lit(0).cast("long")
+    r = df.agg(F.count(F.lit(1)).alias("total"), nulls.alias("key_nulls")).first().asDict()
+    if r["total"] == 0:
+        raise GateError(f"{what}: no rows")
+    share = r["key_nulls"] / r["total"]
+    if share > max_share:
+        raise GateError(f"{what}: column {key} has {100 * share:.2f}% NULLs "
+                        f"(limit {100 * max_share:.0f}%) in {r['total']} rows")
+    sink(df)
+    return {"key_column": key, "total": r["total"], "key_nulls": r["key_nulls"], "null_share": share,
+            "passed": True}
+
+
 def failed_pairs(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number of failed rule-column pairs (the audit verdict), optionally per group."""
     return report.groupBy(*by).agg(F.count_if(~F.col("passed")).alias("failed"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from campaign_lake import spec
 from campaign_lake.functions import clean_name, col
 from campaign_lake.operators.clean import CleaningRules, clean_export
-from campaign_lake.operators.quality import GateError, gate_report
+from campaign_lake.operators.quality import GateError, gate_report, gated_write
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.layers import read_silver, write_silver
 
@@ -90,16 +90,8 @@ def load_silver_year(df: DataFrame, lake: str, domain: str, year: str,
     An empty load fails the volume check.
     """
     rows = df.filter(F.col(spec.YEAR) == F.lit(str(year)))
-    rep = [r.asDict() for r in gate_report(rows, max_share=max_share).collect()]
-    if not rep:
-        raise GateError(f"{domain} {year}: load has no rows")
-    r = rep[0]
-    if not r["passed"]:
-        raise GateError(
-            f"{domain} {year}: column {r['key_column']} has {100 * r['null_share']:.2f}% NULLs "
-            f"(limit {100 * max_share:.0f}%) in {r['total']} rows")
-    write_silver(rows, lake, domain)
-    return r
+    return gated_write(rows, lambda d: write_silver(d, lake, domain), max_share=max_share,
+                       what=f"{domain} {year}")
 
 
 def to_silver(spark: SparkSession, exports: str, lake: str, domain: str,

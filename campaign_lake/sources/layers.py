@@ -34,6 +34,16 @@ def write_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.
        .parquet(silver_path(lake, domain)))
 
 
+def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
+    """One partition (`column=value`) of a partitioned Parquet dataset, pruned by path.
+
+    Works for the election-year layout (`ano=2022`) as for ingestion dates
+    (`ingestion_date=2024-01-31`); the partition column is dropped.
+    """
+    df = spark.read.parquet(path)
+    return df.filter(F.col(column) == F.lit(value)).drop(column)
+
+
 def read_silver(spark: SparkSession, lake: str, domain: str, year: int | str | None = None,
                 schema: StructType | None = None) -> DataFrame | None:
     """Silver rows of one domain (one year if given; pruned by path).

@@ -89,3 +89,13 @@ def test_rewrite_of_a_year_leaves_other_years(spark):
     counts = dict(read_silver(spark, lake, "x").groupBy("ano_eleicao").count().collect())
     assert counts == {"2022": 10, "2018": 100}
     assert read_silver(spark, lake, "x", 2022).filter(F.col("ano_eleicao") != "2022").count() == 0
+
+
+def test_read_one_ingestion_date_partition(spark):
+    from campaign_lake.sources.layers import read_partition
+    folder = new_run_folder(spark, "test-partition")
+    rows = [("2024-01-30", "a"), ("2024-01-31", "b"), ("2024-01-31", "c")]
+    spark.createDataFrame(rows, "ingestion_date string, v string").write.partitionBy(
+        "ingestion_date").parquet(folder)
+    got = read_partition(spark, folder, "ingestion_date", "2024-01-31")
+    assert got.columns == ["v"] and sorted(r[0] for r in got.collect()) == ["b", "c"]
