@@ -26,16 +26,21 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register the partitioned Parquet table at `path` and pick up its partitions.
 
     The schema is inferred from the files (merged across years whose
-    columns differ).  If the table exists over the same location it is only
-    refreshed: new year/state/office partitions are discovered and cached
-    file listings dropped.  A table of that name over another location is
-    replaced; being external, dropping it removes no files.
+    columns differ).  If the table exists over the same location with the
+    same columns it is only refreshed: new year/state/office partitions are
+    discovered and cached file listings dropped.  A table of that name over
+    another location, or whose columns have changed, is registered anew;
+    being external, dropping it removes no files.
     """
     if spark.catalog.tableExists(name):
-        if _same_place(_location(spark, name), path):
-            spark.catalog.recoverPartitions(name)
+        same = _same_place(_location(spark, name), path)
+        if same:
             spark.catalog.refreshTable(name)
-            return spark.table(name)
+            files = spark.read.option("mergeSchema", "true").parquet(path).schema
+            if sorted(files.fieldNames()) == sorted(spark.table(name).schema.fieldNames()):
+                spark.catalog.recoverPartitions(name)
+                spark.catalog.refreshTable(name)
+                return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     spark.catalog.recoverPartitions(name)
