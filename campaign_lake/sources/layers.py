@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from campaign_lake import spec
 
@@ -82,15 +82,21 @@ def write_gold(df: DataFrame, root: str, year: int | str,
         .parquet(gold_year_path(root, year)))
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
+def read_gold(spark: SparkSession, root: str,
+              by: Sequence[str] = spec.GOLD_PARTITIONS) -> DataFrame:
     """The whole wide table with `ano`, `sg_uf` and `ds_cargo` from the paths.
 
-    Schemas of different years are merged; partition values are read as text
-    (the year as int), and a NULL value comes back from the default partition.
+    Schemas of different years are merged.  Partition values are read with
+    fixed types (the year as int, state and office as text, so a code such as
+    '01' keeps its zero), and a NULL value comes back from the default
+    partition.
     """
-    df = (spark.read.option("mergeSchema", "true")
-          .option("basePath", root).parquet(root))
-    return df
+    inferred = spark.read.option("mergeSchema", "true").option("basePath", root).parquet(root).schema
+    fixed = {"ano": IntegerType(), **{c: StringType() for c in by}}
+    schema = StructType([StructField(f.name, fixed.get(f.name, f.dataType), True)
+                         for f in inferred.fields])
+    return (spark.read.schema(schema).option("mergeSchema", "true")
+            .option("basePath", root).parquet(root))
 
 
 def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
