@@ -88,10 +88,6 @@ def sum_by_prefix(df: DataFrame, prefix: str, keys: Sequence[str] = spec.KEY_COL
     return df.groupBy(*[col(c) for c in (*by, key)]).agg(*aggs)
 
 
-def totals_of(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("total_")]
-
-
 def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = spec.KEY,
                by: Sequence[str] = (spec.YEAR,)) -> DataFrame:
     """Left-join each present fact's totals to the spine on (year, key).

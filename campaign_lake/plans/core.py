@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from campaign_lake import spec
 from campaign_lake.functions import count_total, money, read_exact, read_int
 from campaign_lake.operators.clean import name_mapping
-from campaign_lake.operators.quality import audit
+from campaign_lake.operators.quality import audit, gate_report
 from campaign_lake.operators.wide import cheapest_votes, dedup_dimension, project_dimension
 from campaign_lake.plans.gold import gold_view, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
@@ -62,7 +62,6 @@ def silver_receitas(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_gate_report(spark: SparkSession, root: str) -> DataFrame:
     """The load gate of every domain and year: volume and key-NULL share."""
-    from campaign_lake.operators.quality import gate_report
     parts = [gate_report(cleaned(spark, root, d)).select(F.lit(d).alias("domain"), "*")
              for d in spec.EXPORT_DOMAINS]
     out = parts[0]

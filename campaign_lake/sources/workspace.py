@@ -28,11 +28,6 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/campaign_lake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A plain path for `file:` URIs, so Python file APIs can use it."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
     """Materialize a DataFrame reliably and return one reading it back.
 

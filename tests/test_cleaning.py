@@ -80,3 +80,12 @@ def test_cleaning_is_one_projection(spark):
     df = spark.createDataFrame([("1", "2,5")], "SQ_CANDIDATO string, VR_BEM_CANDIDATO string")
     plan = clean_export(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Project") == 1
+
+
+def test_single_step_operators(spark):
+    from campaign_lake.operators.clean import null_sentinels, parse_amounts, parse_dates, trim_names
+    df = spark.createDataFrame([("#NE", " a ", "1,5", "01/02/2022"), ("#NE#", "b", "-3", "x")],
+                               "nm_x string, nm_candidato string, vr_y string, dt_receita string")
+    step = parse_dates(trim_names(parse_amounts(null_sentinels(df))))
+    assert [tuple(r) for r in step.collect()] == [
+        (None, "a", 1.5, datetime.date(2022, 2, 1)), ("#NE#", "b", None, None)]

@@ -99,3 +99,14 @@ def test_read_one_ingestion_date_partition(spark):
         "ingestion_date").parquet(folder)
     got = read_partition(spark, folder, "ingestion_date", "2024-01-31")
     assert got.columns == ["v"] and sorted(r[0] for r in got.collect()) == ["b", "c"]
+
+
+def test_single_rule_reports(spark):
+    from campaign_lake.operators.quality import check_non_negative, check_not_null
+    df = spark.createDataFrame([(-1.0, None), (2.0, "A"), (None, "B")],
+                               "vr_a double, nm_candidato string")
+    neg = check_non_negative(df).first()
+    assert (neg["rule"], neg["column_name"], neg["violations"], neg["passed"]) == \
+        ("non_negative", "vr_a", 1, False)
+    nul = check_not_null(df, ["nm_candidato", "absent"]).collect()
+    assert [(r["column_name"], r["violations"]) for r in nul] == [("nm_candidato", 1)]
