@@ -93,13 +93,16 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
                years: list[int] | None = None) -> list[int]:
-    """Silver for the four gold domains, then gold for every register year (or `years`)."""
+    """Silver for the four gold domains, then gold for every written register year.
+
+    The register's years come from its own load gate (the years it wrote), so
+    no extra pass over silver is needed; `years` restricts the gold build.
+    """
+    written = {}
     for d in GOLD_DOMAINS:
-        to_silver(spark, root, lake, d)
-    spine = read_silver(spark, lake, spec.CANDIDATES)
+        written[d] = [int(r[spec.YEAR]) for r in to_silver(spark, root, lake, d) if r["passed"]]
     if years is None:
-        years = [] if spine is None else sorted(
-            int(r[0]) for r in spine.select(spec.YEAR).distinct().collect())
+        years = sorted(written[spec.CANDIDATES])
     for y in years:
         to_gold(spark, lake, gold_root, y)
     return years

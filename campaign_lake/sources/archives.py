@@ -61,10 +61,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive in central-directory order with its size.
 
     Names are kept as stored (folders and '../' included); nothing is
-    extracted.  Archives are spread over tasks by path.
+    extracted.  Each scan task reads the directories of its own archives,
+    so archive bytes are never shuffled.
     """
     src = archives.select("path", "domain", F.col("ano").cast("int").alias("ano"), "content")
-    return src.repartition(F.col("path")).mapInArrow(_list_members, MEMBER_SCHEMA)
+    return src.mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
 def member_rule(domain: F.Column, member: F.Column, suffix: str = spec.MEMBER_SUFFIX,
@@ -187,11 +188,18 @@ def _extract_to(bronze: str):
 
 
 def land_bronze(archives: DataFrame, plan: DataFrame, bronze: str) -> DataFrame:
-    """Extract the member of every 'landed' archive; returns what was written."""
+    """Extract the member of every 'landed' archive; returns what was written.
+
+    The plan holds one small row per archive, so the join with the archive
+    bytes is planned as a broadcast of the plan whenever it fits the
+    session's broadcast threshold, and each scan task then extracts its own
+    archives without shuffling their bytes.
+    """
     todo = plan.filter(F.col("status") == "landed").select("path", "domain", "ano", "member",
                                                           "basename")
-    src = todo.join(archives.select("path", "content"), on="path", how="inner")
-    return src.repartition(F.col("path")).mapInArrow(_extract_to(bronze), LANDED_SCHEMA)
+    src = archives.select("path", "content").join(todo, on="path", how="inner")
+    return src.select("path", "domain", "ano", "member", "basename", "content").mapInArrow(
+        _extract_to(bronze), LANDED_SCHEMA)
 
 
 def ingest(spark: SparkSession, archives: DataFrame, bronze: str, work: str,
