@@ -20,7 +20,6 @@ from campaign_lake.plans.gold import gold_view, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
 from campaign_lake.plans.silver import cleaned, silver_view, to_silver, written_silver
 from campaign_lake.sources.exports import read_export
-from campaign_lake.sources.layers import read_silver
 from campaign_lake.sources.workspace import new_run_folder
 
 GOLD_DOMAINS = (spec.CANDIDATES, spec.ASSETS, spec.EXPENSES, spec.VOTES)
