@@ -66,7 +66,7 @@ def to_gold(spark: SparkSession, lake: str, gold_root: str, year: int | str) ->
 
 
 def gold_columns(df: DataFrame) -> list[str]:
-    """Contract column order of a wide table read back from storage."""
+    """Column order of a wide table read back from storage: year, spine, totals."""
     front = ["ano", *spec.SPINE_COLUMNS]
     return front + [c for c in df.columns if c not in front]
 

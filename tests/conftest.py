@@ -81,7 +81,7 @@ def rows_equal(spark_rows, duck_rows, rel=1e-9):
     """Same multiset of rows; doubles compared with a relative tolerance."""
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs SQL {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             if x[0] == "f" and y[0] in ("f", "d") and x[1] is not None and y[1] is not None:
