@@ -43,7 +43,11 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         cols = batch.to_pydict()
         for path, domain, ano, content in zip(cols["path"], cols["domain"], cols["ano"],
                                               cols["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
+            try:
+                z = zipfile.ZipFile(io.BytesIO(content or b""))
+            except zipfile.BadZipFile:
+                continue
+            with z:
                 for pos, info in enumerate(z.infolist()):
                     out["path"].append(path)
                     out["domain"].append(domain)
@@ -61,8 +65,9 @@ def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive in central-directory order with its size.
 
     Names are kept as stored (folders and '../' included); nothing is
-    extracted.  Each scan task reads the directories of its own archives,
-    so archive bytes are never shuffled.
+    extracted.  An unreadable archive lists no entries (and so has no
+    national member).  Each scan task reads the directories of its own
+    archives, so archive bytes are never shuffled.
     """
     src = archives.select("path", "domain", F.col("ano").cast("int").alias("ano"), "content")
     return src.mapInArrow(_list_members, MEMBER_SCHEMA)

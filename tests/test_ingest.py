@@ -8,6 +8,8 @@ import os
 import zipfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from campaign_lake.plans import ingest
@@ -131,3 +133,32 @@ def test_run_year_without_register_builds_nothing(spark, sf001):
     assert out.count() == 0
     assert out.columns == ["ano", "sq_candidato", "nm_candidato", "sg_uf", "sg_partido",
                            "ds_cargo", "ds_cor_raca", "ds_genero"]
+
+
+def test_unreadable_archive_has_no_member(spark):
+    # Made-up bytes that are not a ZIP file.
+    rows = [("bad.zip", "candidatos", 2022, datetime.datetime(2024, 1, 1), 4, b"oops")]
+    bad = spark.createDataFrame(rows, SCHEMA)
+    assert arc.archive_members(bad).count() == 0
+    sel = arc.select_member(bad, arc.archive_members(bad)).first()
+    assert sel["matched"] is False and sel["member"] is None
+
+
+names = st.lists(st.sampled_from(["x_SP.csv", "x_BRASIL.txt", "x_brasil.csv", "y_BRASIL.CSV",
+                                  "BRASIL/z.csv", "../w_BRASIL.csv", "leiame.pdf",
+                                  "despesas_contratadas_BRASIL.csv", "receitas_BRASIL.csv"]),
+                 min_size=1, max_size=6, unique=True)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(entries=names, domain=st.sampled_from(["bens_candidato", "prestacao_contas"]))
+def test_member_choice_follows_the_rule(spark, entries, domain):
+    df = _archives(spark, [("p.zip", domain, 2022, [(n, b"x") for n in entries])])
+    got = arc.select_member(df, arc.archive_members(df)).first()["member"]
+
+    def ok(n):
+        u = n.upper()
+        return u.endswith(".CSV") and "BRASIL" in u and (
+            domain != "prestacao_contas" or "DESPESAS_CONTRATADAS" in u)
+
+    assert got == next((n for n in entries if ok(n)), None)
