@@ -134,3 +134,61 @@ def test_stratified_sample_sizes_and_stability(spark, data_dir, folder):
         k[(r["ano_eleicao"], r["sg_uf"])] += 1
     for stratum, size in n.items():
         assert abs(k[stratum] - 0.1 * size) <= 3 * math.sqrt(0.09 * size) + 1
+
+
+def test_pagerank_matches_power_iteration(spark, sf001):
+    import numpy as np
+    got = {(r["ano_eleicao"], r["node"]): r["score"]
+           for r in networks.supplier_network_ranking(spark, sf001).collect()}
+    exp = silver_view(spark, sf001, "prestacao_contas").filter(
+        F.col("nr_cpf_cnpj_fornecedor").isNotNull() & F.col("sq_candidato").isNotNull())
+    rows = exp.select("ano_eleicao", "sq_candidato", "nr_cpf_cnpj_fornecedor",
+                      "vr_despesa_contratada").collect()
+    by_year = defaultdict(lambda: defaultdict(float))
+    for y, c, s, v in rows:
+        by_year[y][("C:" + c, "S:" + s)] += max(v or 0.0, 0.0)
+    for y, edges in by_year.items():
+        nodes = sorted({n for e in edges for n in e})
+        idx = {n: i for i, n in enumerate(nodes)}
+        w = np.zeros((len(nodes), len(nodes)))
+        for (a, b), amount in edges.items():
+            w[idx[a], idx[b]] += amount + 1.0
+            w[idx[b], idx[a]] += amount + 1.0
+        p = w / w.sum(axis=1, keepdims=True)
+        n = len(nodes)
+        r = np.full(n, 1.0 / n)
+        for step in range(1, 21):
+            new = (1 - 0.85) / n + 0.85 * (p.T @ r)
+            delta = np.max(np.abs(new - r)) * n
+            r = new
+            if delta < 1e-3:
+                break
+        for node, i in idx.items():
+            assert abs(got[(y, node)] - r[i]) < 1e-9
+
+
+def test_category_z_scores_match_pandas(spark, sf001):
+    import numpy as np
+    scored = models.expense_anomaly_scores(spark, sf001).toPandas()
+    x = np.log1p(scored["vr_despesa_contratada"].clip(lower=0.0))
+    grp = scored.assign(_x=x).groupby(["ano_eleicao", "ds_origem_despesa"], dropna=False)["_x"]
+    mean, std, n = grp.transform("mean"), grp.transform(lambda s: s.std(ddof=0)), grp.transform("size")
+    want = ((x - mean) / std).where((std > 0) & (n >= 5))
+    got = scored["z_category"]
+    both = want.notna() & got.notna()
+    assert (want.notna() == got.notna()).all()
+    assert np.allclose(got[both], want[both], rtol=1e-9, atol=1e-9)
+
+
+def test_clusters_cover_every_candidate_once(spark, sf001):
+    out = models.candidate_spending_clusters(spark, sf001)
+    rows = out.collect()
+    keys = [(r["ano"], r["sq_candidato"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    gold_keys = models.gold_view(spark, sf001).filter(F.col("sq_candidato").isNotNull()).count()
+    assert len(keys) == gold_keys
+    assert {r["cluster"] for r in rows} <= set(range(6))
+    centres = defaultdict(list)
+    for r in rows:
+        centres[r["cluster"]].append(r["log_votes"])
+    assert len(centres) >= 2
