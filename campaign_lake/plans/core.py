@@ -8,6 +8,8 @@ write a layer write it below a fresh folder of the session's shared storage
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,19 +93,21 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- gold -------------------------------------------------------------------
 
 def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
-               years: list[int] | None = None) -> list[int]:
+               years: list[int] | None = None, parallel: int = 4) -> list[int]:
     """Silver for the four gold domains, then gold for every written register year.
 
-    The register's years come from its own load gate (the years it wrote), so
-    no extra pass over silver is needed; `years` restricts the gold build.
+    The domains' loads are independent Spark jobs and are submitted
+    concurrently (up to `parallel` at a time), as are the years' gold
+    writes, so small loads share the cluster instead of queueing.  The
+    register's years come from its own load gate (the years it wrote), so no
+    extra pass over silver is needed; `years` restricts the gold build.
     """
-    written = {}
-    for d in GOLD_DOMAINS:
-        written[d] = [int(r[spec.YEAR]) for r in to_silver(spark, root, lake, d) if r["passed"]]
-    if years is None:
-        years = sorted(written[spec.CANDIDATES])
-    for y in years:
-        to_gold(spark, lake, gold_root, y)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        reports = dict(zip(GOLD_DOMAINS, pool.map(
+            lambda d: to_silver(spark, root, lake, d), GOLD_DOMAINS)))
+        if years is None:
+            years = sorted(int(r[spec.YEAR]) for r in reports[spec.CANDIDATES] if r["passed"])
+        list(pool.map(lambda y: to_gold(spark, lake, gold_root, y), years))
     return years
 
 
