@@ -7,6 +7,8 @@ table is one scan with one aggregation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,11 +108,16 @@ def amount_quarantine(spark: SparkSession, root: str, quarantine: str | None = N
     table per domain; the result counts them per domain, year and text.
     """
     quarantine = quarantine or new_run_folder(spark, "amount_quarantine")
-    for d, c in AMOUNT_COLUMNS:
+
+    def write(domain_column):
+        d, c = domain_column
         raw = read_export(spark, root, d)
         t = col(c)
         bad = raw.filter(~t.isin(*spec.NULL_TOKENS) & money_unreadable(t))
         bad.write.mode("overwrite").option("compression", "snappy").parquet(f"{quarantine}/{d}")
+
+    with ThreadPoolExecutor(max_workers=len(AMOUNT_COLUMNS)) as pool:
+        list(pool.map(write, AMOUNT_COLUMNS))
     out = None
     for d, c in AMOUNT_COLUMNS:
         q = spark.read.parquet(f"{quarantine}/{d}")
