@@ -145,3 +145,15 @@ def test_same_result_with_ansi_on_and_off(spark, bronze, ansi):
     assert got == {"1": (Decimal("1500.00"), Decimal("3.33")), "2": (Decimal("0.00"), None),
                    "3": (Decimal("0.00"), Decimal("0.00")), "4": (Decimal("-2.00"), Decimal("1.01")),
                    "5": (Decimal("0.00"), None)}
+
+
+def test_name_join_skips_namesakes(spark, bronze):
+    from campaign_lake.operators.wide import dedup_dimension, join_by_name, project_dimension
+    t = _tables(spark, bronze)
+    spine = dedup_dimension(project_dimension(t["candidatos"]))
+    totals = spark.createDataFrame([("2022", "ANA DIAS", 10), ("2022", "RUI MELO", 20)],
+                                   "ano_eleicao string, nm_candidato string, total int")
+    got = {r["sq_candidato"]: r["total"] for r in join_by_name(spine, totals).collect()}
+    assert got["3"] == 10
+    assert "4" not in got and "5" not in got
+    assert got["1"] is None and got["2"] is None
