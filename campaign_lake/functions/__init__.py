@@ -29,49 +29,101 @@ EXACT = "decimal(38,10)"
 
 def col(name: str) -> Column:
     """A column by its exact name, even if it holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quote(name))
 
 
-def null_tokens(c: Column, tokens: Iterable[str] = spec.NULL_TOKENS) -> Column:
+def quote(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A string literal for Spark SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The rules below are written once as Spark SQL expression text over an
+# input expression `x`; the Column functions wrap them with `F.expr`, and the
+# cleaning projection passes the text straight to `selectExpr`, so a whole
+# export is cleaned by one projection built in one call.
+
+def null_tokens_sql(x: str, tokens: Iterable[str] = spec.NULL_TOKENS) -> str:
     """NULL where the text equals one of the tokens exactly; else unchanged."""
-    return F.when(~c.isin(*tokens), c)
+    return f"CASE WHEN NOT ({x} IN ({', '.join(sql_text(t) for t in tokens)})) THEN {x} END"
+
+
+def read_number_sql(x: str) -> str:
+    """Text read as a finite double when it is a plain decimal number, else NULL."""
+    v = f"(CASE WHEN {x} RLIKE {sql_text(NUMBER_PATTERN)} THEN try_cast(trim({x}) AS DOUBLE) END)"
+    return f"CASE WHEN NOT isnan({v}) AND abs({v}) < double('Infinity') THEN {v} END"
 
 
-def read_number(c: Column) -> Column:
-    """Text read as a double when it is a plain decimal number, else NULL."""
-    v = F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+def parse_money_sql(x: str, null_amounts: Iterable[float] = spec.NULL_AMOUNTS) -> str:
+    """Decimal-comma money text to double; the "no value" amounts become NULL."""
+    v = "(" + read_number_sql(f"translate({x}, ',', '.')") + ")"
+    amounts = ", ".join(f"{float(a)!r}D" for a in null_amounts)
+    return f"CASE WHEN NOT ({v} IN ({amounts})) THEN {v} END"
 
 
-def parse_money(c: Column, null_amounts: Iterable[float] = spec.NULL_AMOUNTS) -> Column:
-    """Decimal-comma money text to double.
+def money_unreadable_sql(x: str) -> str:
+    """True where money text is present but cannot be read as a number."""
+    dotted = f"translate({x}, ',', '.')"
+    return f"({x} IS NOT NULL AND ({read_number_sql(dotted)}) IS NULL)"
+
+
+def read_exact_sql(x: str) -> str:
+    """Count text read as an exact decimal; unreadable text is NULL."""
+    return f"CASE WHEN {x} RLIKE {sql_text(NUMBER_PATTERN)} THEN try_cast(trim({x}) AS {EXACT}) END"
+
+
+def read_int_sql(x: str) -> str:
+    """Whole-number text ('1', '01') as int; '1.0', words and NULL give NULL."""
+    return f"CASE WHEN {x} RLIKE {sql_text(INTEGER_PATTERN)} THEN try_cast(trim({x}) AS INT) END"
+
+
+def parse_dmy_sql(x: str, fmt: str = spec.DATE_FORMAT) -> str:
+    """Strict day-first date: exactly dd/MM/yyyy and a real calendar date."""
+    return f"CASE WHEN {x} RLIKE {sql_text(DMY_PATTERN)} THEN try_to_date({x}, {sql_text(fmt)}) END"
+
+
+def null_tokens(name: str, tokens: Iterable[str] = spec.NULL_TOKENS) -> Column:
+    """Column `name` with "no value" tokens set to NULL."""
+    return F.expr(null_tokens_sql(quote(name), tuple(tokens)))
+
+
+def read_number(name: str) -> Column:
+    """Column `name` read as a double when it is a plain decimal number."""
+    return F.expr(read_number_sql(quote(name)))
+
+
+def parse_money(name: str, null_amounts: Iterable[float] = spec.NULL_AMOUNTS) -> Column:
+    """Decimal-comma money text of column `name` to double.
 
     Every ',' becomes '.', the result is read as a plain decimal number, and
     the export's "no value" amounts (-1 and -3) become NULL.  Text with a
     thousands separator such as '1.234,56' has two dots and is NULL.
     """
-    v = read_number(F.translate(c, ",", "."))
-    return F.when(~v.isin(*null_amounts), v)
+    return F.expr(parse_money_sql(quote(name), tuple(null_amounts)))
 
 
-def money_unreadable(c: Column) -> Column:
-    """True where money text is present but cannot be read as a number."""
-    return c.isNotNull() & read_number(F.translate(c, ",", ".")).isNull()
+def money_unreadable(name: str) -> Column:
+    """True where the money text of column `name` is present but unreadable."""
+    return F.expr(money_unreadable_sql(quote(name)))
 
 
-def read_exact(c: Column) -> Column:
-    """Count text read as an exact decimal; unreadable text is NULL."""
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast(EXACT))
+def read_exact(name: str) -> Column:
+    """Count text of column `name` read as an exact decimal."""
+    return F.expr(read_exact_sql(quote(name)))
 
 
-def read_int(c: Column) -> Column:
-    """Whole-number text ('1', '01') as int; '1.0', words and NULL give NULL."""
-    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c).try_cast("int"))
+def read_int(name: str) -> Column:
+    """Round text of column `name` read as a whole number."""
+    return F.expr(read_int_sql(quote(name)))
 
 
-def parse_dmy(c: Column, fmt: str = spec.DATE_FORMAT) -> Column:
-    """Strict day-first date: exactly dd/MM/yyyy and a real calendar date."""
-    return F.when(c.rlike(DMY_PATTERN), F.try_to_date(c, fmt))
+def parse_dmy(name: str, fmt: str = spec.DATE_FORMAT) -> Column:
+    """Strict day-first date of column `name`."""
+    return F.expr(parse_dmy_sql(quote(name), fmt))
 
 
 def export_time(date: Column, time: Column) -> Column:

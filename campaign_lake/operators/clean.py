@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
-from campaign_lake.functions import clean_name, col, null_tokens, parse_dmy, parse_money
+from campaign_lake.functions import (clean_name, col, null_tokens, null_tokens_sql, parse_dmy,
+                                     parse_dmy_sql, parse_money, parse_money_sql, quote)
 
 
 class NameCollision(ValueError):
@@ -52,7 +53,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 def null_sentinels(df: DataFrame, tokens: Iterable[str] = spec.NULL_TOKENS) -> DataFrame:
     """Set every cell equal to a "no value" token to NULL, in all columns."""
     tokens = tuple(tokens)
-    return df.select(*[null_tokens(col(c), tokens).alias(c) for c in df.columns])
+    return df.select(*[null_tokens(c, tokens).alias(c) for c in df.columns])
 
 
 def parse_amounts(df: DataFrame, prefix: str = spec.MONEY_PREFIX,
@@ -60,7 +61,7 @@ def parse_amounts(df: DataFrame, prefix: str = spec.MONEY_PREFIX,
     """Read every money column (by prefix) as double; -1 and -3 become NULL."""
     null_amounts = tuple(null_amounts)
     return df.select(*[
-        parse_money(col(c), null_amounts).alias(c) if c.startswith(prefix) else col(c)
+        parse_money(c, null_amounts).alias(c) if c.startswith(prefix) else col(c)
         for c in df.columns
     ])
 
@@ -75,7 +76,7 @@ def parse_dates(df: DataFrame, cols: Iterable[str] = spec.DATE_COLUMNS,
                 fmt: str = spec.DATE_FORMAT) -> DataFrame:
     """Parse the listed day-first date columns that exist; invalid dates are NULL."""
     cols = set(cols)
-    return df.select(*[parse_dmy(col(c), fmt).alias(c) if c in cols else col(c) for c in df.columns])
+    return df.select(*[parse_dmy(c, fmt).alias(c) if c in cols else col(c) for c in df.columns])
 
 
 def clean_export(df: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -84,7 +85,8 @@ def clean_export(df: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     Names are normalized, "no value" tokens become NULL in every column, money
     columns are parsed (and their "no value" amounts removed), names are
     trimmed and day-first dates parsed.  Sentinel removal happens before
-    trimming, so ' #NE' stays as '#NE'.
+    trimming, so ' #NE' stays as '#NE'.  The projection is handed to Spark as
+    expression text in a single call, however wide the export.
     """
     mapping = name_mapping(df.columns)
     clashes = sorted({new for _, _, new, hit in mapping if hit})
@@ -92,12 +94,12 @@ def clean_export(df: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
         raise NameCollision(f"columns collide after normalizing: {clashes}")
     out = []
     for _, raw, name, _ in mapping:
-        c = null_tokens(col(raw), rules.tokens)
+        x = null_tokens_sql(quote(raw), rules.tokens)
         if name.startswith(rules.money_prefix):
-            c = parse_money(c, rules.null_amounts)
+            x = parse_money_sql(f"({x})", rules.null_amounts)
         if name in rules.trim:
-            c = F.trim(c)
+            x = f"trim({x})"
         if name in rules.dates:
-            c = parse_dmy(c, rules.date_format)
-        out.append(c.alias(name))
-    return df.select(*out)
+            x = parse_dmy_sql(f"({x})", rules.date_format)
+        out.append(f"{x} AS {quote(name)}")
+    return df.selectExpr(*out)

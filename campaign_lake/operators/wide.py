@@ -57,7 +57,7 @@ def first_round(df: DataFrame, column: str = spec.ROUND, value: int = 1) -> Data
     """
     if column not in df.columns:
         return df
-    return df.filter(read_int(col(column)) == value)
+    return df.filter(read_int(column) == value)
 
 
 def metric_columns(df: DataFrame, prefix: str) -> list[str]:
@@ -80,9 +80,10 @@ def sum_by_prefix(df: DataFrame, prefix: str, keys: Sequence[str] = spec.KEY_COL
     if not metrics or key is None:
         return None
     aggs = []
+    types = dict(df.dtypes)
     for c in metrics:
-        is_text = dict(df.dtypes)[c] == "string"
-        v = read_exact(col(c)) if is_text else col(c)
+        is_text = types[c] == "string"
+        v = read_exact(c) if is_text else col(c)
         aggs.append((F.try_sum(v) if is_text else exact_sum(v)).alias(f"total_{c}"))
         aggs.append(F.count(v if is_text else v.try_cast("decimal(38,10)")).alias(f"n_total_{c}"))
     return df.groupBy(*[col(c) for c in (*by, key)]).agg(*aggs)

@@ -159,9 +159,9 @@ def expenses_by_candidate(spark: SparkSession, root: str) -> DataFrame:
 
 def votes_by_round(votes: DataFrame) -> DataFrame:
     """Nominal and valid votes per candidate, year and round (round read as int)."""
-    return votes.groupBy(spec.YEAR, spec.KEY, read_int(F.col(spec.ROUND)).alias("turno")).agg(
-        count_total(F.try_sum(read_exact(F.col("qt_votos_nominais")))).alias("votes"),
-        count_total(F.try_sum(read_exact(F.col("qt_votos_nominais_validos")))).alias("valid_votes"),
+    return votes.groupBy(spec.YEAR, spec.KEY, read_int(spec.ROUND).alias("turno")).agg(
+        count_total(F.try_sum(read_exact("qt_votos_nominais"))).alias("votes"),
+        count_total(F.try_sum(read_exact("qt_votos_nominais_validos"))).alias("valid_votes"),
         F.count(F.lit(1)).alias("rows"))
 
 

@@ -98,7 +98,7 @@ def amount_text_parsing(spark: SparkSession, root: str) -> DataFrame:
     agg = cells.groupBy("raw_text").agg(F.count(F.lit(1)).alias("rows"))
     t = F.col("raw_text")
     return agg.select("raw_text", "rows",
-                      F.when(~t.isin(*spec.NULL_TOKENS), parse_money(t)).alias("amount"))
+                      F.when(~t.isin(*spec.NULL_TOKENS), parse_money("raw_text")).alias("amount"))
 
 
 def amount_quarantine(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def amount_quarantine(spark: SparkSession, root: str, quarantine: str | None = N
         d, c = domain_column
         raw = read_export(spark, root, d)
         t = col(c)
-        bad = raw.filter(~t.isin(*spec.NULL_TOKENS) & money_unreadable(t))
+        bad = raw.filter(~t.isin(*spec.NULL_TOKENS) & money_unreadable(c))
         bad.write.mode("overwrite").option("compression", "snappy").parquet(f"{quarantine}/{d}")
 
     with ThreadPoolExecutor(max_workers=len(AMOUNT_COLUMNS)) as pool:
@@ -132,7 +132,7 @@ def receipt_date_parsing(spark: SparkSession, root: str) -> DataFrame:
     raw = read_export(spark, root, spec.RECEIPTS)
     t = col("DT_RECEITA")
     agg = raw.filter(t.isNotNull()).groupBy(t.alias("raw_text")).agg(F.count(F.lit(1)).alias("rows"))
-    return agg.select("raw_text", "rows", parse_dmy(F.col("raw_text")).alias("receipt_date"))
+    return agg.select("raw_text", "rows", parse_dmy("raw_text").alias("receipt_date"))
 
 
 # --- reference SQL over the raw exports (DuckDB), used by the tests ---------

@@ -105,9 +105,9 @@ def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink
 def running_vote_totals(spark: SparkSession, folder: str, glob: str, table: str,
                         checkpoint: str) -> KeyedTable:
     """First-round vote totals per candidate, updated as zone results stream in."""
-    v = clean_export(export_stream(spark, folder, glob)).filter(read_int(F.col(spec.ROUND)) == 1)
+    v = clean_export(export_stream(spark, folder, glob)).filter(read_int(spec.ROUND) == 1)
     agg = v.groupBy(spec.YEAR, spec.KEY).agg(
-        F.sum(read_exact(F.col("qt_votos_nominais"))).alias("total"),
+        F.sum(read_exact("qt_votos_nominais")).alias("total"),
         F.count(F.lit(1)).alias("zones"))
     out = KeyedTable(table, [spec.YEAR, spec.KEY])
     _keyed_update(agg, out, checkpoint)

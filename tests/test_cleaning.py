@@ -13,7 +13,7 @@ from campaign_lake.operators.clean import NameCollision, clean_export, name_mapp
 
 def _one(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_money_parsing(spark):
