@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
-from campaign_lake.functions import col
+from campaign_lake.functions import col, quote, sql_text
 
 REPORT_COLUMNS = ("rule", "column_name", "violations", "total", "passed")
 
@@ -36,17 +36,17 @@ def gate_report(df: DataFrame, by: Sequence[str] = (spec.YEAR,),
     identifying column only the volume counts.
     """
     key = key_column(df.columns, keys)
-    nulls = F.count_if(col(key).isNull()) if key else F.lit(0).cast("long")
+    nulls = f"count_if({quote(key)} IS NULL)" if key else "CAST(0 AS BIGINT)"
     rep = df.groupBy(*[col(b) for b in by]).agg(
-        F.count(F.lit(1)).alias("total"), nulls.alias("key_nulls"))
-    return rep.select(
-        *[col(b) for b in by],
-        F.lit(key).cast("string").alias("key_column"),
+        F.expr("count(1)").alias("total"), F.expr(nulls).alias("key_nulls"))
+    key_text = sql_text(key) if key else "NULL"
+    return rep.selectExpr(
+        *[quote(b) for b in by],
+        f"CAST({key_text} AS STRING) AS key_column",
         "total",
         "key_nulls",
-        F.try_divide(F.col("key_nulls"), F.col("total")).alias("null_share"),
-        ((F.col("total") > 0)
-         & (F.try_divide(F.col("key_nulls"), F.col("total")) <= F.lit(max_share))).alias("passed"),
+        "try_divide(key_nulls, total) AS null_share",
+        f"total > 0 AND try_divide(key_nulls, total) <= {float(max_share)!r}D AS passed",
     )
 
 
