@@ -227,8 +227,10 @@ GROUP BY f.ano_eleicao""" for d in ("bens_candidato", "prestacao_contas", "votac
 
 PARTY_SWITCH_RECORDS_SQL = LAYERS_SQL + """
 SELECT ano_eleicao, sq_candidato,
-       list_sort(list(DISTINCT sg_partido) FILTER (WHERE sg_partido IS NOT NULL)) AS parties,
-       list_sort(list(DISTINCT ds_sit_tot_turno) FILTER (WHERE ds_sit_tot_turno IS NOT NULL)) AS outcomes,
+       coalesce(list_sort(list(DISTINCT sg_partido) FILTER (WHERE sg_partido IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS parties,
+       coalesce(list_sort(list(DISTINCT ds_sit_tot_turno) FILTER (WHERE ds_sit_tot_turno IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS outcomes,
        count(DISTINCT ROW(nm_candidato)) AS names, count(*) AS records
 FROM s_candidatos WHERE sq_candidato IS NOT NULL GROUP BY ALL
 HAVING count(DISTINCT ROW(sg_partido)) > 1 OR count(DISTINCT ROW(ds_sit_tot_turno)) > 1
