@@ -76,7 +76,7 @@ def elected_prediction(spark: SparkSession, root: str) -> DataFrame:
 
     A gradient-boosted tree model over the wide-table features plus the
     office; the fitted pipeline is saved, and the held-out area under the
-    ROC curve is logged.
+    ROC curve is logged and stored beside it as a one-row metrics table.
     """
     data = candidate_features(gold_view(spark, root)).join(
         elected_labels(register_latest(spark, root)), on=["ano", "sq_candidato"])
@@ -92,6 +92,8 @@ def elected_prediction(spark: SparkSession, root: str) -> DataFrame:
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
+    spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double") \
+        .write.mode("overwrite").parquet(f"{folder}-metrics")
     log.info("elected model saved to %s; held-out AUC %.4f", folder, auc)
     return scored.select(F.col("ano").cast("string").alias(spec.YEAR), "sq_candidato",
                          vector_to_array("probability")[1].alias("probability"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from campaign_lake.operators.register import merge_register, register_rows
@@ -44,3 +46,25 @@ def test_register_has_export_stamp(spark):
     r = merge_register(None, register_rows(_export(spark, rows))).select(
         F.date_format("exported_at", "yyyy-MM-dd HH:mm:ss")).first()[0]
     assert r == "2023-01-02 09:30:15"
+
+
+stamps = st.sampled_from(["01/01/2023 09:00:00", "02/01/2023 09:00:00", "02/01/2023 10:00:00",
+                          "31/02/2023 09:00:00"])
+rows = st.lists(st.tuples(stamps, st.sampled_from(["1", "2"]), st.sampled_from(["PA", "PB", None]),
+                          st.sampled_from(["ELEITO", "SUPLENTE", None])), min_size=1, max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(first=rows, second=rows)
+def test_merge_is_order_free_and_idempotent(spark, first, second):
+    def export(rs):
+        return _export(spark, [(s.split()[0], s.split()[1], "2022", k, "N", "SP", p, "DEP", o)
+                               for s, k, p, o in rs])
+
+    a, b = register_rows(export(first)), register_rows(export(second))
+    ab = merge_register(merge_register(None, a), b)
+    ba = merge_register(merge_register(None, b), a)
+    again = merge_register(ab, b)
+    key = lambda r: tuple(str(x) for x in r)
+    assert sorted(map(tuple, ab.collect()), key=key) == sorted(map(tuple, ba.collect()), key=key) \
+        == sorted(map(tuple, again.collect()), key=key)
