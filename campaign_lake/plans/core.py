@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from campaign_lake import spec
 from campaign_lake.functions import count_total, money, read_exact, read_int
 from campaign_lake.operators.clean import name_mapping
-from campaign_lake.operators.quality import audit, gate_report
+from campaign_lake.operators.quality import audit, gate_report, raise_on_failure
 from campaign_lake.operators.wide import cheapest_votes, dedup_dimension, project_dimension
 from campaign_lake.plans.gold import gold_view, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
@@ -81,12 +81,19 @@ def silver_name_normalization(spark: SparkSession, root: str) -> DataFrame:
         rows, "domain string, position int, raw_name string, clean_name string, collides boolean")
 
 
-def quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit of each silver domain: negative money per vr_ column, NULL names."""
+def quality_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Audit of each silver domain: negative money per vr_ column, NULL names.
+
+    One scan per domain.  The verdict is the number of failed rule-column
+    pairs per domain (`failed_pairs` of the report); with `strict`, any
+    failed pair raises instead of only being reported.
+    """
     out = None
     for d in spec.EXPORT_DOMAINS:
         rep = audit(silver_view(spark, root, d)).select(F.lit(d).alias("domain"), "*")
         out = rep if out is None else out.unionByName(rep)
+    if strict:
+        raise_on_failure(out, "quality audit")
     return out
 
 

@@ -110,3 +110,11 @@ def test_single_rule_reports(spark):
         ("non_negative", "vr_a", 1, False)
     nul = check_not_null(df, ["nm_candidato", "absent"]).collect()
     assert [(r["column_name"], r["violations"]) for r in nul] == [("nm_candidato", 1)]
+
+
+def test_strict_audit_raises_on_failed_pairs(spark, sf001):
+    from campaign_lake.plans.core import quality_audit
+    rep = quality_audit(spark, sf001)
+    if rep.filter(~F.col("passed")).count():
+        with pytest.raises(GateError, match="quality audit"):
+            quality_audit(spark, sf001, strict=True)
