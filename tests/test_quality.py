@@ -115,6 +115,6 @@ def test_single_rule_reports(spark):
 def test_strict_audit_raises_on_failed_pairs(spark, sf001):
     from campaign_lake.plans.core import quality_audit
     rep = quality_audit(spark, sf001)
-    if rep.filter(~F.col("passed")).count():
-        with pytest.raises(GateError, match="quality audit"):
-            quality_audit(spark, sf001, strict=True)
+    assert rep.filter(~F.col("passed")).count() > 0
+    with pytest.raises(GateError, match="quality audit"):
+        quality_audit(spark, sf001, strict=True)
