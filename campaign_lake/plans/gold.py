@@ -67,7 +67,7 @@ def to_gold(spark: SparkSession, lake: str, gold_root: str, year: int | str) ->
 
 def gold_columns(df: DataFrame) -> list[str]:
     """Column order of a wide table read back from storage: year, spine, totals."""
-    front = ["ano", *spec.SPINE_COLUMNS]
+    front = [c for c in ("ano", *spec.SPINE_COLUMNS) if c in df.columns]
     return front + [c for c in df.columns if c not in front]
 
 

@@ -29,3 +29,12 @@ def test_new_year_appears_after_refresh_and_columns_merge(spark):
                             "sg_uf = :u", {"a": 2018, "u": "SP"})
     assert [r[0] for r in one.collect()] == ["1"]
     assert all("ano=2018" in f for f in one.inputFiles())
+
+
+def test_partition_values_keep_their_text(spark):
+    from campaign_lake.plans.gold import read_gold_table
+    root = new_run_folder(spark, "test-partition-text")
+    rows = spark.createDataFrame([(2020, "1", "ANA", "01", "007", Decimal("1.00"))], SCHEMA)
+    write_gold(rows, root, 2020)
+    r = read_gold_table(spark, root).first()
+    assert (r["ano"], r["sg_uf"], r["ds_cargo"]) == (2020, "01", "007")
