@@ -45,3 +45,11 @@ def test_query_reads_only_its_partition(spark, sf001):
     files = df.inputFiles()
     assert files and all("sg_uf=SP" in f and "ds_cargo=DEPUTADO" in f and "ano=2022" in f
                          for f in files)
+
+
+def test_year_filter_reaches_every_export_scan(spark, sf001):
+    plan = _plan(gold_view(spark, sf001, years=[2022]))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) >= 4
+    assert all("ANO_ELEICAO" in line and ("In(ANO_ELEICAO" in line or "EqualTo(ANO_ELEICAO" in line)
+               for line in scans)
