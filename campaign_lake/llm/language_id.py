@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lake.llm.shingles import row_slices
 from campaign_lake.llm.tables import documents
 
 #: Lengths in bytes of the hashed n-grams.
@@ -43,17 +44,6 @@ class LanguageModel:
         return e / e.sum(axis=1, keepdims=True)
 
 
-def _slices(column: pa.Array, most: int = 1 << 20):
-    """The bytes of a binary column in runs of whole rows: (bytes, row starts, row ends)."""
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    i = 0
-    while i < len(column):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most, "right")) - 1)
-        yield data[offsets[i]:offsets[j]], offsets[i:j] - offsets[i], offsets[i + 1:j + 1] - offsets[i]
-        i = j
-
-
 def _buckets(data: np.ndarray, ends: np.ndarray, buckets: int):
     """For each n-gram length, the bucket of the n-gram at each byte; `buckets` where it leaves its row."""
     folded = _FOLD[data]
@@ -77,7 +67,7 @@ def _sample_features(buckets: int):
     def features(batches):
         for batch in batches:
             idx, val = [], []
-            for data, starts, ends in _slices(batch.column("text"), most=1):
+            for data, starts, ends in row_slices(batch.column("text"), most=1):
                 found = np.bincount(np.concatenate(list(_buckets(data, ends, buckets))), minlength=buckets)[:buckets]
                 at = np.flatnonzero(found)
                 idx.append(at.astype(np.int32))
@@ -167,7 +157,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def predict(text: pa.Array) -> pa.Array:
         m = shared.value
         best, score = [], []
-        for data, starts, ends in _slices(text):
+        for data, starts, ends in row_slices(text):
             sums = np.zeros((len(starts), len(m.languages)))
             filled = np.flatnonzero(ends > starts)
             if len(filled):
