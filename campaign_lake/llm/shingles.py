@@ -7,7 +7,8 @@ import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: What each byte counts in a hash.
+BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -29,11 +30,16 @@ def row_slices(column: pa.Array, most: int = 1 << 20):
         i = j
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of every word; words are runs without white space within a row."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_VALUES,
+                between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word within a row.
+
+    `values` gives what each byte counts in a hash, so that equal values make
+    bytes equal; `between` tells which bytes stand between words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    space = _SPACE[data]
+    space = between[data]
     opens = np.ones(len(data) + 1, bool)
     opens[1:-1] = space[:-1]
     opens[starts[starts < len(data)]] = True
@@ -44,7 +50,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     # Differences of running sums give the polynomial hash of any stretch of bytes.
     powers = np.full(len(data), _BASE)
     powers[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * np.cumprod(powers), dtype=np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * np.cumprod(powers), dtype=np.uint64)])
     back = np.full(len(data), _INVERSE)
     back[0] = 1
     return mixed((sums[end] - sums[first]) * np.cumprod(back)[first]), first, end
