@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lake.llm.tables import documents, stored
+from campaign_lake.llm.tables import documents, rows_kept, stored
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -63,18 +63,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns, with one row left of each group of equal texts."""
-    key = [F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-           F.sha2(_one_spaced(text_col).cast("binary"), 256)]
-    kept = exact_copies(docs, id_col, text_col).filter("kept").select(
-        F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_id"), F.col("text_sha256").alias("_text"))
-    left = docs.join(kept, (key[0] == F.col("_id")) & (key[1] == F.col("_text")), "left_semi")
-    repeated = (docs.groupBy(key[0].alias("_id"), key[1].alias("_text")).count()
-                .filter("count > 1").drop("count"))
-    if repeated.isEmpty():
-        return left
-    same = (key[0] == F.col("_id")) & (key[1] == F.col("_text"))
-    once = left.join(repeated, same, "left_semi").dropDuplicates([id_col])
-    return left.join(repeated, same, "left_anti").unionByName(once)
+    kept = exact_copies(docs, id_col, text_col).filter("kept").select(id_col, "text_sha256")
+    return rows_kept(docs, kept, id_col, F.sha2(_one_spaced(text_col).cast("binary"), 256))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

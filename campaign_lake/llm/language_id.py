@@ -144,12 +144,13 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents with lang_pred, score and rejected.
+def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                      out_col: str = "language") -> DataFrame:
+    """The documents with a struct `out_col`: lang, score, rejected.
 
     Texts that are NULL or hold no letter get `und`, score 0 and are rejected;
     others are rejected when the calibrated score is below the model's
-    threshold.  Columns of these three names are replaced.
+    threshold.  A column named `out_col` is replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -173,11 +174,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
             [names.take(pa.array(at)), pa.array(np.concatenate(score) if score else np.zeros(0))], ["lang", "score"])
 
     letters = has_letter(F.col(text_col))
-    out = docs.withColumn("_lang", predict(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
-    return out.withColumns({
-        "lang_pred": F.when(letters, F.col("_lang.lang")).otherwise(UNDETERMINED),
-        "score": F.when(letters, F.col("_lang.score")).otherwise(0.0),
-        "rejected": ~letters | (F.col("_lang.score") < model.threshold)}).drop("_lang")
+    out = docs.withColumn(out_col, predict(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    lang, score = F.col(f"{out_col}.lang"), F.col(f"{out_col}.score")
+    return out.withColumn(out_col, F.struct(
+        F.when(letters, lang).otherwise(UNDETERMINED).alias("lang"), F.when(letters, score).otherwise(0.0).alias("score"),
+        (~letters | (score < model.threshold)).alias("rejected")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -190,4 +191,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text", "lang")
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
     return predict_languages(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")

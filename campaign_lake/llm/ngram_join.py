@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lake.llm.shingles import mixed, shingle_hashes
-from campaign_lake.llm.tables import documents, stored
+from campaign_lake.llm.tables import documents, rows_kept, stored
 from campaign_lake.operators.graph import connected_components
 from campaign_lake.sources.workspace import new_run_folder
 
@@ -61,9 +61,9 @@ def _signatures(words: int, bands: int, rows: int):
                 keys.append(key.view(np.int64))
             keys = np.concatenate(keys) if keys else np.zeros((0, bands), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()),
+                [batch.column("id"), batch.column("digest"), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * bands, pa.int32()), pa.array(keys.ravel()))],
-                ["id", "node", "n_shingles", "bands"])
+                ["id", "digest", "node", "n_shingles", "bands"])
     return signatures
 
 
@@ -133,7 +133,7 @@ def _verified(similarity: float):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8, recall: float = 0.999, block_shingles: int = 2_000_000) -> DataFrame:
-    """One row per input row: id, class_id, n_links, n_copies.
+    """One row per input row: id, class_id, n_links, n_copies, kept, digest.
 
     Two documents are linked if the Jaccard similarity of their sets of
     `words`-word n-grams, in lower case, is at least `similarity`; the few
@@ -141,19 +141,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     `class_id` is the smallest id among all documents linked to this one
     directly or through others, `n_links` counts the documents linked to it
     that have another set, `n_copies` those with the same set, itself included.
+    The document whose id is the class's is `kept`; `digest` tells apart texts
+    that share an id.
     Texts without words (NULL, empty, blank) are linked to nothing.  Rows with
     repeated or NULL ids count as documents of their own.
     """
     spark = docs.sparkSession
     bands, rows = banding(similarity, recall)
     texts = docs.select(F.col(id_col).alias("id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
+    digested = texts.withColumn("digest", F.xxhash64("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = stored(texts.mapInArrow(_signatures(words, bands, rows),
-                                     f"id {id_type}, node long, n_shingles long, bands array<long>"), "signatures")
+    signed = stored(digested.mapInArrow(_signatures(words, bands, rows),
+                                        f"id {id_type}, digest long, node long, n_shingles long, bands array<long>"), "signatures")
     worded = signed.filter("n_shingles > 0")
-    classes = stored(worded.groupBy("node").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
+    classes = stored(worded.groupBy("node").agg(F.min(F.struct("id", "digest")).alias("first"), F.count(F.lit(1)).alias("copies"),
                                                 F.first("n_shingles").alias("n_shingles"),
-                                                F.first("bands").alias("bands")), "classes")
+                                                F.first("bands").alias("bands")), "classes").withColumn("id", F.col("first.id"))
     banded = classes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.min("node").alias("src"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     edges = (banded.join(shared, ["band", "key"]).filter("node != src")
@@ -177,18 +180,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(verified.filter("node != root").select(F.col("root").alias("src"), F.col("node").alias("dst")),
                                   [], new_run_folder(spark, "near-duplicates"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = (classes.select("node", "id", "copies").join(groups, "node", "left").join(links, "node", "left")
+    classes = (classes.select("node", "first", "copies").join(groups, "node", "left").join(links, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
-    firsts = classes.groupBy("component").agg(F.min("id").alias("class_id"))
-    classes = classes.join(firsts, "component").select("node", "class_id", "copies", "links")
-    found = worded.select("id", "node").join(classes, "node").select(
-        F.col("id").alias(id_col), "class_id", F.coalesce("links", F.lit(0)).alias("n_links"),
-        F.col("copies").alias("n_copies"))
+    firsts = classes.groupBy("component").agg(F.min("first").alias("stays"))
+    classes = classes.join(firsts, "component").select("node", "stays", "copies", "links")
+    found = worded.select("id", "digest", "node").join(classes, "node").select(
+        F.col("id").alias(id_col), F.col("stays.id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.col("copies").alias("n_copies"), (F.struct("id", "digest") == F.col("stays")).alias("kept"), "digest")
     return found.unionByName(signed.filter("n_shingles = 0").select(
         F.col("id").alias(id_col), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"),
-        F.lit(1).cast("long").alias("n_copies")))
+        F.lit(1).cast("long").alias("n_copies"), F.lit(True).alias("kept"), "digest"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents, all columns, with one left of each group of near-duplicates: the smallest id."""
+    kept = near_duplicates(docs, id_col, text_col, **options).filter("kept").select(id_col, "digest")
+    return rows_kept(docs, kept, id_col, F.xxhash64(F.lower(F.coalesce(F.col(text_col), F.lit("")))))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, and its number of links."""
-    return near_duplicates(documents(spark, root))
+    return near_duplicates(documents(spark, root)).drop("digest")

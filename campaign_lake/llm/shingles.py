@@ -19,6 +19,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def polynomial_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray,
+                      values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hashes of stretches of bytes, from differences of one running sum."""
+    if not len(data):
+        return np.zeros(len(first), np.uint64)
+    powers = np.full(len(data), _BASE)
+    powers[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * np.cumprod(powers), dtype=np.uint64)])
+    back = np.full(len(data), _INVERSE)
+    back[0] = 1
+    return mixed((sums[end] - sums[first]) * np.cumprod(back)[first] + (end - first).astype(np.uint64))
+
+
 def row_slices(column: pa.Array, most: int = 1 << 20):
     """The bytes of a binary or text column in runs of whole rows: bytes, row starts, row ends."""
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
@@ -47,13 +60,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE_
     closes = opens.copy()
     closes[:-1] |= space
     end = np.flatnonzero(closes[1:] & ~space) + 1
-    # Differences of running sums give the polynomial hash of any stretch of bytes.
-    powers = np.full(len(data), _BASE)
-    powers[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * np.cumprod(powers), dtype=np.uint64)])
-    back = np.full(len(data), _INVERSE)
-    back[0] = 1
-    return mixed((sums[end] - sums[first]) * np.cumprod(back)[first]), first, end
+    return polynomial_hashes(data, first, end, values), first, end
 
 
 def shingle_hashes(column: pa.Array, words: int):

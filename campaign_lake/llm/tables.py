@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_lake.sources.workspace import new_run_folder
 
@@ -21,3 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def rows_kept(docs: DataFrame, kept: DataFrame, id_col: str, text_digest: Column) -> DataFrame:
+    """The documents whose id and text digest are listed in `kept` (id, digest), each once."""
+    key = [F.coalesce(F.col(id_col).cast("string"), F.lit("")), text_digest]
+    listed = kept.toDF("_id", "_text").withColumn("_id", F.coalesce(F.col("_id").cast("string"), F.lit("")))
+    same = (key[0] == F.col("_id")) & (key[1] == F.col("_text"))
+    left = docs.join(listed, same, "left_semi")
+    repeated = docs.groupBy(key[0].alias("_id"), key[1].alias("_text")).count().filter("count > 1").drop("count")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, same, "left_semi").withColumn("_text", key[1]).dropDuplicates([id_col, "_text"])
+    return left.join(repeated, same, "left_anti").unionByName(once.drop("_text"))
