@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lake.llm.shingles import mixed, polynomial_hashes
-from campaign_lake.llm.tables import documents, stored
+from campaign_lake.llm.tables import documents
 
 _GRAM = 16
 _SPANS = "bucket int, ids array<long>, starts array<int>, ends array<int>"
@@ -117,7 +117,7 @@ def _bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _cut(length: int, parts: int, buckets: int, batch_bytes: int):
-    """Task function: segments by partition, and stretches covered within the batch."""
+    """Task function: segments by partition; stretches covered within the batch have negative partitions."""
     def cut(batches):
         for ids, data, starts, ends in _gathered(batches, batch_bytes):
             row, first, last, least = segments(data, starts, ends, length)
@@ -128,17 +128,35 @@ def _cut(length: int, parts: int, buckets: int, batch_bytes: int):
             part = (least[~later] >> np.uint64(20)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(part[order].astype(np.int64))) + 1) if len(order) else []:
-                text = pa.compress(_pieces(data, first[at], last[at]).tobytes(), codec="zstd", asbytes=True)
-                yield _row(int(part[at[0]]), ids[row[at]], (first - starts[row])[at], (last - starts[row])[at], text)
+                yield _row(int(part[at[0]]), ids[row[at]], (first - starts[row])[at], (last - starts[row])[at],
+                           _pieces(data, first[at], last[at]))
     return cut
 
 
+def _packed(values: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(values, asbytes=True)
+
+
 def _row(part: int, ids, starts, ends, text) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([ids], pa.list_(pa.int64())),
-         pa.array([starts.astype(np.int32)], pa.list_(pa.int32())),
-         pa.array([ends.astype(np.int32)], pa.list_(pa.int32())), pa.array([text], pa.binary())],
-        ["part", "ids", "starts", "ends", "text"])
+    places = np.concatenate([np.diff(ids, prepend=0).view(np.uint8), starts.astype(np.int32).view(np.uint8),
+                             (ends - starts).astype(np.int32).view(np.uint8)])
+    row = (part, len(ids), _packed(places.tobytes()), None if text is None else _packed(text.tobytes()))
+    types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["part", "n", "places", "text"])
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, starts and ends of all segments of a partition, and their bytes."""
+    ids, starts, ends, texts = [], [], [], []
+    for n, places, text in zip(*(table.column(c).to_pylist() for c in ("n", "places", "text"))):
+        places = pa.decompress(places, 16 * n, codec="zstd", asbytes=True)
+        ids.append(np.cumsum(np.frombuffer(places, np.int64, n)))
+        starts.append(np.frombuffer(places, np.int32, n, 8 * n).astype(np.int64))
+        sizes = np.frombuffer(places, np.int32, n, 12 * n)
+        ends.append(starts[-1] + sizes)
+        if text is not None:
+            texts.append(pa.decompress(text, int(sizes.sum(dtype=np.int64)), codec="zstd", asbytes=True))
+    return *map(np.concatenate, (ids, starts, ends)), np.frombuffer(b"".join(texts), np.uint8)
 
 
 def _gathered(batches, most: int):
@@ -163,14 +181,11 @@ def _gathered(batches, most: int):
 def _covered(length: int, buckets: int, batch_windows: int):
     """Task function for one partition: the stretches that stand in an earlier document."""
     def covered(table: pa.Table) -> pa.Table:
-        ids, starts, ends = (np.concatenate([x.values.to_numpy() for x in table.column(c)]).astype(np.int64)
-                             for c in ("ids", "starts", "ends"))
+        part = table.column("part")[0].as_py()
+        ids, starts, ends, data = _unpacked(table)
+        if part < 0:
+            return _span_table([(-1 - part, ids, starts, ends)])
         sizes = ends - starts
-        raw = []
-        for segment_starts, segment_ends, text in zip(table.column("starts"), table.column("ends"), table.column("text")):
-            size = int((segment_ends.values.to_numpy().astype(np.int64) - segment_starts.values.to_numpy()).sum())
-            raw.append(pa.decompress(text.as_py(), size, codec="zstd", asbytes=True))
-        data = np.frombuffer(b"".join(raw), np.uint8)
         last = np.cumsum(sizes)
         first = last - sizes
         hashes = polynomial_hashes(data, first, last)
@@ -198,13 +213,15 @@ def _covered(length: int, buckets: int, batch_windows: int):
             closes = np.append(opens[1:], True) if len(hit) else opens
             out.append((ids[own][owner[hit[opens]]], place[opens], place[closes] + length))
             done = upto
-        rows = list(_spans(*(np.concatenate(x) for x in zip(*out)), buckets))
-        return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-            (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())))],
-            names=["bucket", "ids", "starts", "ends"])
+        return _span_table(list(_spans(*(np.concatenate(x) for x in zip(*out)), buckets)))
     return covered
 
 
+def _span_table(rows: list[tuple]) -> pa.Table:
+    types = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()))
+    return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names=["bucket", "ids", "starts", "ends"])
+
+
 def _least_in(data: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
     """The smallest 16-gram of the first window of each segment."""
     least = np.zeros(len(first), np.uint64)
@@ -259,11 +276,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     size = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = int(size // part_bytes) + 1
-    cut = stored(rows.mapInArrow(_cut(length, parts, parts, batch_bytes),
-                                 "part int, ids array<long>, starts array<int>, ends array<int>, text binary"), "segments")
-    settled = cut.filter("part < 0").select((-1 - F.col("part")).alias("bucket"), "ids", "starts", "ends")
-    covered = (cut.filter("part >= 0").groupBy("part").applyInArrow(_covered(length, parts, batch_windows), _SPANS))
-    spans = settled.unionByName(covered)
+    cut = rows.mapInArrow(_cut(length, parts, parts, batch_bytes), "part int, n int, places binary, text binary")
+    spans = cut.groupBy("part").applyInArrow(_covered(length, parts, batch_windows), _SPANS)
 
     @F.arrow_udf("int")
     def bucket(ids: pa.Array) -> pa.Array:
