@@ -76,9 +76,9 @@ def read_exact_sql(x: str) -> str:
     return f"CASE WHEN {x} RLIKE {sql_text(NUMBER_PATTERN)} THEN try_cast(trim({x}) AS {EXACT}) END"
 
 
-def read_int_sql(x: str) -> str:
-    """Whole-number text ('1', '01') as int; '1.0', words and NULL give NULL."""
-    return f"CASE WHEN {x} RLIKE {sql_text(INTEGER_PATTERN)} THEN try_cast(trim({x}) AS INT) END"
+def read_int_sql(x: str, kind: str = "INT") -> str:
+    """Whole-number text ('1', '01') as an integer of type `kind`; '1.0', words and NULL give NULL."""
+    return f"CASE WHEN {x} RLIKE {sql_text(INTEGER_PATTERN)} THEN try_cast(trim({x}) AS {kind}) END"
 
 
 def parse_dmy_sql(x: str, fmt: str = spec.DATE_FORMAT) -> str:
@@ -116,9 +116,9 @@ def read_exact(name: str) -> Column:
     return F.expr(read_exact_sql(quote(name)))
 
 
-def read_int(name: str) -> Column:
-    """Round text of column `name` read as a whole number."""
-    return F.expr(read_int_sql(quote(name)))
+def read_int(name: str, kind: str = "INT") -> Column:
+    """Text of column `name` read as a whole number of type `kind`."""
+    return F.expr(read_int_sql(quote(name), kind))
 
 
 def parse_dmy(name: str, fmt: str = spec.DATE_FORMAT) -> Column:
@@ -137,8 +137,8 @@ def exact(c: Column) -> Column:
 
 
 def exact_sum(c: Column) -> Column:
-    """Exact sum of a double column; NULL if the sum leaves the decimal range."""
-    return F.try_sum(exact(c))
+    """Exact sum of a double column; NULL if an amount or the sum leaves the decimal range."""
+    return F.when(F.count(c) == F.count(exact(c)), F.try_sum(exact(c)))
 
 
 def money(total: Column, present: Column | None = None, fill: bool = False,

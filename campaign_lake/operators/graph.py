@@ -57,11 +57,11 @@ def connected_components(edges: DataFrame, by: Sequence[str], work: str) -> Data
 
 
 def pagerank(edges: DataFrame, by: Sequence[str], work: str, damping: float = 0.85,
-             tol: float = 1e-3, iterations: int = 20, weight: str | None = None) -> DataFrame:
+             tol: float = 1e-3, weight: str | None = None) -> DataFrame:
     """PageRank of an undirected (optionally weighted) graph, per group `by`.
 
     Each node passes its rank to its neighbours in proportion to edge
-    weight.  Power iteration runs `iterations` rounds, or fewer once no
+    weight.  Power iteration runs until no
     rank changes by more than `tol` times the group's mean rank.  Returns
     *by, node, rank, degree (ranks of a group sum to 1).
     """
@@ -90,6 +90,6 @@ def pagerank(edges: DataFrame, by: Sequence[str], work: str, damping: float = 0.
         new = cut_lineage(new, f"{work}/ranks-{rnd}")
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) * F.col("_n"))).first()[0] or 0.0
         ranks = new.drop("_old")
-        if delta < tol or rnd >= iterations:
+        if delta < tol:
             break
     return ranks.select(*by, "node", "rank", "degree")

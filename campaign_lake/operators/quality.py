@@ -146,7 +146,7 @@ def failed_pairs(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def raise_on_failure(report: DataFrame, what: str = "audit") -> None:
     """Raise when any report row failed (strict mode); the report stays small."""
-    bad = report.filter(~F.col("passed")).limit(20).collect()
+    bad = report.filter(~F.col("passed")).collect()
     if bad:
         raise GateError(f"{what} failed: " + "; ".join(
             f"{r['rule']} {r['column_name']}: {r['violations']} of {r['total']}" for r in bad))

@@ -85,7 +85,7 @@ def sum_by_prefix(df: DataFrame, prefix: str, keys: Sequence[str] = spec.KEY_COL
         is_text = types[c] == "string"
         v = read_exact(c) if is_text else col(c)
         aggs.append((F.try_sum(v) if is_text else exact_sum(v)).alias(f"total_{c}"))
-        aggs.append(F.count(v if is_text else v.try_cast("decimal(38,10)")).alias(f"n_total_{c}"))
+        aggs.append(F.count(v).alias(f"n_total_{c}"))
     return df.groupBy(*[col(c) for c in (*by, key)]).agg(*aggs)
 
 
@@ -94,7 +94,9 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
     """Left-join each present fact's totals to the spine on (year, key).
 
     Absent facts (None) are left out with their columns.  A NULL key matches
-    nothing, and fact keys missing from the spine vanish.
+    nothing, and fact keys missing from the spine vanish.  Facts keyed by
+    another column, such as a name, are joined on that column, and only where
+    a single spine row of the year holds the value.
     """
     seen = set(spine.columns)
     out = spine
@@ -103,13 +105,14 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
             continue
         fk = [c for c in f.columns if c not in by][0]
         if fk != key:
-            f = f.withColumnRenamed(fk, key)
-        clash = seen & (set(f.columns) - {*by, key})
+            holders = spine.groupBy(*by, fk).agg(F.count(F.lit(1)).alias("_holders"))
+            f = f.join(holders.filter("_holders = 1"), [*by, fk], "left_semi")
+        clash = seen & (set(f.columns) - {*by, fk})
         if clash:
             raise ValueError(f"fact totals collide with existing columns: {sorted(clash)}")
         seen |= set(f.columns)
-        out = out.join(f, on=[*by, key], how="left")
-    return out
+        out = out.join(f, on=[*by, fk], how="left")
+    return out.select(*spine.columns, *(c for c in out.columns if c not in spine.columns))
 
 
 def join_by_name(spine: DataFrame, totals: DataFrame, name: str = spec.NAME,
@@ -151,20 +154,15 @@ def fill_totals(df: DataFrame, money_prefix: str = "total_" + spec.MONEY_PREFIX,
     return df.select(*out)
 
 
-def cost_per_vote(df: DataFrame, expense: str | None = None, votes: str | None = None,
-                  zero_as_one: bool = False, name: str = "custo_por_voto_reais") -> DataFrame:
+def cost_per_vote(df: DataFrame, expense: str = "total_vr_despesa_contratada",
+                  votes: str = "total_qt_votos_nominais", zero_as_one: bool = False,
+                  name: str = "custo_por_voto_reais") -> DataFrame:
     """Add the cost per vote: expense total / vote total, half-up to cents.
 
-    By default the operands are the first money total containing 'despesa'
-    and the first count total containing 'votos'.  Zero votes give NULL
-    (or divide by one with `zero_as_one`); a result of 10^8 or more is NULL.
-    Without either operand the column is not added.
+    Zero votes give NULL (or divide by one with `zero_as_one`); a result of
+    10^8 or more is NULL.  A table that lacks either total stays as it is.
     """
-    expense = expense or next((c for c in df.columns
-                               if c.startswith("total_vr_") and "despesa" in c), None)
-    votes = votes or next((c for c in df.columns
-                           if c.startswith("total_qt_") and "votos" in c), None)
-    if not expense or not votes:
+    if not {expense, votes} <= set(df.columns):
         return df
     v = col(votes)
     if zero_as_one:

@@ -47,7 +47,7 @@ def gold_from_silver(spark: SparkSession, lake: str, year: int | str,
     """
     spine = read_silver(spark, lake, spec.CANDIDATES, year)
     if spine is None:
-        raise MissingSpine(f"no silver candidate register under {lake}")
+        raise MissingSpine(f"no silver candidate register for {year} under {lake}")
     return as_gold(wide_table(spine, silver_facts(spark, lake, year, facts)))
 
 

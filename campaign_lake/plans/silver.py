@@ -85,12 +85,12 @@ def load_silver(df: DataFrame, lake: str, domain: str,
 
 def load_silver_year(df: DataFrame, lake: str, domain: str, year: str,
                      max_share: float = spec.MAX_KEY_NULL_SHARE) -> dict:
-    """Gate and write one year; raise GateError (writing nothing) if it fails.
+    """Gate and write the load of one year; raise GateError (writing nothing) if it fails.
 
-    An empty load fails the volume check.
+    Every row is kept, also one that names another year.  An empty load fails
+    the volume check.
     """
-    rows = df.filter(F.col(spec.YEAR) == F.lit(str(year)))
-    return gated_write(rows, lambda d: write_silver(d, lake, domain), max_share=max_share,
+    return gated_write(df, lambda d: write_silver(d, lake, domain, year=year), max_share=max_share,
                        what=f"{domain} {year}")
 
 

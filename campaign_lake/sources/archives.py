@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
+from campaign_lake.sources.layers import missing
 
 MEMBER_SCHEMA = "path string, domain string, ano int, member string, position int, size bigint"
 LANDED_SCHEMA = "path string, landed_as string, bytes bigint"
@@ -110,7 +111,9 @@ def bronze_files(spark: SparkSession, bronze: str) -> DataFrame:
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .load(bronze).select("path", "length"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return spark.createDataFrame([], schema)
     pat = r"/([^/]+)/ano=([0-9]+)/([^/]+)$"
     return files.select(F.regexp_extract("path", pat, 1).alias("domain"),

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _location(spark: SparkSession, name: str) -> str | None:
@@ -22,6 +23,10 @@ def _same_place(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
+def _columns(schema: StructType) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema}
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Register the partitioned Parquet table at `path` and pick up its partitions.
 
@@ -29,18 +34,21 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     columns differ).  If the table exists over the same location with the
     same columns it is only refreshed: new year/state/office partitions are
     discovered and cached file listings dropped.  A table of that name over
-    another location, or whose columns have changed, is registered anew;
-    being external, dropping it removes no files.
+    another location, or whose columns or types have changed, is registered
+    anew; being external, dropping it removes no files.  A managed table owns
+    its files, so it is never dropped: ValueError.
     """
     if spark.catalog.tableExists(name):
         same = _same_place(_location(spark, name), path)
         if same:
             spark.catalog.refreshTable(name)
             files = spark.read.option("mergeSchema", "true").parquet(path).schema
-            if sorted(files.fieldNames()) == sorted(spark.table(name).schema.fieldNames()):
+            if _columns(files) == _columns(spark.table(name).schema):
                 spark.catalog.recoverPartitions(name)
                 spark.catalog.refreshTable(name)
                 return spark.table(name)
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; registering {path} would delete its files")
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     spark.catalog.recoverPartitions(name)

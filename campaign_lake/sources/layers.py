@@ -20,13 +20,21 @@ def silver_path(lake: str, domain: str) -> str:
     return f"{lake.rstrip('/')}/{domain}/silver"
 
 
-def write_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.YEAR) -> None:
+def missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def write_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.YEAR,
+                 year: int | str | None = None) -> None:
     """Replace the silver partitions of the years present in `df`.
 
+    With `year`, all rows belong to that year's load, whatever year they name.
+
     Years absent from `df` keep their files: the write uses dynamic partition
     overwrite, set on this write only.
     """
-    (df.withColumn("ano", F.col(year_column))
+    (df.withColumn("ano", F.col(year_column) if year is None else F.lit(str(year)))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", "snappy")
@@ -48,15 +56,20 @@ def read_silver(spark: SparkSession, lake: str, domain: str, year: int | str | N
                 schema: StructType | None = None) -> DataFrame | None:
     """Silver rows of one domain (one year if given; pruned by path).
 
-    Returns None when nothing was written yet, unless `schema` is given, in
-    which case an empty DataFrame of that schema is returned.
+    Returns None when nothing was written yet, for the year if one is given,
+    unless `schema` is given, in which case an empty DataFrame of that schema
+    is returned.
     """
     try:
         df = spark.read.parquet(silver_path(lake, domain))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return spark.createDataFrame([], schema) if schema is not None else None
     if year is not None:
         df = df.filter(F.col("ano") == F.lit(int(year)))
+        if schema is None and df.select("ano").isEmpty():
+            return None
     return df.drop("ano")
 
 
@@ -103,7 +116,9 @@ def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """All versions of a versioned table (`{root}/v={n}/`), or None if none yet."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing(error):
+            raise
         return None
 
 

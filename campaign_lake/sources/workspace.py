@@ -1,8 +1,8 @@
 """Shared storage for jobs that write tables as part of their work.
 
 Jobs write below the folder the cluster names in `spark.checkpoint.dir`
-(shared storage reachable from every executor).  When a session has none,
-the session's warehouse folder is used instead.  Each run takes a fresh,
+(shared (shared storage reachable from every executor).  When a local session has
+none, its warehouse folder is used instead; a cluster must name one.  Each run takes a fresh,
 uniquely named folder, so concurrent and repeated runs never collide.
 """
 
@@ -19,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return str(root).rstrip("/")
 

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_lake.sources.layers import missing
+
 
 class KeyedTable:
     """A table updated in place by key from micro-batches."""
@@ -31,7 +33,9 @@ class KeyedTable:
         """Current rows: per key, the version written by the newest batch."""
         try:
             df = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing(error):
+                raise
             return None
         values = [c for c in df.columns if c not in (*self.key, "batch")]
         latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch"))

@@ -13,7 +13,7 @@ from campaign_lake.plans.finance import daily_receipts
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.workspace import new_run_folder
 from campaign_lake.streaming import jobs
-from conftest import rows_equal
+from sql_comparison import rows_equal
 
 
 def _split_export(spark, root, domain, parts):
