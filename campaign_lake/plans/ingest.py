@@ -18,7 +18,7 @@ from campaign_lake import spec
 from campaign_lake.operators.clean import clean_export
 from campaign_lake.operators.quality import audit, raise_on_failure
 from campaign_lake.plans.core import build_lake
-from campaign_lake.plans.gold import read_gold_table, to_gold
+from campaign_lake.plans.gold import gold_columns, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import LAYERS_SQL
 from campaign_lake.plans.silver import load_silver_year
 from campaign_lake.sources import archives as arc
@@ -30,12 +30,12 @@ from campaign_lake.sources.workspace import new_run_folder
 log = logging.getLogger(__name__)
 
 ARCHIVES = "arquivos"
-RUN_COLUMNS = ("ano", *spec.SPINE_COLUMNS)
+YEAR_ARCHIVES = "arquivos_ano"
 
 
-def read_archives(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
-    """The archive table; with `year`, only that election year (pushed to the scan)."""
-    df = read_export(spark, root, ARCHIVES)
+def read_archives(spark: SparkSession, root: str, year: int | None = None, table: str = ARCHIVES) -> DataFrame:
+    """An archive table; with `year`, only that election year (pushed to the scan)."""
+    df = read_export(spark, root, table)
     return df if year is None else df.filter(F.col("ano") == F.lit(int(year)))
 
 
@@ -68,21 +68,28 @@ def bronze_listing(spark: SparkSession, bronze: str) -> DataFrame:
     return arc.bronze_files(spark, bronze)
 
 
+def landed_domains(spark: SparkSession, bronze: str, year: int) -> list[str]:
+    """The domains that hold a bronze file for the year."""
+    files = bronze_listing(spark, bronze).filter(F.col("ano") == F.lit(int(year)))
+    return sorted(r[0] for r in files.select("domain").distinct().collect())
+
+
 def run_year(spark: SparkSession, archives: DataFrame, run: str, year: int,
              strict_audit: bool = False) -> dict:
     """Archives to a registered wide table for one year, below the folder `run`.
 
-    Stops at the first failed load gate (GateError).  The audit reports
-    failed rule-column pairs and only raises with `strict_audit`.  Without
-    a landed candidate register the year has no wide table; the report then
-    says so and nothing is written to gold.
+    Archives of domains that have landed are not opened again, so a rerun's
+    manifest lists none of them.  Stops at the first failed load gate
+    (GateError).  The audit reports failed rule-column pairs and only raises
+    with `strict_audit`.  The candidate register is required: without one the
+    run ends with MissingSpine and gold stays as it is.
     """
     bronze, lake, gold = f"{run}/bronze", f"{run}/lake", f"{run}/campaign_analytics"
-    manifest = ingest_archives(spark, archives.filter(F.col("ano") == F.lit(int(year))), bronze,
-                               new_run_folder(spark, "ingest-work"))
-    report = {"manifest": manifest, "silver": {}, "audit": {}, "gold": False}
-    landed = sorted(r[0] for r in bronze_listing(spark, bronze).filter(
-        F.col("ano") == F.lit(int(year))).select("domain").distinct().collect())
+    archives = archives.filter(F.col("ano") == F.lit(int(year)))
+    pending = archives.filter(~F.col("domain").isin(landed_domains(spark, bronze, year)))
+    manifest = ingest_archives(spark, pending, bronze, new_run_folder(spark, "ingest-work"))
+    report = {"manifest": manifest, "silver": {}, "audit": {}}
+    landed = landed_domains(spark, bronze, year)
     for domain in landed:
         rows = clean_export(read_bronze(spark, f"{bronze}/{domain}/ano={int(year)}"))
         report["silver"][domain] = load_silver_year(rows, lake, domain, str(year))
@@ -90,26 +97,19 @@ def run_year(spark: SparkSession, archives: DataFrame, run: str, year: int,
         rep = audit(read_silver(spark, lake, domain, year))
         failed = rep.filter(~F.col("passed")).count()
         report["audit"][domain] = failed
+        log.info("audit of %s %s: %s", domain, year, f"{failed} failures" if failed else "passed")
         if failed and strict_audit:
             raise_on_failure(rep, f"audit of {domain} {year}")
-    if spec.CANDIDATES in landed:
-        to_gold(spark, lake, gold, year)
-        report["gold"] = True
-        register_table(spark, spec.GOLD_TABLE, gold)
-    else:
-        log.warning("no candidate register landed for %s; no wide table built", year)
+    to_gold(spark, lake, gold, year)
+    register_table(spark, spec.GOLD_TABLE, gold)
     return report
 
 
 def run_year_from_archives(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     """Entry point for one election year: archives to the registered wide table."""
-    run = new_run_folder(spark, f"year-{year}")
-    report = run_year(spark, read_archives(spark, root), run, year)
-    if not report["gold"]:
-        return spark.createDataFrame([], ", ".join(
-            ["ano int"] + [f"{c} string" for c in spec.SPINE_COLUMNS]))
-    return query_gold(spark, f"SELECT {', '.join(RUN_COLUMNS)} FROM {spec.GOLD_TABLE} "
-                             "WHERE ano = :ano", {"ano": int(year)})
+    run_year(spark, read_archives(spark, root, table=YEAR_ARCHIVES), new_run_folder(spark, f"year-{year}"), year)
+    rows = query_gold(spark, f"SELECT * FROM {spec.GOLD_TABLE} WHERE ano = :ano", {"ano": int(year)})
+    return rows.select(*gold_columns(rows))
 
 
 def register_gold_table(spark: SparkSession, root: str) -> DataFrame:

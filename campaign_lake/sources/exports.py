@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-CSV_OPTIONS = {"header": "true", "sep": ";", "encoding": "ISO-8859-1"}
+CSV_OPTIONS = {"header": "true", "sep": ";", "encoding": "ISO-8859-1", "escape": '"'}
 
 
 def export_path(root: str, domain: str) -> str:
@@ -20,6 +20,8 @@ def read_export(spark: SparkSession, root: str, domain: str) -> DataFrame:
 def read_bronze(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Bronze CSV files: `;`-separated Latin-1 with a header, all columns text.
 
+    A quote inside a quoted field is doubled; a backslash is an ordinary character.
+
     Empty fields are NULL, short rows are padded with NULL and extra fields
     dropped.  Callers may pass further reader options (quote, escape, ...).
     """

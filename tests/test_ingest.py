@@ -12,7 +12,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from campaign_lake.plans import ingest
+from campaign_lake.operators.wide import MissingSpine
+from campaign_lake.plans import core, ingest
 from campaign_lake.sources import archives as arc
 from campaign_lake.sources.workspace import new_run_folder
 
@@ -119,20 +120,40 @@ def test_run_year_builds_registered_table(spark, sf001):
     archives = ingest.read_archives(spark, sf001)
     run = new_run_folder(spark, "test-run-year")
     report = ingest.run_year(spark, archives, run, 2024)
-    assert report["gold"]
+    assert {r["status"] for r in report["manifest"].collect()} >= {"landed"}
     rows = spark.sql("SELECT * FROM campaign_analytics WHERE ano = 2024").collect()
     assert rows and all(r["ano"] == 2024 for r in rows)
     again = ingest.run_year(spark, archives, run, 2024)
-    assert {r["status"] for r in again["manifest"].collect()} <= {"skipped", "no_member"}
+    assert {r["status"] for r in again["manifest"].collect()} <= {"no_member"}
     rows2 = spark.sql("SELECT * FROM campaign_analytics WHERE ano = 2024").collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, rows2))
 
 
-def test_run_year_without_register_builds_nothing(spark, sf001):
-    out = ingest.run_year_from_archives(spark, sf001, 2022)
-    assert out.count() == 0
-    assert out.columns == ["ano", "sq_candidato", "nm_candidato", "sg_uf", "sg_partido",
-                           "ds_cargo", "ds_cor_raca", "ds_genero"]
+def test_run_year_needs_a_register(spark, sf001):
+    archives = ingest.read_archives(spark, sf001).filter("domain != 'candidatos'")
+    with pytest.raises(MissingSpine):
+        ingest.run_year(spark, archives, new_run_folder(spark, "test-no-register"), 2024)
+
+
+def test_run_year_from_quoted_exports(spark):
+    # Made-up exports: a `;`, a backslash and a doubled quote inside quotes, an empty field for NULL.
+    register = ('"ANO_ELEICAO";"SQ_CANDIDATO";"NM_CANDIDATO";"SG_UF";"SG_PARTIDO";"DS_CARGO";"DS_COR_RACA";"DS_GENERO"\r\n'
+                '"2022";"1";"ANA; ""NINA""";"SP";"AA";"SENADOR";"PARDA";"FEMININO"\r\n'
+                '"2022";"2";"RUI\\";"SP";"BB";"SENADOR";;"MASCULINO"\r\n')
+    votes = ('"ANO_ELEICAO";"NR_TURNO";"SQ_CANDIDATO";"QT_VOTOS_NOMINAIS";"QT_VOTOS_NOMINAIS_VALIDOS"\r\n'
+             '"2022";"1";"1";"10";"9"\r\n"2022";"1";"1";"5";"5"\r\n"2022";"2";"1";"99";"99"\r\n')
+    archives = _archives(spark, [("a", "candidatos", 2022, [("c_BRASIL.csv", register.encode("latin-1"))]),
+                                 ("b", "votacao_nominal", 2022, [("v_BRASIL.csv", votes.encode("latin-1"))])])
+    ingest.run_year(spark, archives, new_run_folder(spark, "test-quoted"), 2022)
+    rows = spark.sql("SELECT nm_candidato, ds_cor_raca, total_qt_votos_nominais AS votes FROM campaign_analytics").collect()
+    assert sorted(map(tuple, rows)) == [('ANA; "NINA"', "PARDA", 15), ("RUI\\", None, 0)]
+
+
+def test_year_of_archives_fills_every_column(spark, sf001):
+    rows = ingest.run_year_from_archives(spark, sf001)
+    assert rows.columns == core.gold_campaign_analytics(spark, sf001).columns
+    totals = rows.agg(*(F.sum(c).alias(c) for c in rows.columns if c.startswith("total_"))).first()
+    assert len(totals) == 4 and all(t > 0 for t in totals)
 
 
 def test_unreadable_archive_has_no_member(spark):
