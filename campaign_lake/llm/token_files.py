@@ -13,6 +13,7 @@ the output of a lost task is written again as a whole.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -113,6 +114,12 @@ class PartEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
 
 
+@functools.lru_cache(maxsize=1)
+def part_encoder(definition: str) -> PartEncoder:
+    """The encoder of a worker process; later tasks find the parts that earlier ones encoded."""
+    return PartEncoder(definition)
+
+
 def write_token_blocks(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str = "doc_id",
                        text_col: str = "text", end_id: int = 0, block_ids: int = 1 << 16) -> None:
     """Write the ids of all documents to `folder`, in ascending order of `id_col`.
@@ -125,7 +132,7 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_path: str, id_col
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def blocks(batches):
-        encoder, part, number = PartEncoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = part_encoder(definition.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
         def block():
