@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
@@ -92,9 +92,26 @@ def audit(df: DataFrame, prefix: str = spec.MONEY_PREFIX,
     listed column that exists.  An empty table yields rows with zeros that
     pass.
     """
+    return _report(df, _audit_rules(df, prefix, not_null))
+
+
+def audit_groups(df: DataFrame, by: Sequence[str] = (spec.YEAR,), prefix: str = spec.MONEY_PREFIX,
+                 not_null: Iterable[str] = (spec.NAME,)) -> DataFrame:
+    """The audit of each group by itself, in one scan: rows, rules checked and the failed ones' names."""
+    rules = _audit_rules(df, prefix, not_null)
+    failures = F.array(*[F.when(F.count_if(_violated(*r)) > 0, " ".join(r)) for r in rules]).cast("array<string>")
+    return df.groupBy(*[col(b) for b in by]).agg(
+        F.count(F.lit(1)).alias("rows"), F.lit(len(rules)).cast("long").alias("checked"),
+        F.array_compact(failures).alias("failures"))
+
+
+def _audit_rules(df: DataFrame, prefix: str, not_null: Iterable[str]) -> list[tuple[str, str]]:
     rules = [("non_negative", c) for c in df.columns if c.startswith(prefix)]
-    rules += [("not_null", c) for c in not_null if c in df.columns]
-    return _report(df, rules)
+    return rules + [("not_null", c) for c in not_null if c in df.columns]
+
+
+def _violated(rule: str, c: str) -> Column:
+    return col(c) < 0 if rule == "non_negative" else col(c).isNull()
 
 
 def _report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -104,8 +121,7 @@ def _report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         return spark.createDataFrame([], schema)
     counts = []
     for i, (rule, c) in enumerate(rules):
-        bad = col(c) < 0 if rule == "non_negative" else col(c).isNull()
-        counts.append(F.count_if(bad).alias(f"v{i}"))
+        counts.append(F.count_if(_violated(rule, c)).alias(f"v{i}"))
     one = df.agg(F.count(F.lit(1)).alias("total"), *counts)
     rows = F.explode(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),

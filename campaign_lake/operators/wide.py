@@ -96,7 +96,7 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
     Absent facts (None) are left out with their columns.  A NULL key matches
     nothing, and fact keys missing from the spine vanish.  Facts keyed by
     another column, such as a name, are joined on that column, and only where
-    a single spine row of the year holds the value.
+    a single spine row of the year holds the value and has a key.
     """
     seen = set(spine.columns)
     out = spine
@@ -105,8 +105,8 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
             continue
         fk = [c for c in f.columns if c not in by][0]
         if fk != key:
-            holders = spine.groupBy(*by, fk).agg(F.count(F.lit(1)).alias("_holders"))
-            f = f.join(holders.filter("_holders = 1"), [*by, fk], "left_semi")
+            holders = spine.groupBy(*by, fk).agg(F.count(F.lit(1)).alias("_holders"), F.count(key).alias("_keys"))
+            f = f.join(holders.filter("_holders = 1 AND _keys = 1"), [*by, fk], "left_semi")
         clash = seen & (set(f.columns) - {*by, fk})
         if clash:
             raise ValueError(f"fact totals collide with existing columns: {sorted(clash)}")
@@ -116,17 +116,18 @@ def join_spine(spine: DataFrame, facts: Sequence[DataFrame | None], key: str = s
 
 
 def join_by_name(spine: DataFrame, totals: DataFrame, name: str = spec.NAME,
-                 key: str = spec.KEY, by: Sequence[str] = (spec.YEAR,)) -> DataFrame:
+                 key: str = spec.KEY, by: Sequence[str] = (spec.YEAR,), carry: Sequence[str] = ()) -> DataFrame:
     """Attach totals keyed by name (no candidate key) to the spine.
 
     A name matches only when exactly one spine row of the year holds it, so
     namesakes get nothing and no total is counted twice; NULL names never
     match.  Spine rows keep their order-free identity (year, key, name) and
-    gain the totals' other columns (NULL where unmatched).
+    the columns in `carry`, and gain the totals' other columns (NULL where unmatched).
     """
     unique = (spine.filter(col(name).isNotNull())
               .groupBy(*[col(b) for b in by], col(name))
-              .agg(F.count(F.lit(1)).alias("_holders"), F.min(col(key)).alias(key))
+              .agg(F.count(F.lit(1)).alias("_holders"), F.min(col(key)).alias(key),
+                   *[F.min(col(c)).alias(c) for c in carry])
               .filter((F.col("_holders") == 1) & col(key).isNotNull())
               .drop("_holders"))
     return unique.join(totals, on=[*by, name], how="left")

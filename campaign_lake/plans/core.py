@@ -24,8 +24,6 @@ from campaign_lake.plans.silver import cleaned, silver_view, to_silver, written_
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.workspace import new_run_folder
 
-GOLD_DOMAINS = (spec.CANDIDATES, spec.ASSETS, spec.EXPENSES, spec.VOTES)
-
 
 # --- silver -----------------------------------------------------------------
 
@@ -100,8 +98,9 @@ def quality_audit(spark: SparkSession, root: str, strict: bool = False) -> DataF
 # --- gold -------------------------------------------------------------------
 
 def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
-               years: list[int] | None = None, parallel: int = 4) -> list[int]:
-    """Silver for the four gold domains, then gold for every written register year.
+               years: list[int] | None = None, parallel: int = 4,
+               facts: tuple[tuple[str, str], ...] = spec.FACTS) -> list[int]:
+    """Silver for the register and the facts, then gold for every written register year.
 
     The domains' loads are independent Spark jobs and are submitted
     concurrently (up to `parallel` at a time), as are the years' gold
@@ -109,12 +108,12 @@ def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
     register's years come from its own load gate (the years it wrote), so no
     extra pass over silver is needed; `years` restricts the gold build.
     """
+    domains = (spec.CANDIDATES, *(domain for domain, _ in facts))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        reports = dict(zip(GOLD_DOMAINS, pool.map(
-            lambda d: to_silver(spark, root, lake, d), GOLD_DOMAINS)))
+        reports = dict(zip(domains, pool.map(lambda d: to_silver(spark, root, lake, d), domains)))
         if years is None:
             years = sorted(int(r[spec.YEAR]) for r in reports[spec.CANDIDATES] if r["passed"])
-        list(pool.map(lambda y: to_gold(spark, lake, gold_root, y), years))
+        list(pool.map(lambda y: to_gold(spark, lake, gold_root, y, facts), years))
     return years
 
 

@@ -58,9 +58,10 @@ def write_gold_year(spine: DataFrame, facts: list, gold_root: str, year: int | s
     return df
 
 
-def to_gold(spark: SparkSession, lake: str, gold_root: str, year: int | str) -> DataFrame:
+def to_gold(spark: SparkSession, lake: str, gold_root: str, year: int | str,
+            facts: Iterable[tuple[str, str]] = spec.FACTS) -> DataFrame:
     """Build and write one year of gold; returns the rows as written."""
-    df = gold_from_silver(spark, lake, year)
+    df = gold_from_silver(spark, lake, year, facts)
     write_gold(df, gold_root, year)
     return df
 

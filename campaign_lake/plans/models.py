@@ -24,7 +24,7 @@ from campaign_lake.plans.core import candidate_spine
 from campaign_lake.plans.dimension import receipts_by_candidate_name, register_latest
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.silver import silver_view
-from campaign_lake.sources.workspace import new_run_folder
+from campaign_lake.sources.workspace import cut_lineage, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,9 @@ ASSETS = "total_vr_bem_candidato"
 VOTES = "total_qt_votos_nominais"
 VALID = "total_qt_votos_nominais_validos"
 
+#: Rows at which a group's own statistics count for half.
+SMALL_GROUP = 5
+
 
 def candidate_features(gold: DataFrame) -> DataFrame:
     """Numeric features per candidate derived from the wide table only.
@@ -80,6 +83,7 @@ def elected_prediction(spark: SparkSession, root: str) -> DataFrame:
     """
     data = candidate_features(gold_view(spark, root)).join(
         elected_labels(register_latest(spark, root)), on=["ano", "sq_candidato"])
+    data = cut_lineage(data, new_run_folder(spark, "elected-features"))
     test_mask = held_out(F.col("sq_candidato"))
     train, test = data.filter(~test_mask), data.filter(test_mask)
     office = StringIndexer(inputCol="ds_cargo", outputCol="_office", handleInvalid="keep")
@@ -113,6 +117,7 @@ def candidate_spending_clusters(spark: SparkSession, root: str, k: int = 6) -> D
                      lg(EXPENSE).alias("log_expenses"), lg("total_vr_receita").alias("log_receipts"),
                      lg(VOTES).alias("log_votes"))
     cols = ["log_assets", "log_expenses", "log_receipts", "log_votes"]
+    feats = cut_lineage(feats, new_run_folder(spark, "cluster-features"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -129,7 +134,8 @@ def expense_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
     Three z-scores of the log amount: against its category and
     year, against its supplier, and against its candidate's office; the
-    score is the root mean square of those available.  Group statistics
+    score is the root mean square of those available.  Scores against small
+    groups are drawn towards zero, as their statistics say little.  Group statistics
     are small tables joined back to the rows.
     """
     exp = silver_view(spark, root, spec.EXPENSES).filter(F.col("vr_despesa_contratada").isNotNull())
@@ -152,8 +158,8 @@ def expense_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
             part = out[c].eqNullSafe(F.col(f"_{name}_{i}"))
             cond = part if cond is None else cond & part
         out = out.join(st, on=cond, how="left")
-        z = F.when((F.col(f"_{name}_s") > 0) & (F.col(f"_{name}_n") >= 5),
-                   (F.col("_x") - F.col(f"_{name}_m")) / F.col(f"_{name}_s"))
+        z = F.when(F.col(f"_{name}_s") > 0, (F.col("_x") - F.col(f"_{name}_m")) / F.col(f"_{name}_s")
+                   * F.col(f"_{name}_n") / (F.col(f"_{name}_n") + SMALL_GROUP))
         out = out.withColumn(name, z)
         names.append(name)
     sq = [F.coalesce(F.col(n) * F.col(n), F.lit(0.0)) for n in names]

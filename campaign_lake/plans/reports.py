@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from campaign_lake import spec
 from campaign_lake.functions import pearson, ratio
 from campaign_lake.plans.dimension import register_latest
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.layers_sql import LAYERS_SQL, half_up_ratio
+from campaign_lake.plans.silver import silver_view
+from campaign_lake.sources.workspace import cut_lineage, new_run_folder
 
 EXPENSE = "total_vr_despesa_contratada"
 ASSETS = "total_vr_bem_candidato"
@@ -187,6 +190,35 @@ def cost_per_vote_trend(spark: SparkSession, root: str, first: int = 2018,
                        .alias("change"))
 
 
+def incumbent_reelection_spending(spark: SparkSession, root: str) -> DataFrame:
+    """Spending and cost per vote of candidates who held their office before, and of newcomers.
+
+    People are followed from year to year by tax id; without one it is not
+    known (NULL) whether a candidate held the office.
+    """
+    key = ["ano", "sq_candidato"]
+    gold = gold_view(spark, root).filter("sq_candidato IS NOT NULL AND ds_cargo IS NOT NULL")
+    gold = cut_lineage(gold.select(*key, "ds_cargo", EXPENSE, VOTES), new_run_folder(spark, "incumbents"))
+    year = F.col("ano_eleicao").try_cast("int").alias("ano")
+    people = (silver_view(spark, root, spec.CANDIDATES)
+              .filter(F.col("nr_cpf_candidato").rlike("^[0-9]{11}$"))
+              .select(year, "sq_candidato", "nr_cpf_candidato").distinct()
+              .join(gold.select(*key, "ds_cargo"), key))
+    winners = register_latest(spark, root).filter(F.startswith("ds_sit_tot_turno", F.lit("ELEITO")))
+    first_won = people.join(winners.select(year, "sq_candidato"), key, "left_semi").groupBy(
+        "nr_cpf_candidato", "ds_cargo").agg(F.min("ano").alias("_won"))
+    held = people.join(first_won, ["nr_cpf_candidato", "ds_cargo"], "left").groupBy(*key).agg(
+        F.max(F.coalesce(F.col("_won") < F.col("ano"), F.lit(False))).alias("held_before"))
+    offices = gold.groupBy("ds_cargo").agg(F.min("ano").alias("_first"))
+    later = gold.join(offices, "ds_cargo").filter("ano > _first").join(held, key, "left")
+    out = later.groupBy("ano", "ds_cargo", "held_before").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.coalesce(F.sum(EXPENSE), F.lit(0)).cast("decimal(25,2)").alias("expenses"), F.sum(VOTES).alias("votes"))
+    spent = F.col("expenses").cast("double")
+    return out.withColumn("avg_expense", spent / F.col("candidates")).withColumn(
+        "cost_per_vote", F.when(F.col("votes") > 0, spent / F.col("votes")))
+
+
 # --- reference SQL over the raw exports (DuckDB), used by the tests ---------
 
 COST_PER_VOTE_BY_PARTY_OFFICE_SQL = LAYERS_SQL + f"""
@@ -313,3 +345,26 @@ SELECT sg_partido, ds_cargo, max(cost) FILTER (WHERE ano = 2018) AS cost_2018,
 FROM per GROUP BY sg_partido, ds_cargo
 HAVING count(*) FILTER (WHERE ano = 2018) > 0 AND count(*) FILTER (WHERE ano = 2022) > 0
 """
+
+INCUMBENT_REELECTION_SPENDING_SQL = LAYERS_SQL + """
+, g AS (SELECT * FROM gold WHERE sq_candidato IS NOT NULL AND ds_cargo IS NOT NULL),
+p AS (
+  SELECT DISTINCT g.ano, g.sq_candidato, g.ds_cargo, s.nr_cpf_candidato AS cpf
+  FROM g JOIN s_candidatos s ON CAST(s.ano_eleicao AS INTEGER) = g.ano AND s.sq_candidato = g.sq_candidato
+  WHERE regexp_full_match(s.nr_cpf_candidato, '[0-9]{11}')),
+won AS (
+  SELECT p.* FROM p JOIN reg r ON CAST(r.ano_eleicao AS INTEGER) = p.ano AND r.sq_candidato = p.sq_candidato
+  WHERE starts_with(r.ds_sit_tot_turno, 'ELEITO')),
+h AS (
+  SELECT g.*, CASE WHEN EXISTS (SELECT 1 FROM p WHERE p.ano = g.ano AND p.sq_candidato = g.sq_candidato)
+    THEN EXISTS (SELECT 1 FROM p JOIN won w ON w.cpf = p.cpf AND w.ds_cargo = p.ds_cargo AND w.ano < p.ano
+                 WHERE p.ano = g.ano AND p.sq_candidato = g.sq_candidato) END AS held_before
+  FROM g WHERE EXISTS (SELECT 1 FROM g e WHERE e.ds_cargo = g.ds_cargo AND e.ano < g.ano))
+SELECT ano, ds_cargo, held_before, count(*) AS candidates,
+       CAST(coalesce(sum(total_vr_despesa_contratada), 0) AS DECIMAL(25,2)) AS expenses,
+       CAST(sum(total_qt_votos_nominais) AS BIGINT) AS votes,
+       CAST(coalesce(sum(total_vr_despesa_contratada), 0) AS DOUBLE) / count(*) AS avg_expense,
+       CASE WHEN sum(total_qt_votos_nominais) > 0 THEN CAST(coalesce(sum(total_vr_despesa_contratada), 0) AS DOUBLE)
+            / sum(total_qt_votos_nominais) END AS cost_per_vote
+FROM h GROUP BY ano, ds_cargo, held_before
+"""
