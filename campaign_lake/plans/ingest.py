@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campaign_lake import spec
 from campaign_lake.operators.clean import clean_export
-from campaign_lake.operators.quality import audit, raise_on_failure
+from campaign_lake.operators.quality import GateError, audit, raise_on_failure
 from campaign_lake.plans.core import build_lake
 from campaign_lake.plans.gold import gold_columns, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import LAYERS_SQL
@@ -24,7 +24,7 @@ from campaign_lake.plans.silver import load_silver_year
 from campaign_lake.sources import archives as arc
 from campaign_lake.sources.catalog import query_gold, register_table
 from campaign_lake.sources.exports import read_bronze, read_export
-from campaign_lake.sources.layers import read_silver
+from campaign_lake.sources.layers import latest_version, read_silver, write_version
 from campaign_lake.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -88,6 +88,7 @@ def run_year(spark: SparkSession, archives: DataFrame, run: str, year: int,
     archives = archives.filter(F.col("ano") == F.lit(int(year)))
     pending = archives.filter(~F.col("domain").isin(landed_domains(spark, bronze, year)))
     manifest = ingest_archives(spark, pending, bronze, new_run_folder(spark, "ingest-work"))
+    record_sources(spark, run, year, manifest.filter("status = 'landed'").select("domain", "path"))
     report = {"manifest": manifest, "silver": {}, "audit": {}}
     landed = landed_domains(spark, bronze, year)
     for domain in landed:
@@ -105,6 +106,64 @@ def run_year(spark: SparkSession, archives: DataFrame, run: str, year: int,
     return report
 
 
+def record_sources(spark: SparkSession, run: str, year: int, landed: DataFrame) -> None:
+    """Note which archive each domain's bronze file comes from; other domains keep theirs."""
+    version, before = latest_version(spark, f"{run}/sources/{int(year)}")
+    if before is not None:
+        landed = landed.unionByName(before.join(landed, "domain", "left_anti"))
+    write_version(landed, f"{run}/sources/{int(year)}", version + 1)
+
+
+def refresh_year(spark: SparkSession, archives: DataFrame, run: str, year: int) -> list[str]:
+    """Bring a finished year up to date with newer downloads; returns the domains replaced.
+
+    A domain's current archive is the one modified last (of equals, the
+    greatest path) that holds a national member.  Where another one has landed,
+    the new member takes the place of the bronze file, and the domain is
+    cleaned and gated again; if it fails the gate, its silver stays.  Gold is
+    then rebuilt.  Which archive landed is noted last, so a run that stopped
+    halfway is made good by the next one.
+    """
+    bronze = f"{run}/bronze"
+    archives = archives.filter(F.col("ano") == F.lit(int(year)))
+    members = arc.select_member(archives, arc.archive_members(archives)).filter("matched")
+    current = members.join(archives.select("path", "modified"), "path").groupBy("domain", "ano").agg(
+        F.max_by(F.struct("path", "member", "basename"), F.struct("modified", "path")).alias("_a"))
+    current = current.select("domain", "ano", "_a.*")
+    _, landed = latest_version(spark, f"{run}/sources/{int(year)}")
+    if landed is not None:
+        current = current.join(landed, ["domain", "path"], "left_anti")
+    names = bronze_listing(spark, bronze).groupBy("domain", "ano").agg(F.min("file_name").alias("_name"))
+    work = new_run_folder(spark, "refresh")
+    (current.join(names, ["domain", "ano"], "left")
+     .select("path", "domain", "ano", "member", F.coalesce("_name", "basename").alias("basename"),
+             F.lit("landed").alias("status")).write.parquet(f"{work}/plan"))
+    plan = spark.read.parquet(f"{work}/plan")
+    replaced = sorted(r["domain"] for r in plan.select("domain").collect())
+    if not replaced:
+        return []
+    arc.land_bronze(archives, plan, bronze).write.parquet(f"{work}/landed")
+    for domain in replaced:
+        rows = clean_export(read_bronze(spark, f"{bronze}/{domain}/ano={int(year)}"))
+        try:
+            load_silver_year(rows, f"{run}/lake", domain, str(year))
+        except GateError as error:
+            log.warning("%s %s keeps its previous silver: %s", domain, year, error)
+    to_gold(spark, f"{run}/lake", f"{run}/campaign_analytics", year)
+    register_table(spark, spec.GOLD_TABLE, f"{run}/campaign_analytics")
+    record_sources(spark, run, year, plan.select("domain", "path"))
+    return replaced
+
+
+def refresh_year_from_new_archives(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
+    """Run a year from its archives, then replace what newer downloads change."""
+    run, archives = new_run_folder(spark, f"year-{year}"), read_archives(spark, root, table=YEAR_ARCHIVES)
+    run_year(spark, archives, run, year)
+    refresh_year(spark, archives, run, year)
+    rows = query_gold(spark, f"SELECT * FROM {spec.GOLD_TABLE} WHERE ano = :ano", {"ano": int(year)})
+    return rows.select(*gold_columns(rows))
+
+
 def run_year_from_archives(spark: SparkSession, root: str, year: int = 2022) -> DataFrame:
     """Entry point for one election year: archives to the registered wide table."""
     run_year(spark, read_archives(spark, root, table=YEAR_ARCHIVES), new_run_folder(spark, f"year-{year}"), year)

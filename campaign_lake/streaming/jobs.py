@@ -22,7 +22,7 @@ RECEIPT_COLUMNS = ("ano_eleicao", "nm_candidato", "sg_partido", "nr_cpf_cnpj_doa
                    "ds_fonte_receita", "ds_origem_receita", "dt_receita", "vr_receita")
 
 
-def export_stream(spark: SparkSession, folder: str, glob: str, files_per_batch: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, folder: str, glob: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the export files matching `glob` in `folder`, as text columns.
 
     The schema is taken from the files present when the stream starts.
@@ -33,13 +33,13 @@ def export_stream(spark: SparkSession, folder: str, glob: str, files_per_batch:
 
 
 def receipts_to_silver(spark: SparkSession, folder: str, glob: str, sink: str,
-                       checkpoint: str) -> None:
+                       checkpoint: str, files_per_batch: int = 1000) -> None:
     """Clean receipt exports into silver as files arrive; runs until caught up.
 
     The Parquet file sink records each committed micro-batch in its own log,
     which with the checkpoint gives exactly-once output across restarts.
     """
-    rows = clean_export(export_stream(spark, folder, glob)).select(*RECEIPT_COLUMNS)
+    rows = clean_export(export_stream(spark, folder, glob, files_per_batch)).select(*RECEIPT_COLUMNS)
     q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).partitionBy(spec.YEAR).outputMode("append")
          .trigger(availableNow=True).start())
@@ -58,13 +58,13 @@ def _keyed_update(agg: DataFrame, table: KeyedTable, checkpoint: str) -> None:
 
 
 def daily_receipts_by_party(spark: SparkSession, folder: str, glob: str, table: str,
-                            checkpoint: str) -> KeyedTable:
+                            checkpoint: str, files_per_batch: int = 1000) -> KeyedTable:
     """Keep daily receipt totals per party up to date; late receipts update old days.
 
     State per (year, party, day) has no expiry, so a rectified receipt
     arriving weeks later still lands in its day.
     """
-    rec = clean_export(export_stream(spark, folder, glob)).filter(
+    rec = clean_export(export_stream(spark, folder, glob, files_per_batch)).filter(
         F.col("dt_receita").isNotNull() & F.col("vr_receita").isNotNull())
     agg = rec.groupBy(spec.YEAR, "sg_partido", "dt_receita").agg(
         F.sum(exact(F.col("vr_receita"))).alias("total"), F.count(F.lit(1)).alias("rows"))
@@ -81,20 +81,24 @@ def daily_receipts_view(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 
 def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink: str,
-                               checkpoint: str, delay: str = "3 days") -> None:
+                               checkpoint: str, delay: str = "3 days",
+                               files_per_batch: int = 1) -> None:
     """Daily receipt totals per party emitted once their day closes.
 
     The receipt date is the event time; a day is final once the watermark
     (latest receipt date seen minus `delay`) has passed it, and receipts for
-    days already final are dropped as too late.
+    days already final are dropped as too late.  Days are counted from
+    midnight to midnight whatever the session's time zone.
     """
-    rec = clean_export(export_stream(spark, folder, glob)).filter(
+    rec = clean_export(export_stream(spark, folder, glob, files_per_batch)).filter(
         F.col("dt_receita").isNotNull() & F.col("vr_receita").isNotNull())
-    rec = rec.withColumn("event_time", F.col("dt_receita").cast("timestamp"))
+    day = 24 * 60 * 60
+    rec = rec.withColumn("event_time", F.timestamp_seconds(F.unix_date("dt_receita") * F.lit(day).cast("long")))
     agg = (rec.withWatermark("event_time", delay)
            .groupBy(F.window("event_time", "1 day"), spec.YEAR, "sg_partido")
            .agg(F.sum(exact(F.col("vr_receita"))).alias("total"), F.count(F.lit(1)).alias("rows")))
-    out = agg.select(spec.YEAR, "sg_partido", F.to_date(F.col("window.start")).alias("dt_receita"),
+    closed = F.date_from_unix_date((F.unix_seconds("window.start") / day).cast("int"))
+    out = agg.select(spec.YEAR, "sg_partido", closed.alias("dt_receita"),
                      money(F.col("total"), dtype="decimal(25,2)", limit=10**23).alias("amount"),
                      "rows")
     q = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -103,9 +107,9 @@ def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink
 
 
 def running_vote_totals(spark: SparkSession, folder: str, glob: str, table: str,
-                        checkpoint: str) -> KeyedTable:
+                        checkpoint: str, files_per_batch: int = 1000) -> KeyedTable:
     """First-round vote totals per candidate, updated as zone results stream in."""
-    v = clean_export(export_stream(spark, folder, glob)).filter(read_int(spec.ROUND) == 1)
+    v = clean_export(export_stream(spark, folder, glob, files_per_batch)).filter(read_int(spec.ROUND) == 1)
     agg = v.groupBy(spec.YEAR, spec.KEY).agg(
         F.sum(read_exact("qt_votos_nominais")).alias("total"),
         F.count(F.lit(1)).alias("zones"))
@@ -120,14 +124,14 @@ def running_votes_view(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 
 def deduplicated_expenses(spark: SparkSession, folder: str, glob: str, table: str,
-                          checkpoint: str) -> KeyedTable:
+                          checkpoint: str, files_per_batch: int = 1000) -> KeyedTable:
     """Per-candidate expense totals over distinct rows, dropping repeats however late.
 
     Every distinct row seen is kept in the deduplication state (restored
     from the checkpoint on restart), so a repeat is recognized no matter
     how far apart the copies arrive.
     """
-    exp = clean_export(export_stream(spark, folder, glob)).dropDuplicates()
+    exp = clean_export(export_stream(spark, folder, glob, files_per_batch)).dropDuplicates()
     v = exact(F.col("vr_despesa_contratada"))
     agg = exp.groupBy(spec.YEAR, spec.KEY).agg(
         F.count(F.lit(1)).alias("distinct_rows"), F.sum(v).alias("total"), F.count(v).alias("n"))
@@ -143,7 +147,7 @@ def dedup_expenses_view(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 
 def archive_landing(spark: SparkSession, folder: str, glob: str, bronze: str, manifests: str,
-                    work: str, checkpoint: str) -> KeyedTable:
+                    work: str, checkpoint: str, files_per_batch: int = 1000) -> KeyedTable:
     """Land archives as they appear, each domain-year once, resuming after a stop.
 
     Each micro-batch runs the batch ingest over its archives.  The batch's
@@ -151,7 +155,7 @@ def archive_landing(spark: SparkSession, folder: str, glob: str, bronze: str, ma
     after a failure replays the same decisions instead of seeing its own
     half-landed files as earlier landings.
     """
-    src = export_stream(spark, folder, glob)
+    src = export_stream(spark, folder, glob, files_per_batch)
     table = KeyedTable(manifests, ["path"])
 
     def land(batch: DataFrame, batch_id: int) -> None:

@@ -19,14 +19,15 @@ from campaign_lake.sources.workspace import new_run_folder
 from campaign_lake.streaming import jobs
 
 
-def _glob(domain: str) -> str:
-    return f"{domain}.parquet"
+def _files(root: str, domain: str) -> tuple[str, str]:
+    """Where the files of an export are, be it one file or a folder of parts."""
+    return f"{root}/{domain}.parquet", "*"
 
 
 def stream_receipts_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Receipts cleaned into silver as a restartable stream."""
     run = new_run_folder(spark, "stream-receipts")
-    jobs.receipts_to_silver(spark, root, _glob(spec.RECEIPTS), f"{run}/silver", f"{run}/checkpoint")
+    jobs.receipts_to_silver(spark, *_files(root, spec.RECEIPTS), f"{run}/silver", f"{run}/checkpoint")
     like = clean_export(read_export(spark, root, spec.RECEIPTS)).select(*jobs.RECEIPT_COLUMNS)
     return jobs.read_stream_silver(spark, f"{run}/silver", like)
 
@@ -34,7 +35,7 @@ def stream_receipts_to_silver(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_receipts_by_party(spark: SparkSession, root: str) -> DataFrame:
     """Daily receipt totals per party kept current from the receipt stream."""
     run = new_run_folder(spark, "stream-daily")
-    t = jobs.daily_receipts_by_party(spark, root, _glob(spec.RECEIPTS), f"{run}/table",
+    t = jobs.daily_receipts_by_party(spark, *_files(root, spec.RECEIPTS), f"{run}/table",
                                      f"{run}/checkpoint")
     return jobs.daily_receipts_view(spark, t)
 
@@ -42,26 +43,23 @@ def stream_daily_receipts_by_party(spark: SparkSession, root: str) -> DataFrame:
 def stream_receipts_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Closed days of receipt totals per party; receipts past the watermark dropped."""
     run = new_run_folder(spark, "stream-watermark")
-    jobs.watermarked_daily_receipts(spark, root, _glob(spec.RECEIPTS), f"{run}/sink",
+    jobs.watermarked_daily_receipts(spark, *_files(root, spec.RECEIPTS), f"{run}/sink",
                                     f"{run}/checkpoint")
     schema = "ano_eleicao string, sg_partido string, dt_receita date, amount decimal(25,2), rows bigint"
-    try:
-        return spark.read.schema(schema).parquet(f"{run}/sink")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{run}/sink")
 
 
 def stream_votes_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running first-round votes per candidate as zone results stream in."""
     run = new_run_folder(spark, "stream-votes")
-    t = jobs.running_vote_totals(spark, root, _glob(spec.VOTES), f"{run}/table", f"{run}/checkpoint")
+    t = jobs.running_vote_totals(spark, *_files(root, spec.VOTES), f"{run}/table", f"{run}/checkpoint")
     return jobs.running_votes_view(spark, t)
 
 
 def stream_expenses_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Per-candidate expense totals over distinct rows of the expense stream."""
     run = new_run_folder(spark, "stream-dedup")
-    t = jobs.deduplicated_expenses(spark, root, _glob(spec.EXPENSES), f"{run}/table",
+    t = jobs.deduplicated_expenses(spark, *_files(root, spec.EXPENSES), f"{run}/table",
                                    f"{run}/checkpoint")
     return jobs.dedup_expenses_view(spark, t)
 
@@ -69,7 +67,7 @@ def stream_expenses_dedup(spark: SparkSession, root: str) -> DataFrame:
 def stream_archive_landing(spark: SparkSession, root: str) -> DataFrame:
     """Archives landed continuously into bronze; the per-archive manifest."""
     run = new_run_folder(spark, "stream-archives")
-    t = jobs.archive_landing(spark, root, "arquivos.parquet", f"{run}/bronze", f"{run}/manifest",
+    t = jobs.archive_landing(spark, *_files(root, "arquivos"), f"{run}/bronze", f"{run}/manifest",
                              f"{run}/work", f"{run}/checkpoint")
     out = t.read(spark)
     return out.select("path", "domain", F.col("ano").cast("int").alias("ano"), "member",

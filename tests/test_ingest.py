@@ -183,3 +183,33 @@ def test_member_choice_follows_the_rule(spark, entries, domain):
             domain != "prestacao_contas" or "DESPESAS_CONTRATADAS" in u)
 
     assert got == next((n for n in entries if ok(n)), None)
+
+
+def test_refresh_replaces_only_what_newer_downloads_change(spark):
+    header = "ANO_ELEICAO;SQ_CANDIDATO;NM_CANDIDATO;SG_UF;SG_PARTIDO;DS_CARGO;DS_COR_RACA;DS_GENERO\r\n"
+
+    def register(party, key="1"):
+        return [("cand_BRASIL.csv", (header + f"2022;{key};ANA;SP;{party};SENADOR;X;Y\r\n").encode("latin-1"))]
+
+    def assets(amount, key="1", name="bens_BRASIL.csv"):
+        return [(name, f"ANO_ELEICAO;SQ_CANDIDATO;VR_BEM_CANDIDATO\r\n2022;{key};{amount}\r\n".encode("latin-1"))]
+
+    def later(items):
+        return _archives(spark, items).withColumn("modified", F.expr("modified + INTERVAL 1 DAY"))
+
+    def rows():
+        gold = ingest.query_gold(spark, "SELECT sg_partido, total_vr_bem_candidato FROM campaign_analytics")
+        return [(r[0], str(r[1])) for r in gold.collect()]
+
+    run = new_run_folder(spark, "test-refresh")
+    first = _archives(spark, [("a.zip", "candidatos", 2022, register("PA")),
+                              ("b.zip", "bens_candidato", 2022, assets("10,00"))])
+    ingest.run_year(spark, first, run, 2022)
+    assert ingest.refresh_year(spark, first, run, 2022) == [] and rows() == [("PA", "10.00")]
+    newer = first.unionByName(later([("0.zip", "candidatos", 2022, register("PB"))]))
+    assert ingest.refresh_year(spark, newer, run, 2022) == ["candidatos"] and rows() == [("PB", "10.00")]
+    assert ingest.refresh_year(spark, newer, run, 2022) == []
+    # A member of another name takes the old file's place; without keys it fails the gate and silver stays.
+    keyless = newer.unionByName(later([("c.zip", "bens_candidato", 2022, assets("99,00", "#NULO", "neu_BRASIL.csv"))]))
+    assert ingest.refresh_year(spark, keyless, run, 2022) == ["bens_candidato"] and rows() == [("PB", "10.00")]
+    assert ingest.bronze_listing(spark, f"{run}/bronze").count() == 2

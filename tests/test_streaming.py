@@ -147,3 +147,21 @@ def test_watermark_drops_receipts_for_closed_days(spark):
     assert got.get("2022-09-01") == "10.00"
     assert "2022-09-02" not in got
     assert got.get("2022-09-20") == "5.00"
+
+
+def test_exports_in_part_files_and_another_time_zone(spark, tmp_path):
+    from campaign_lake.streaming import queries
+
+    rows = [("2022", "PA", "ANA", "01/09/2022", "10,00"), ("2022", "PA", "ANA", "02/09/2022", "5,00"),
+            ("2022", "PA", "ANA", "30/09/2022", "1,00")]
+    cols = "ANO_ELEICAO string, SG_PARTIDO string, NM_CANDIDATO string, DT_RECEITA string, VR_RECEITA string"
+    spark.createDataFrame(rows, cols).repartition(3).write.parquet(f"{tmp_path}/receitas.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        daily = queries.stream_daily_receipts_by_party(spark, str(tmp_path)).collect()
+        closed = queries.stream_receipts_watermarked(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {str(r["dt_receita"]): r["rows"] for r in daily} == {"2022-09-01": 1, "2022-09-02": 1, "2022-09-30": 1}
+    assert {str(r["dt_receita"]) for r in closed} <= {"2022-09-01", "2022-09-02"}
