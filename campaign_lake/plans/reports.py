@@ -1,9 +1,8 @@
 """Reports over the wide table: cost per vote, races, outcomes and spending.
 
 Each function takes (spark, export root), builds the wide table lazily from
-the exports' silver rows and aggregates it.  The wide table holds one row
-per candidate, so windows partitioned by race or office sort at most one
-office's candidates of one year in a task.
+the exports' silver rows and aggregates it.  No task sorts or holds a whole
+office: ranks are taken over range partitions, and totals are joined back.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql.window import Window
 
 from campaign_lake import spec
 from campaign_lake.functions import pearson, ratio
+from campaign_lake.operators.ranking import join_null_safe, tile, value_positions
 from campaign_lake.plans.dimension import register_latest
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.layers_sql import LAYERS_SQL, half_up_ratio
@@ -27,6 +27,11 @@ VALID = "total_qt_votos_nominais_validos"
 RATIO = "custo_por_voto_reais"
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows of the wide table that are read more than once, stored so that they are computed once."""
+    return cut_lineage(rows, new_run_folder(rows.sparkSession, "report-rows"))
+
+
 def _spend_votes(g: DataFrame) -> list:
     return [F.count(F.lit(1)).alias("candidates"), F.sum(EXPENSE).alias("expenses"),
             F.sum(VOTES).alias("votes")]
@@ -56,11 +61,12 @@ def cost_per_vote_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_per_vote_rank_in_office(spark: SparkSession, root: str) -> DataFrame:
     """Rank and percent rank of each cost per vote within its office and year."""
-    g = gold_view(spark, root).filter(F.col(RATIO).isNotNull())
-    w = Window.partitionBy("ano", "ds_cargo").orderBy(RATIO)
-    return g.select("ano", "sq_candidato", "ds_cargo", RATIO,
-                    F.rank().over(w).cast("int").alias("rank"),
-                    F.percent_rank().over(w).alias("pct_rank"))
+    office = ["ano", "ds_cargo"]
+    g = _stored(gold_view(spark, root).filter(F.col(RATIO).isNotNull()).select(*office, "sq_candidato", RATIO))
+    ranked = join_null_safe(g, value_positions(g, office, [RATIO]), [*office, RATIO])
+    return ranked.select("ano", "sq_candidato", "ds_cargo", RATIO, (F.col("before") + 1).cast("int").alias("rank"),
+                         F.when(F.col("total") > 1, F.col("before") / (F.col("total") - 1))
+                         .otherwise(F.lit(0.0)).alias("pct_rank"))
 
 
 def top3_votes_per_race(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
@@ -79,10 +85,10 @@ def top3_votes_per_race(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 
 def vote_share_in_race(spark: SparkSession, root: str) -> DataFrame:
     """Each candidate's share of the valid first-round votes of their race."""
-    g = gold_view(spark, root)
-    race = F.sum(VALID).over(Window.partitionBy("ano", "sg_uf", "ds_cargo"))
-    out = g.select("ano", "sq_candidato", "sg_uf", "ds_cargo", F.col(VALID).alias("valid_votes"),
-                   race.alias("race_valid"))
+    race = ["ano", "sg_uf", "ds_cargo"]
+    g = _stored(gold_view(spark, root).select("ano", "sq_candidato", "sg_uf", "ds_cargo",
+                                              F.col(VALID).alias("valid_votes")))
+    out = join_null_safe(g, g.groupBy(*race).agg(F.sum("valid_votes").alias("race_valid")), race)
     return out.withColumn("share", F.when(F.col("race_valid") != 0,
                                           F.col("valid_votes") / F.col("race_valid")))
 
@@ -113,9 +119,9 @@ def candidates_without_votes(spark: SparkSession, root: str) -> DataFrame:
 def asset_deciles_by_office(spark: SparkSession, root: str) -> DataFrame:
     """Wealth decile of every candidate among the same office and year."""
     g = gold_view(spark, root).filter(F.col(ASSETS).isNotNull() & F.col("sq_candidato").isNotNull())
-    w = Window.partitionBy("ano", "ds_cargo").orderBy(ASSETS, "sq_candidato")
-    return g.select("ano", "sq_candidato", "ds_cargo", ASSETS,
-                    F.ntile(10).over(w).cast("int").alias("decile"))
+    placed = value_positions(g, ["ano", "ds_cargo"], [ASSETS, "sq_candidato"])
+    return placed.select("ano", "sq_candidato", "ds_cargo", ASSETS,
+                         tile(F.col("before"), F.col("total"), 10).alias("decile"))
 
 
 def _pearson(x: str, y: str):
@@ -124,17 +130,14 @@ def _pearson(x: str, y: str):
 
 def spend_vote_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson and Spearman correlation of spending and votes per office and year."""
-    g = gold_view(spark, root).filter(F.col(EXPENSE).isNotNull()).select(
+    g = _stored(gold_view(spark, root).filter(F.col(EXPENSE).isNotNull()).select(
         "ano", "ds_cargo", F.col(EXPENSE).cast("double").alias("x"),
-        F.col(VOTES).cast("double").alias("y"))
+        F.col(VOTES).cast("double").alias("y")))
     grp = ["ano", "ds_cargo"]
-
-    def avg_rank(c: str):
-        r = F.rank().over(Window.partitionBy(*grp).orderBy(c))
-        ties = F.count(F.lit(1)).over(Window.partitionBy(*grp, c))
-        return r + (ties - 1) / 2.0
-
-    ranked = g.withColumn("rx", avg_rank("x")).withColumn("ry", avg_rank("y"))
+    ranked = g
+    for c in ("x", "y"):
+        middle = (F.col("before") + (F.col("ties") + 1) / 2.0).alias(f"r{c}")
+        ranked = join_null_safe(ranked, value_positions(g, grp, [c]).select(*grp, c, middle), [*grp, c])
     return ranked.groupBy(*grp).agg(
         F.count(F.lit(1)).alias("n"), _pearson("x", "y").alias("pearson"),
         _pearson("rx", "ry").alias("spearman"))
@@ -198,7 +201,7 @@ def incumbent_reelection_spending(spark: SparkSession, root: str) -> DataFrame:
     """
     key = ["ano", "sq_candidato"]
     gold = gold_view(spark, root).filter("sq_candidato IS NOT NULL AND ds_cargo IS NOT NULL")
-    gold = cut_lineage(gold.select(*key, "ds_cargo", EXPENSE, VOTES), new_run_folder(spark, "incumbents"))
+    gold = _stored(gold.select(*key, "ds_cargo", EXPENSE, VOTES))
     year = F.col("ano_eleicao").try_cast("int").alias("ano")
     people = (silver_view(spark, root, spec.CANDIDATES)
               .filter(F.col("nr_cpf_candidato").rlike("^[0-9]{11}$"))
