@@ -173,7 +173,7 @@ def test_category_z_scores_match_pandas(spark, sf001):
     x = np.log1p(scored["vr_despesa_contratada"].clip(lower=0.0))
     grp = scored.assign(_x=x).groupby(["ano_eleicao", "ds_origem_despesa"], dropna=False)["_x"]
     mean, std, n = grp.transform("mean"), grp.transform(lambda s: s.std(ddof=0)), grp.transform("size")
-    want = ((x - mean) / std).where((std > 0) & (n >= 5))
+    want = ((x - mean) / std * n / (n + models.SMALL_GROUP)).where(std > 0)
     got = scored["z_category"]
     both = want.notna() & got.notna()
     assert (want.notna() == got.notna()).all()
