@@ -2,10 +2,11 @@
 
 Texts are turned into templates: numbers, capitalised names within a sentence
 and units of measurement become typed placeholders.  Windows of template words
-are hashed and looked up among those of the benchmark.  Windows that continue
-each other in both texts form a run; a run counts if its slots are filled
-consistently, that is, if equal values in the question are equal in the
-document and different ones different.
+and of the original words, in any case, are hashed and looked up among those of
+the benchmark.  Each window found is extended to the run of all matching words
+around it; a run counts if its slots are filled consistently, that is, if equal
+values in the question are equal in the document and different ones different.
+Of other runs, the parts copied word for word count.
 
 The benchmark is sent to the executors in blocks of bounded size; a larger one
 takes several passes over the documents.
@@ -42,38 +43,59 @@ _UNIT_WORDS = np.sort([word_hashes(np.frombuffer(u.encode(), np.uint8), np.array
                        for u in UNITS])
 
 
-def template(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template word, original word and row of every word."""
+def template(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template word, original word and row of every word; the second template also has names that open a sentence.
+
+    A word that opens a sentence is a name there if it also stands within a sentence of the same text as one.
+    """
     accented = np.zeros(len(data), np.uint8)  # capitals of the Latin-1 letters, in UTF-8
     accented[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
     words, first, _ = word_hashes(data + accented * np.uint8(32), starts, _VALUES, _BETWEEN)
     row = np.searchsorted(starts, first, "right") - 1
-    kinds = words.copy()
+    kinds, named = words.copy(), words.copy()
     if len(words):
         ends = np.concatenate([[0], np.cumsum(_SENTENCE_END[data])])
         follows = np.zeros(len(words), bool)
         follows[1:] = (row[1:] == row[:-1]) & (ends[first[1:]] == ends[first[:-1]])
         second = data[np.minimum(first + 1, len(data) - 1)]  # a text in capitals has no telling ones
-        kinds[_CAPITAL[data[first]] & _LETTER[second] & ~_CAPITAL[second] & follows] = _NAME
+        capital = _CAPITAL[data[first]] & _LETTER[second] & ~_CAPITAL[second]
+        within, opening = np.flatnonzero(capital & follows), np.flatnonzero(capital & ~follows)
+        own = words ^ mixed(row.astype(np.uint64) + np.uint64(1))
+        kinds[within] = named[within] = _NAME
+        named[opening[np.isin(own[opening], own[within])]] = _NAME
         at = np.minimum(np.searchsorted(_UNIT_WORDS, words), len(_UNIT_WORDS) - 1)
-        kinds[_UNIT_WORDS[at] == words] = _UNIT
-        kinds[_DIGIT[data[first]]] = _NUMBER
-    return kinds, words, row
+        for slots in (kinds, named):
+            slots[_UNIT_WORDS[at] == words] = _UNIT
+            slots[_DIGIT[data[first]]] = _NUMBER
+    return kinds, named, words, row
 
 
-def _windows(kinds: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the windows within one row that are mostly made of words."""
-    n = max(len(kinds) - size + 1, 0)
+def _windows(kinds: np.ndarray, named: np.ndarray, words: np.ndarray, row: np.ndarray, size: int, shorter: set):
+    """Hashes, places and lengths of windows within one row.
+
+    Windows of original words come in full size and in the `shorter` ones;
+    those of both templates where they differ from these and are mostly made of words.
+    """
+    n = len(words)
+    left = np.searchsorted(row, row, "right") - np.arange(n)
     total = np.zeros(n, np.uint64)
-    for k in range(size):
-        total = mixed(total * np.uint64(3) + kinds[k:k + n])
-    slots = np.concatenate([[0], np.cumsum(kinds <= _UNIT)])
-    at = np.flatnonzero((row[:n] == row[size - 1:size - 1 + n]) & (slots[size:size + n] - slots[:n] <= size // 2))
-    return total[at], at
+    for k in range(1, min(size, n) + 1):
+        total = mixed(total[:n - k + 1] * np.uint64(3) + words[k - 1:])
+        if k == size or k in shorter:
+            at = np.flatnonzero(left[:n - k + 1] >= k)
+            yield total[at], at, k
+    full = np.flatnonzero(left >= size)
+    for codes, other in ((kinds, words), (named, kinds)):
+        slots, differ = (np.concatenate([[0], np.cumsum(x)]) for x in (codes <= _UNIT, codes != other))
+        at = full[(slots[full + size] - slots[full] <= size // 2) & (differ[full + size] > differ[full])]
+        total = np.zeros(len(at), np.uint64)
+        for k in range(size):
+            total = mixed(total * np.uint64(3) + codes[at + k])
+        yield total, at, size
 
 
 class BenchmarkIndex:
-    """Template windows of benchmark items, with their places."""
+    """Windows of benchmark items, with their places; an item shorter than a window is one of its own."""
 
     def __init__(self, items: list[tuple], window: int = 8, least_run: int = 13, bits: int = 22):
         self.window, self.least_run = window, least_run
@@ -82,10 +104,17 @@ class BenchmarkIndex:
         sizes = np.array([len(text.encode()) for _, text in items], np.int64)
         starts = np.cumsum(sizes) - sizes
         filled = np.flatnonzero(sizes)
-        kinds, self.words, row = template(data, starts[filled])
-        self.kinds, self.item = kinds, filled[row] if len(row) else row
+        self.kinds, self.named, self.words, row = template(data, starts[filled])
+        self.item = filled[row] if len(row) else row
         self.lengths = np.bincount(self.item, minlength=len(items))
-        hashes, at = _windows(kinds, self.item, window)
+        self.opens = np.cumsum(self.lengths) - self.lengths
+        self.shorter = {int(n) for n in self.lengths if 0 < n < window}
+        hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for found, at, size in _windows(self.kinds, self.named, self.words, self.item, window, self.shorter):
+            whole = np.full(len(at), size == window) | (self.lengths[self.item[at]] == size)
+            hashes.append(found[whole])
+            places.append(at[whole])
+        hashes, at = np.concatenate(hashes), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.at = hashes[order], at[order]
         self.shift = np.uint64(64 - bits)
@@ -94,34 +123,37 @@ class BenchmarkIndex:
 
     def leaks(self, data: np.ndarray, starts: np.ndarray) -> dict[int, dict]:
         """For each row with leaks: item id -> (words matched, slots filled with another value)."""
-        kinds, words, row = template(data, starts)
-        hashes, at = _windows(kinds, row, self.window)
-        maybe = self.seen[hashes >> self.shift]
-        hashes, at = hashes[maybe], at[maybe]
-        low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        runs = defaultdict(list)
-        for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
-            for own in self.at[a:b].tolist():
-                runs[row[place], self.item[own], place - own].append(own)
+        kinds, named, words, row = template(data, starts)
+        runs = defaultdict(set)
+        for hashes, at, _ in _windows(kinds, named, words, row, self.window, self.shorter):
+            maybe = self.seen[hashes >> self.shift]
+            hashes, at = hashes[maybe], at[maybe]
+            low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
+            for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
+                for own in self.at[a:b].tolist():
+                    runs[row[place], self.item[own], place - own].add(own)
         found: dict = defaultdict(dict)
         for (r, item, shift), places in runs.items():
-            start = places[0]
-            for here, following in zip(places, [*places[1:], None]):
-                if following is not None and following <= here + self.window:
-                    continue
-                length, changed = self._matched(words, start, here + self.window, shift)
+            # The part of the item that lies within the row, and which of its words match there.
+            low = max(self.opens[item], np.searchsorted(row, r, "left") - shift)
+            high = min(self.opens[item] + self.lengths[item], np.searchsorted(row, r, "right") - shift)
+            own, other = slice(low, high), slice(low + shift, high + shift)
+            same = ((self.words[own] == words[other]) | (self.kinds[own] == kinds[other]) | (self.named[own] == named[other]))
+            breaks = np.concatenate([[low - 1], low + np.flatnonzero(~same), [high]])
+            for k in set(np.searchsorted(breaks, sorted(places)).tolist()):
+                length, changed = self._matched(words, breaks[k - 1] + 1, breaks[k], shift)
                 if length >= min(self.least_run, self.lengths[item]):
                     found[r][self.ids[item]] = max(found[r].get(self.ids[item], (0, 0)), (length, changed))
-                start = following
         return found
 
     def _matched(self, words: np.ndarray, start: int, end: int, shift: int) -> tuple[int, int]:
-        """Length of a run and how many slots changed; 0 if the slots are not filled consistently."""
-        slots = start + np.flatnonzero(self.kinds[start:end] <= _UNIT)
+        """Length of a run and how many slots changed; if they are not filled consistently, its longest verbatim part."""
+        slots = start + np.flatnonzero(self.named[start:end] <= _UNIT)
         pairs = set(zip(self.words[slots].tolist(), words[slots + shift].tolist()))
         if len({a for a, _ in pairs}) < len(pairs) or len({b for _, b in pairs}) < len(pairs):
-            return 0, 0
-        return end - start, sum(a != b for a, b in pairs)
+            edited = np.flatnonzero(self.words[start:end] != words[start + shift:end + shift])
+            return int(np.diff(np.concatenate([[-1], edited, [end - start]])).max()) - 1, 0
+        return int(end - start), sum(a != b for a, b in pairs)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, most_bytes: int):
@@ -142,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     """The documents with an array of leaks: item_id, n_words matched, n_changed slots.
 
     A leak is a run of at least `least_run` template words, or a whole shorter
-    item of at least `window` words.  NULL and empty texts have no leaks, NULL
+    item; one of fewer than `window` words is found only word for word.  NULL and empty texts have no leaks, NULL
     and empty items are never found, and an empty benchmark finds nothing.  A
     column named `leaks_col` is replaced; all others stay.
     """
