@@ -3,9 +3,9 @@
 Three known forms are found by pattern.  Beyond them, runs of token characters
 are judged by the Shannon entropy of a sliding window: moving the window by one
 character changes the counts of two characters only, so the sum of
-count * log2(count) is updated from those.  Hexadecimal runs and mixed runs
-each have their own threshold, since a random string over fewer characters has
-less entropy.  Runs on the allow list (identifiers, placeholders) and those
+count * log2(count) is updated from those.  Runs are told apart by the
+characters they use, each class with its own threshold, since a random string
+over fewer characters has less entropy.  Runs on the allow list (identifiers, placeholders) and those
 that a known form already covers are left out.
 
 Everything runs in Spark's own functions; texts without any candidate are
@@ -31,11 +31,21 @@ _HINTS = {
     "access": r"AKIA[A-Z0-9]{14}",
     "hex": r"[0-9a-f]{16}",
 }
-#: Runs of token characters holding a digit; longer ones are judged in pieces.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*+[0-9])([A-Za-z0-9+/_=-]{20,256}+)"
-#: Width of the sliding window, and the entropy in bits from which a window of each class counts as random.
+#: Runs of token characters holding a digit, longer ones judged in pieces, and runs of letters that are no part of a path or compound.
+CANDIDATE = (r"(?:(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,256}+"
+             r"|(?<![A-Za-z+/_-])[A-Za-z]{20,256}+(?![+/_-]))")
+#: Width of the sliding window.
 WINDOW = 20
-THRESHOLDS = {"hex": 3.0, "mixed": 3.9}
+#: Classes of runs, the first that fits counting, and the entropy in bits from which a window counts as random:
+#: 99% of windows of random characters of the class reach it.
+CLASSES = {
+    "hex": ("^([0-9a-f]+|[0-9A-F]+)$", 2.90),
+    "one-case letters": ("^([a-z]+|[A-Z]+)$", 3.22),
+    "base32": ("^([a-z2-7]+|[A-Z2-7]+)=*$", 3.34),
+    "one-case letters and digits": ("^([a-z0-9]+|[A-Z0-9]+)$", 3.40),
+    "letters": ("^[A-Za-z]+$", 3.58),
+    "mixed": ("", 3.64),
+}
 #: Candidates that are no secrets: numbers, dates and phone numbers, UUIDs, placeholders.
 ALLOWED = (r"(?i)^[0-9+/_=-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
            r"|example|sample|dummy|placeholder|changeme|x{6}|0{8}|1234567890")
@@ -101,7 +111,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     out = docs.withColumns({"_known": F.concat(*known), "_runs": runs})
 
     def random(run: Column) -> Column:
-        least = F.when(run["value"].rlike("^[0-9a-fA-F]+$"), THRESHOLDS["hex"]).otherwise(THRESHOLDS["mixed"])
+        least = F.coalesce(*(F.when(run["value"].rlike(pattern), threshold) for pattern, threshold in CLASSES.values()))
         covered = F.exists("_known", lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
         return ~covered & ~run["value"].rlike(ALLOWED) & (highest_entropy(run["value"]) >= least)
 
