@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaign_lake.llm.shingles import row_slices
@@ -81,9 +81,10 @@ def _sample_features(buckets: int):
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 4000,
                   max_languages: int = 200, buckets: int = 8192, dim: int = 16, epochs: int = 12,
                   rate: float = 0.5, rejected_share: float = 0.001, seed: int = 7) -> LanguageModel:
-    """Fit the model on about `max_docs` labelled rows, spread evenly over the languages.
+    """Fit the model on at most `max_docs` different labelled texts, spread evenly over the languages.
 
-    Rows without text or language are not used.  The `max_languages` most
+    Rows without text or language are not used; if no others are left, the
+    model answers `und` and rejects every text.  The `max_languages` most
     frequent languages are learned.  A fifth of the sample sets the
     temperature and the threshold below which a prediction is rejected: at
     most `rejected_share` of correctly labelled texts fall below it, and it
@@ -91,14 +92,18 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     rows = labelled.filter(F.col(lang_col).isNotNull() & has_letter(F.col(text_col))).select(
         F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    counts = (labelled.filter(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).count()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    counts = (rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("hash").alias("texts"))
               .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
     if not counts:
-        raise ValueError("no labelled rows to learn languages from")
-    each = max_docs / len(counts)
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, each / r["count"]))))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.coalesce(share[F.col("lang")], F.lit(0.0)) * 1_000_000
-    sample = (rows.filter(drawn).mapInArrow(_sample_features(buckets), "lang string, idx array<int>, val array<float>")
+        return LanguageModel((UNDETERMINED,), np.zeros((buckets + 1, 1), np.float32), 1.0, 1.0)
+    each = max(1, max_docs // len(counts))
+    # Somewhat more texts than wanted are drawn, since their number is an estimate; then copies and the surplus go.
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, (1.3 * each + 20) / r["texts"]))))
+    drawn = F.pmod("hash", F.lit(1_000_000_000)) < F.coalesce(share[F.col("lang")], F.lit(0.0)) * 1_000_000_000
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    sample = (rows.filter(drawn).dropDuplicates(["lang", "hash"]).withColumn("place", place).filter(F.col("place") <= each)
+              .select("lang", "text").mapInArrow(_sample_features(buckets), "lang string, idx array<int>, val array<float>")
               .toArrow())
     languages = tuple(sorted(r["lang"] for r in counts))
     y = np.array([languages.index(x) for x in sample.column("lang").to_pylist()], np.int64)
@@ -176,9 +181,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     letters = has_letter(F.col(text_col))
     out = docs.withColumn(out_col, predict(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
     lang, score = F.col(f"{out_col}.lang"), F.col(f"{out_col}.score")
+    known = letters & F.lit(model.languages != (UNDETERMINED,))
     return out.withColumn(out_col, F.struct(
-        F.when(letters, lang).otherwise(UNDETERMINED).alias("lang"), F.when(letters, score).otherwise(0.0).alias("score"),
-        (~letters | (score < model.threshold)).alias("rejected")))
+        F.when(letters, lang).otherwise(UNDETERMINED).alias("lang"), F.when(known, score).otherwise(0.0).alias("score"),
+        (~known | (score < model.threshold)).alias("rejected")))
 
 
 def held_out(doc_id: Column) -> Column:
