@@ -141,6 +141,11 @@ def exact_sum(c: Column) -> Column:
     return F.when(F.count(c) == F.count(exact(c)), F.try_sum(exact(c)))
 
 
+def exact_total(c: Column) -> Column:
+    """Like `exact_sum`, but 0 where there is nothing to add up."""
+    return F.when(F.count(c) == 0, F.lit(0).cast(EXACT)).otherwise(exact_sum(c))
+
+
 def money(total: Column, present: Column | None = None, fill: bool = False,
           limit: int = spec.MONEY_LIMIT, dtype: str = "decimal(15,2)") -> Column:
     """Round an exact total half-up to cents.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
-from campaign_lake.functions import count_total, money, read_exact, read_int
+from campaign_lake.functions import count_total, exact_sum, money, read_exact, read_int
 from campaign_lake.operators.clean import name_mapping
 from campaign_lake.operators.quality import audit, gate_report, raise_on_failure
 from campaign_lake.operators.wide import cheapest_votes, dedup_dimension, project_dimension
@@ -143,9 +143,9 @@ def candidate_spine(spark: SparkSession, root: str) -> DataFrame:
 def assets_by_candidate(spark: SparkSession, root: str) -> DataFrame:
     """Total declared assets per candidate and year."""
     df = silver_view(spark, root, spec.ASSETS)
-    v = df["vr_bem_candidato"].try_cast("decimal(38,10)")
+    v = F.col("vr_bem_candidato")
     agg = df.groupBy(spec.YEAR, spec.KEY).agg(
-        F.try_sum(v).alias("t"), F.count(v).alias("n"), F.count(F.lit(1)).alias("items"))
+        exact_sum(v).alias("t"), F.count(v).alias("n"), F.count(F.lit(1)).alias("items"))
     return agg.select(spec.YEAR, spec.KEY,
                       money(F.col("t"), present=F.col("n")).alias("total_vr_bem_candidato"),
                       "items")
@@ -154,9 +154,9 @@ def assets_by_candidate(spark: SparkSession, root: str) -> DataFrame:
 def expenses_by_candidate(spark: SparkSession, root: str) -> DataFrame:
     """Total contracted expenses, rows and distinct suppliers per candidate and year."""
     df = silver_view(spark, root, spec.EXPENSES)
-    v = df["vr_despesa_contratada"].try_cast("decimal(38,10)")
+    v = F.col("vr_despesa_contratada")
     agg = df.groupBy(spec.YEAR, spec.KEY).agg(
-        F.try_sum(v).alias("t"), F.count(v).alias("n"), F.count(F.lit(1)).alias("rows"),
+        exact_sum(v).alias("t"), F.count(v).alias("n"), F.count(F.lit(1)).alias("rows"),
         F.count_distinct("nr_cpf_cnpj_fornecedor").alias("suppliers"))
     return agg.select(spec.YEAR, spec.KEY,
                       money(F.col("t"), present=F.col("n")).alias("total_vr_despesa_contratada"),

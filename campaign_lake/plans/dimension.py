@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaign_lake import spec
-from campaign_lake.functions import exact, money
+from campaign_lake.functions import exact_sum, money
 from campaign_lake.operators.register import merge_register, register_rows
 from campaign_lake.operators.wide import join_by_name
 from campaign_lake.plans.core import assets_by_candidate, candidate_spine
@@ -83,9 +83,9 @@ def unique_names(spine: DataFrame) -> DataFrame:
 
 def receipts_by_name(receipts: DataFrame) -> DataFrame:
     """Exact receipt totals per (year, trimmed name)."""
-    v = exact(F.col("vr_receita"))
+    v = F.col("vr_receita")
     return receipts.filter(F.col(N).isNotNull()).groupBy(Y, N).agg(
-        F.try_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("receipts"))
+        exact_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("receipts"))
 
 
 def receipts_by_candidate_name(spark: SparkSession, root: str) -> DataFrame:

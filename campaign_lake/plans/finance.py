@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaign_lake import spec
-from campaign_lake.functions import exact, export_time, money
+from campaign_lake.functions import exact_sum, exact_total, export_time, money
 from campaign_lake.plans.core import candidate_spine, expenses_by_candidate
 from campaign_lake.plans.dimension import receipts_by_candidate_name, unique_names
 from campaign_lake.plans.layers_sql import LAYERS_SQL, exact_money
@@ -26,7 +26,7 @@ BIG_LIMIT = 10**23
 
 
 def _cents(total, present=None, fill=True):
-    return money(total, present=present, fill=fill, dtype=BIG, limit=BIG_LIMIT)
+    return money(total, present=present, fill=fill and present is not None, dtype=BIG, limit=BIG_LIMIT)
 
 
 def expense_category_by_party(spark: SparkSession, root: str) -> DataFrame:
@@ -35,9 +35,9 @@ def expense_category_by_party(spark: SparkSession, root: str) -> DataFrame:
     party = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(
         Y, K, F.col("sg_partido").alias("party"))
     j = exp.join(party, on=[Y, K], how="left")
-    v = exact(F.col("vr_despesa_contratada"))
+    v = F.col("vr_despesa_contratada")
     agg = j.groupBy(Y, "party", "ds_origem_despesa").agg(
-        F.try_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("rows"))
+        exact_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("rows"))
     whole = F.sum(F.coalesce(F.col("_t"), F.lit(0))).over(Window.partitionBy(Y, "party"))
     return agg.select(Y, "party", "ds_origem_despesa", _cents(F.col("_t"), F.col("_n")).alias("amount"),
                       "rows",
@@ -62,12 +62,12 @@ def self_funding_share(spark: SparkSession, root: str,
     """Share of each matched candidate's receipts that came from their own resources."""
     names = unique_names(candidate_spine(spark, root))
     rec = silver_view(spark, root, spec.RECEIPTS).filter(F.col("vr_receita").isNotNull())
-    v = exact(F.col("vr_receita"))
+    v = F.col("vr_receita")
     per = rec.groupBy(Y, N).agg(
-        F.try_sum(F.when(F.col("ds_origem_receita") == own_origin, v)).alias("_own"),
-        F.try_sum(v).alias("_total"))
+        exact_total(F.when(F.col("ds_origem_receita") == own_origin, v)).alias("_own"),
+        exact_sum(v).alias("_total"))
     j = names.join(per, on=[Y, N], how="inner")
-    own = F.coalesce(F.col("_own"), F.lit(0))
+    own = F.col("_own")
     return j.select(Y, K, money(own).alias("own"), money(F.col("_total")).alias("total"),
                     F.when(F.col("_total") != 0,
                            own.cast("double") / F.col("_total").cast("double")).alias("share"))
@@ -76,15 +76,14 @@ def self_funding_share(spark: SparkSession, root: str,
 def public_fund_share_by_party(spark: SparkSession, root: str) -> DataFrame:
     """Receipts per party and year from the special campaign fund and the party fund."""
     rec = silver_view(spark, root, spec.RECEIPTS)
-    v = exact(F.col("vr_receita"))
+    v = F.col("vr_receita")
     src = F.col("ds_fonte_receita")
     agg = rec.groupBy(Y, "sg_partido").agg(
-        F.try_sum(v).alias("_t"), F.try_sum(F.when(src == "FUNDO ESPECIAL", v)).alias("_s"),
-        F.try_sum(F.when(src == "FUNDO PARTIDARIO", v)).alias("_p"))
-    t = F.coalesce(F.col("_t"), F.lit(0))
-    s = F.coalesce(F.col("_s"), F.lit(0))
+        exact_total(v).alias("_t"), exact_total(F.when(src == "FUNDO ESPECIAL", v)).alias("_s"),
+        exact_total(F.when(src == "FUNDO PARTIDARIO", v)).alias("_p"))
+    t, s = F.col("_t"), F.col("_s")
     return agg.select(Y, "sg_partido", _cents(t).alias("total"), _cents(s).alias("special"),
-                      _cents(F.coalesce(F.col("_p"), F.lit(0))).alias("party_fund"),
+                      _cents(F.col("_p")).alias("party_fund"),
                       F.when(t != 0, s.cast("double") / t.cast("double")).alias("special_share"))
 
 
@@ -98,9 +97,9 @@ def top_donors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The twenty largest donors of each year, with how many candidates they funded."""
     rec = silver_view(spark, root, spec.RECEIPTS).filter(
         F.col("nr_cpf_cnpj_doador").isNotNull() & F.col("vr_receita").isNotNull())
-    v = exact(F.col("vr_receita"))
+    v = F.col("vr_receita")
     agg = rec.groupBy(Y, F.col("nr_cpf_cnpj_doador").alias("donor_id")).agg(
-        F.try_sum(v).alias("_t"), F.count(F.lit(1)).alias("receipts"),
+        exact_sum(v).alias("_t"), F.count(F.lit(1)).alias("receipts"),
         F.count_distinct(N).alias("candidates"), F.min("nm_doador").alias("donor_name"))
     top = _top_per_year(agg, k, F.desc("_t"), "donor_id")
     return top.select(Y, "position", "donor_id", "donor_name", _cents(F.col("_t")).alias("amount"),
@@ -114,9 +113,9 @@ def top_suppliers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     party = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(
         Y, K, F.col("sg_partido").alias("_party"))
     j = exp.join(party, on=[Y, K], how="left")
-    v = exact(F.col("vr_despesa_contratada"))
+    v = F.col("vr_despesa_contratada")
     agg = j.groupBy(Y, F.col("nr_cpf_cnpj_fornecedor").alias("supplier_id")).agg(
-        F.try_sum(v).alias("_t"), F.count(F.lit(1)).alias("rows"),
+        exact_sum(v).alias("_t"), F.count(F.lit(1)).alias("rows"),
         F.count_distinct(K).alias("candidates"), F.count_distinct("_party").alias("parties"))
     top = _top_per_year(agg, k, F.desc("_t"), "supplier_id")
     return top.select(Y, "position", "supplier_id", _cents(F.col("_t")).alias("amount"), "rows",
@@ -146,9 +145,9 @@ def receipts_by_export_batch(spark: SparkSession, root: str) -> DataFrame:
     """Receipts per export batch: late rectified batches and how far back they reach."""
     rec = silver_view(spark, root, spec.RECEIPTS).withColumn(
         "batch", export_time(F.col("dt_geracao"), F.col("hh_geracao")))
-    v = exact(F.col("vr_receita"))
+    v = F.col("vr_receita")
     agg = rec.groupBy(Y, "batch").agg(
-        F.count(F.lit(1)).alias("rows"), F.try_sum(v).alias("_t"), F.count(v).alias("_n"),
+        F.count(F.lit(1)).alias("rows"), exact_sum(v).alias("_t"), F.count(v).alias("_n"),
         F.min("dt_receita").alias("first_date"), F.max("dt_receita").alias("last_date"))
     first = F.min("batch").over(Window.partitionBy(Y))
     return agg.select(Y, "batch", "rows", _cents(F.col("_t"), F.col("_n"), fill=False).alias("amount"),
@@ -159,7 +158,7 @@ def daily_receipts(rec: DataFrame) -> DataFrame:
     """Exact receipt totals per (year, party, day), days with a date and an amount."""
     rec = rec.filter(F.col("dt_receita").isNotNull() & F.col("vr_receita").isNotNull())
     return rec.groupBy(Y, "sg_partido", "dt_receita").agg(
-        F.try_sum(exact(F.col("vr_receita"))).alias("_t"), F.count(F.lit(1)).alias("rows"))
+        exact_sum(F.col("vr_receita")).alias("_t"), F.count(F.lit(1)).alias("rows"))
 
 
 def daily_receipts_cumulative(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +188,7 @@ def supplier_concentration_by_state(spark: SparkSession, root: str, top: int = 5
     state = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(Y, K, "sg_uf")
     j = exp.join(state, on=[Y, K], how="left")
     per = j.groupBy(Y, "sg_uf", "nr_cpf_cnpj_fornecedor").agg(
-        F.try_sum(exact(F.col("vr_despesa_contratada"))).alias("_t"))
+        exact_sum(F.col("vr_despesa_contratada")).alias("_t"))
     w = Window.partitionBy(Y, "sg_uf").orderBy(F.desc("_t"), F.asc("nr_cpf_cnpj_fornecedor"))
     ranked = per.withColumn("_r", F.row_number().over(w))
     agg = ranked.groupBy(Y, "sg_uf").agg(

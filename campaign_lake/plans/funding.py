@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaign_lake import spec
-from campaign_lake.functions import exact, exact_sum, money, share
+from campaign_lake.functions import exact_sum, money, share
 from campaign_lake.operators.wide import join_by_name, join_spine
 from campaign_lake.plans.core import build_lake, candidate_spine
 from campaign_lake.plans.gold import gold_view, read_gold_table
@@ -39,10 +39,10 @@ def receipts_vs_votes_by_donor_type(spark: SparkSession, root: str) -> DataFrame
     receipts = silver_view(spark, root, spec.RECEIPTS).filter("vr_receita > 0")
     fund = F.col("ds_fonte_receita")
     kind = F.when(fund == SPECIAL_FUND, "special").when(fund == PARTY_FUND, "party").otherwise("other")
-    amount = exact(F.col("vr_receita"))
+    amount = F.col("vr_receita")
     per_name = receipts.filter(F.col(N).isNotNull()).groupBy(F.col(Y).try_cast("int").alias("ano"), N).agg(
-        F.try_sum(amount).alias("_all"),
-        *[F.try_sum(F.when(kind == k, amount)).alias(k) for k in ("special", "party", "other")])
+        exact_sum(amount).alias("_all"),
+        *[exact_sum(F.when(kind == k, amount)).alias(k) for k in ("special", "party", "other")])
     matched = join_by_name(gold_view(spark, root), per_name, by=("ano",), carry=("total_qt_votos_nominais",))
     parts = matched.unpivot(["ano", "total_qt_votos_nominais", "_all"], ["special", "party", "other"],
                             "source", "_part").filter("_part IS NOT NULL")

@@ -32,6 +32,11 @@ def gold_view(spark: SparkSession, exports: str,
     return as_gold(wide_table(spine, facts))
 
 
+def of_load(rows: DataFrame, year: int | str) -> DataFrame:
+    """Rows of one year's load, counted for that year whatever year they name."""
+    return rows.withColumn(spec.YEAR, F.lit(str(year)))
+
+
 def silver_facts(spark: SparkSession, lake: str, year: int | str,
                  facts: Iterable[tuple[str, str]] = spec.FACTS) -> list:
     """(silver rows of the year or None, metric prefix) for each fact domain."""
@@ -48,12 +53,17 @@ def gold_from_silver(spark: SparkSession, lake: str, year: int | str,
     spine = read_silver(spark, lake, spec.CANDIDATES, year)
     if spine is None:
         raise MissingSpine(f"no silver candidate register for {year} under {lake}")
-    return as_gold(wide_table(spine, silver_facts(spark, lake, year, facts)))
+    return wide_year(spine, silver_facts(spark, lake, year, facts), year)
+
+
+def wide_year(spine: DataFrame, facts: list, year: int | str) -> DataFrame:
+    """The wide table of one year's loads: its register and (rows or None, prefix) of each fact."""
+    return as_gold(wide_table(of_load(spine, year), [(f if f is None else of_load(f, year), p) for f, p in facts]))
 
 
 def write_gold_year(spine: DataFrame, facts: list, gold_root: str, year: int | str) -> DataFrame:
     """Build one year of gold from a given spine and facts and write it."""
-    df = as_gold(wide_table(spine, facts))
+    df = wide_year(spine, facts, year)
     write_gold(df, gold_root, year)
     return df
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
-from campaign_lake.functions import exact, money, read_exact, read_int, count_total
+from campaign_lake.functions import count_total, exact_sum, money, read_exact, read_int
 from campaign_lake.operators.clean import clean_export
 from campaign_lake.sources import archives as arc
 from campaign_lake.streaming.sinks import KeyedTable, await_all
@@ -67,7 +67,7 @@ def daily_receipts_by_party(spark: SparkSession, folder: str, glob: str, table:
     rec = clean_export(export_stream(spark, folder, glob, files_per_batch)).filter(
         F.col("dt_receita").isNotNull() & F.col("vr_receita").isNotNull())
     agg = rec.groupBy(spec.YEAR, "sg_partido", "dt_receita").agg(
-        F.sum(exact(F.col("vr_receita"))).alias("total"), F.count(F.lit(1)).alias("rows"))
+        exact_sum(F.col("vr_receita")).alias("total"), F.count(F.lit(1)).alias("rows"))
     out = KeyedTable(table, [spec.YEAR, "sg_partido", "dt_receita"])
     _keyed_update(agg, out, checkpoint)
     return out
@@ -96,7 +96,7 @@ def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink
     rec = rec.withColumn("event_time", F.timestamp_seconds(F.unix_date("dt_receita") * F.lit(day).cast("long")))
     agg = (rec.withWatermark("event_time", delay)
            .groupBy(F.window("event_time", "1 day"), spec.YEAR, "sg_partido")
-           .agg(F.sum(exact(F.col("vr_receita"))).alias("total"), F.count(F.lit(1)).alias("rows")))
+           .agg(exact_sum(F.col("vr_receita")).alias("total"), F.count(F.lit(1)).alias("rows")))
     closed = F.date_from_unix_date((F.unix_seconds("window.start") / day).cast("int"))
     out = agg.select(spec.YEAR, "sg_partido", closed.alias("dt_receita"),
                      money(F.col("total"), dtype="decimal(25,2)", limit=10**23).alias("amount"),
@@ -132,9 +132,9 @@ def deduplicated_expenses(spark: SparkSession, folder: str, glob: str, table: st
     how far apart the copies arrive.
     """
     exp = clean_export(export_stream(spark, folder, glob, files_per_batch)).dropDuplicates()
-    v = exact(F.col("vr_despesa_contratada"))
+    v = F.col("vr_despesa_contratada")
     agg = exp.groupBy(spec.YEAR, spec.KEY).agg(
-        F.count(F.lit(1)).alias("distinct_rows"), F.sum(v).alias("total"), F.count(v).alias("n"))
+        F.count(F.lit(1)).alias("distinct_rows"), exact_sum(v).alias("total"), F.count(v).alias("n"))
     out = KeyedTable(table, [spec.YEAR, spec.KEY])
     _keyed_update(agg, out, checkpoint)
     return out

@@ -20,8 +20,12 @@ from campaign_lake.streaming import jobs
 
 
 def _files(root: str, domain: str) -> tuple[str, str]:
-    """Where the files of an export are, be it one file or a folder of parts."""
-    return f"{root}/{domain}.parquet", "*"
+    """Where the files of an export are, be it one file or a folder of parts.
+
+    A stream takes a plain path for a folder; a pattern, which matches this
+    export alone, also finds a single file.
+    """
+    return f"{root}/{domain}.parque[t]", "*"
 
 
 def stream_receipts_to_silver(spark: SparkSession, root: str) -> DataFrame:

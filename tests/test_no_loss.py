@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campaign_lake import spec
 from campaign_lake.operators.wide import MissingSpine, join_spine, sum_by_prefix
+from campaign_lake.plans import core, finance
 from campaign_lake.plans.gold import to_gold
 from campaign_lake.plans.silver import load_silver_year
 from campaign_lake.sources.catalog import register_table
@@ -28,6 +29,32 @@ def test_an_amount_too_large_to_add_makes_the_total_null(spark):
     assert got == {"1": (None, 2), "2": (5, 1)}
 
 
+def test_gold_counts_all_rows_of_a_load(spark):
+    lake = new_run_folder(spark, "test-gold-load")
+    register = spark.createDataFrame([("2022", "1", "ANA", "SP", "PA", "SENADOR", "X", "Y")],
+                                     "ano_eleicao string, " + ", ".join(f"{c} string" for c in spec.SPINE_COLUMNS))
+    assets = spark.createDataFrame([("2022", "1", 10.0), ("2021", "1", 5.0), (None, "1", 7.0)],
+                                   "ano_eleicao string, sq_candidato string, vr_bem_candidato double")
+    load_silver_year(register, lake, spec.CANDIDATES, "2022")
+    load_silver_year(assets, lake, spec.ASSETS, "2022")
+    row = to_gold(spark, lake, f"{lake}/gold", 2022).first()
+    assert (row["ano"], str(row["total_vr_bem_candidato"])) == (2022, "22.00")
+
+
+def test_reports_never_leave_out_an_oversized_amount(spark, tmp_path):
+    assets = [("2022", "1", "1e30"), ("2022", "1", "5,00"), ("2022", "2", "5,00"), ("2022", "3", "#NULO")]
+    spark.createDataFrame(assets, "ANO_ELEICAO string, SQ_CANDIDATO string, VR_BEM_CANDIDATO string").write.parquet(
+        f"{tmp_path}/bens_candidato.parquet")
+    got = {r["sq_candidato"]: r["total_vr_bem_candidato"] for r in core.assets_by_candidate(spark, str(tmp_path)).collect()}
+    assert got["1"] is None and str(got["2"]) == "5.00" and got["3"] is None
+    receipts = [("2022", "PA", "1e30", "FUNDO ESPECIAL"), ("2022", "PA", "5,00", "OUTROS RECURSOS"),
+                ("2022", "PB", "5,00", "FUNDO ESPECIAL")]
+    spark.createDataFrame(receipts, "ANO_ELEICAO string, SG_PARTIDO string, VR_RECEITA string, DS_FONTE_RECEITA string"
+                          ).withColumn("NM_CANDIDATO", F.lit("ANA")).write.parquet(f"{tmp_path}/receitas.parquet")
+    got = {r["sg_partido"]: (r["total"], r["special"]) for r in finance.public_fund_share_by_party(spark, str(tmp_path)).collect()}
+    assert got["PA"] == (None, None) and str(got["PB"][1]) == "5.00"
+
+
 def test_a_year_without_a_register_leaves_gold_alone(spark):
     lake = new_run_folder(spark, "test-missing-year")
     rows = spark.createDataFrame([("2018", "1")], "ano_eleicao string, sq_candidato string")

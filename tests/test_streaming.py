@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from campaign_lake.operators.clean import clean_export
@@ -12,7 +13,7 @@ from campaign_lake.plans.core import votes_by_round
 from campaign_lake.plans.finance import daily_receipts
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.workspace import new_run_folder
-from campaign_lake.streaming import jobs
+from campaign_lake.streaming import jobs, queries
 from sql_comparison import rows_equal
 
 
@@ -150,8 +151,6 @@ def test_watermark_drops_receipts_for_closed_days(spark):
 
 
 def test_exports_in_part_files_and_another_time_zone(spark, tmp_path):
-    from campaign_lake.streaming import queries
-
     rows = [("2022", "PA", "ANA", "01/09/2022", "10,00"), ("2022", "PA", "ANA", "02/09/2022", "5,00"),
             ("2022", "PA", "ANA", "30/09/2022", "1,00")]
     cols = "ANO_ELEICAO string, SG_PARTIDO string, NM_CANDIDATO string, DT_RECEITA string, VR_RECEITA string"
@@ -165,3 +164,17 @@ def test_exports_in_part_files_and_another_time_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert {str(r["dt_receita"]): r["rows"] for r in daily} == {"2022-09-01": 1, "2022-09-02": 1, "2022-09-30": 1}
     assert {str(r["dt_receita"]) for r in closed} <= {"2022-09-01", "2022-09-02"}
+
+
+@pytest.mark.parametrize("query,table", [
+    (queries.stream_receipts_to_silver, "receitas"), (queries.stream_daily_receipts_by_party, "receitas"),
+    (queries.stream_receipts_watermarked, "receitas"), (queries.stream_votes_running_totals, "votacao_nominal"),
+    (queries.stream_expenses_dedup, "prestacao_contas"), (queries.stream_archive_landing, "arquivos")],
+    ids=lambda x: getattr(x, "__name__", x))
+def test_one_file_and_a_folder_of_parts_stream_alike(spark, data_dir, tmp_path, query, table):
+    one = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{one}/{table}.parquet")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert os.path.isfile(f"{one}/{table}.parquet") and os.path.isdir(f"{tmp_path}/{table}.parquet")
+    got, want = query(spark, str(tmp_path)), query(spark, one)
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
