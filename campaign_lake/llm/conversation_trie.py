@@ -306,7 +306,7 @@ def shared_openings(turns: DataFrame, conversations: DataFrame | None = None, tr
         _runs, "path binary, least long, n long, ids string"), "opening-runs")
     grown = stored(runs.repartitionByRange("path").sortWithinPartitions("path", "least").mapInArrow(
         partial(_grown, most=tree_bytes), f"node struct<{_NODES_SQL}>, edge struct<{_EDGES_SQL}>"), "opening-nodes")
-    edges = grown.filter("edge IS NOT NULL").select("edge.*").repartitionByRange(1, "path").sortWithinPartitions("path")
+    edges = grown.filter("edge IS NOT NULL").select("edge.*").repartition(1).sortWithinPartitions("path")
     edges = stored(edges.mapInArrow(_completed, _NODES_SQL), "opening-edges")
     names = edges.select(F.col("name").alias("_name"), F.col("conv_id").alias("_parent"))
     if edges.count() <= broadcast_nodes:  # 24 bytes each
