@@ -6,9 +6,9 @@ matter how many columns it checks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from campaign_lake import spec
@@ -133,26 +133,33 @@ def _report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         (F.col("r.violations") == 0).alias("passed"))
 
 
-def gated_write(df: DataFrame, sink, keys: Iterable[str] = spec.KEY_COLUMNS,
+def gated_write(df: DataFrame, stage: Callable[[DataFrame], str], publish: Callable[[str], None],
+                discard: Callable[[str], None], keys: Iterable[str] = spec.KEY_COLUMNS,
                 max_share: float = spec.MAX_KEY_NULL_SHARE, what: str = "load") -> dict:
-    """Write `df` with `sink(df)` only if it has rows and few enough NULL keys.
+    """Write `df`, and let readers see it only if it has rows and few enough NULL keys.
 
-    Volume and key-NULL share come from one aggregation over the rows; a
-    failing load raises GateError naming the column and its NULL share, and
-    nothing is written, so the sink's previous contents stay as they were.
+    `stage` writes the rows out of sight and names their place; volume and NULL
+    keys are counted on the way, so the source is read once.  Then `publish` or
+    `discard` gets that place.  A failing load raises GateError naming the column
+    and its NULL share, and what was published before stays as it was.
     """
     key = key_column(df.columns, keys)
-    nulls = F.count_if(col(key).isNull()) if key else F.lit(0).cast("long")
-    r = df.agg(F.count(F.lit(1)).alias("total"), nulls.alias("key_nulls")).first().asDict()
-    if r["total"] == 0:
-        raise GateError(f"{what}: no rows")
-    share = r["key_nulls"] / r["total"]
-    if share > max_share:
-        raise GateError(f"{what}: column {key} has {100 * share:.2f}% NULLs "
-                        f"(limit {100 * max_share:.0f}%) in {r['total']} rows")
-    sink(df)
-    return {"key_column": key, "total": r["total"], "key_nulls": r["key_nulls"], "null_share": share,
-            "passed": True}
+    seen = Observation()
+    place = stage(df.observe(seen, F.count(F.lit(1)).alias("total"),
+                             *([F.count_if(col(key).isNull()).alias("key_nulls")] if key else [])))
+    counts = {"total": 0, "key_nulls": 0} | seen.get
+    total, key_nulls = counts["total"], counts["key_nulls"]
+    share = key_nulls / total if total else None
+    problem = None
+    if total == 0:
+        problem = f"{what}: no rows"
+    elif share > max_share:
+        problem = f"{what}: column {key} has {100 * share:.2f}% NULLs (limit {100 * max_share:.0f}%) in {total} rows"
+    if problem:
+        discard(place)
+        raise GateError(problem)
+    publish(place)
+    return {"key_column": key, "total": total, "key_nulls": key_nulls, "null_share": share, "passed": True}
 
 
 def failed_pairs(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

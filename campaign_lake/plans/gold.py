@@ -7,7 +7,7 @@ state and office.  The plan is one lazy DataFrame per year and one write.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,11 @@ def wide_year(spine: DataFrame, facts: list, year: int | str) -> DataFrame:
     return as_gold(wide_table(of_load(spine, year), [(f if f is None else of_load(f, year), p) for f, p in facts]))
 
 
-def write_gold_year(spine: DataFrame, facts: list, gold_root: str, year: int | str) -> DataFrame:
-    """Build one year of gold from a given spine and facts and write it."""
+def write_gold_year(spine: DataFrame, facts: list, gold_root: str, year: int | str,
+                    accept: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Build one year of gold from a given spine and facts and write it, if `accept` doesn't object."""
     df = wide_year(spine, facts, year)
-    write_gold(df, gold_root, year)
+    write_gold(df, gold_root, year, accept=accept)
     return df
 
 

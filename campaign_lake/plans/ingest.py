@@ -25,6 +25,7 @@ from campaign_lake.sources import archives as arc
 from campaign_lake.sources.catalog import query_gold, register_table
 from campaign_lake.sources.exports import read_bronze, read_export
 from campaign_lake.sources.layers import latest_version, read_silver, write_version
+from campaign_lake.sources.storage import Storage, hidden_folder
 from campaign_lake.sources.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -133,16 +134,16 @@ def refresh_year(spark: SparkSession, archives: DataFrame, run: str, year: int)
     _, landed = latest_version(spark, f"{run}/sources/{int(year)}")
     if landed is not None:
         current = current.join(landed, ["domain", "path"], "left_anti")
-    names = bronze_listing(spark, bronze).groupBy("domain", "ano").agg(F.min("file_name").alias("_name"))
-    work = new_run_folder(spark, "refresh")
-    (current.join(names, ["domain", "ano"], "left")
-     .select("path", "domain", "ano", "member", F.coalesce("_name", "basename").alias("basename"),
-             F.lit("landed").alias("status")).write.parquet(f"{work}/plan"))
-    plan = spark.read.parquet(f"{work}/plan")
-    replaced = sorted(r["domain"] for r in plan.select("domain").collect())
+    chosen = {r["path"]: r["domain"] for r in current.select("path", "domain").collect()}
+    replaced = sorted(chosen.values())
     if not replaced:
         return []
-    arc.land_bronze(archives, plan, bronze).write.parquet(f"{work}/landed")
+    files = {r["domain"]: r["file_name"] for r in bronze_listing(spark, bronze).filter(F.col("ano") == int(year)).collect()}
+    folder = hidden_folder(bronze)
+    for entry in arc.extract_members(archives.filter(F.col("path").isin(list(chosen))), folder):
+        name = files.get(chosen[entry.path], entry.basename)
+        arc.place(spark, entry, f"{arc.bronze_folder(bronze, chosen[entry.path], year)}/{name}")
+    Storage(spark, bronze).remove_own(folder)
     for domain in replaced:
         rows = clean_export(read_bronze(spark, f"{bronze}/{domain}/ano={int(year)}"))
         try:
@@ -151,7 +152,7 @@ def refresh_year(spark: SparkSession, archives: DataFrame, run: str, year: int)
             log.warning("%s %s keeps its previous silver: %s", domain, year, error)
     to_gold(spark, f"{run}/lake", f"{run}/campaign_analytics", year)
     register_table(spark, spec.GOLD_TABLE, f"{run}/campaign_analytics")
-    record_sources(spark, run, year, plan.select("domain", "path"))
+    record_sources(spark, run, year, spark.createDataFrame([(d, p) for p, d in chosen.items()], "domain string, path string"))
     return replaced
 
 

@@ -2,11 +2,11 @@
 
 A load is gated per election year: a year is written only when it has rows
 and at most 5% of its identifying column is NULL.  Passing years are written
-in one job with dynamic partition overwrite, so a failing year keeps its
-previous silver partition and other years are untouched.
+in one job, out of sight; those that pass then take the place of the old ones, so
+a failing year keeps its previous silver partition and other years are untouched.
 
-The gate costs one aggregation over two columns (pruned at the scan); the
-write is a second scan with no shuffle.
+The export is read once, with no shuffle; the gate counts on the way or reads two
+columns of what was just written.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campaign_lake import spec
 from campaign_lake.functions import clean_name, col
 from campaign_lake.operators.clean import CleaningRules, clean_export
 from campaign_lake.operators.quality import GateError, gate_report, gated_write
 from campaign_lake.sources.exports import read_export
-from campaign_lake.sources.layers import read_silver, write_silver
+from campaign_lake.sources.layers import publish_silver, read_silver, stage_silver
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +66,12 @@ def load_silver(df: DataFrame, lake: str, domain: str,
     year raises GateError after the passing years are written; the failing
     year is never written.
     """
-    report = [r.asDict() for r in gate_report(df, max_share=max_share).collect()]
-    passed = [r[spec.YEAR] for r in report if r["passed"]]
+    spark = df.sparkSession
+    folder = stage_silver(df, lake, domain)
+    staged = spark.read.schema(df.schema).parquet(folder)
+    report = [r.asDict() for r in gate_report(staged, max_share=max_share).collect()]
     failed = [r for r in report if not r["passed"]]
-    if passed:
-        write_silver(df.filter(F.col(spec.YEAR).isin(passed)), lake, domain)
+    publish_silver(spark, folder, lake, domain, [r[spec.YEAR] for r in report if r["passed"]])
     for r in failed:
         log.warning("gate failed for %s %s: %s NULL share %.4f of %d rows", domain,
                     r[spec.YEAR], r["key_column"], r["null_share"] or 0.0, r["total"])
@@ -90,8 +90,11 @@ def load_silver_year(df: DataFrame, lake: str, domain: str, year: str,
     Every row is kept, also one that names another year.  An empty load fails
     the volume check.
     """
-    return gated_write(df, lambda d: write_silver(d, lake, domain, year=year), max_share=max_share,
-                       what=f"{domain} {year}")
+    spark = df.sparkSession
+    return gated_write(df, lambda d: stage_silver(d, lake, domain, year=year),
+                       lambda folder: publish_silver(spark, folder, lake, domain),
+                       lambda folder: publish_silver(spark, folder, lake, domain, years=[]),
+                       max_share=max_share, what=f"{domain} {year}")
 
 
 def to_silver(spark: SparkSession, exports: str, lake: str, domain: str,

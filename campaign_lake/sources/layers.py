@@ -6,7 +6,7 @@ per election year.  Gold: `{gold}/ano={year}/sg_uf=…/ds_cargo=…/`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from campaign_lake import spec
+from campaign_lake.sources.storage import Storage, hidden_folder
 
 
 def silver_path(lake: str, domain: str) -> str:
@@ -25,21 +26,32 @@ def missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def write_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.YEAR,
-                 year: int | str | None = None) -> None:
-    """Replace the silver partitions of the years present in `df`.
+def stage_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.YEAR,
+                 year: int | str | None = None) -> str:
+    """Write rows as silver partitions that readers don't see yet; returns their folder.
 
     With `year`, all rows belong to that year's load, whatever year they name.
-
-    Years absent from `df` keep their files: the write uses dynamic partition
-    overwrite, set on this write only.
     """
+    folder = hidden_folder(silver_path(lake, domain))
     (df.withColumn("ano", F.col(year_column) if year is None else F.lit(str(year)))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .option("compression", "snappy")
-       .partitionBy("ano")
-       .parquet(silver_path(lake, domain)))
+       .write.option("compression", "snappy").partitionBy("ano").parquet(folder))
+    return folder
+
+
+def publish_silver(spark: SparkSession, folder: str, lake: str, domain: str, years: Sequence[int | str] | None = None) -> None:
+    """Put staged years, all or those listed, in the place of the old ones; other years keep theirs."""
+    root = silver_path(lake, domain)
+    storage = Storage(spark, root)
+    for name in storage.folders(folder):
+        if years is None or name in {f"ano={y}" for y in years}:
+            storage.replace(f"{folder}/{name}", f"{root}/{name}")
+    storage.remove_own(folder)
+
+
+def write_silver(df: DataFrame, lake: str, domain: str, year_column: str = spec.YEAR,
+                 year: int | str | None = None) -> None:
+    """Replace the silver partitions of the years present in `df`, or of `year` alone."""
+    publish_silver(df.sparkSession, stage_silver(df, lake, domain, year_column, year), lake, domain)
 
 
 def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
@@ -77,22 +89,26 @@ def gold_year_path(root: str, year: int | str) -> str:
     return f"{root.rstrip('/')}/ano={int(year)}"
 
 
-def write_gold(df: DataFrame, root: str, year: int | str,
-               by: Sequence[str] = spec.GOLD_PARTITIONS) -> None:
+def write_gold(df: DataFrame, root: str, year: int | str, by: Sequence[str] = spec.GOLD_PARTITIONS,
+               accept: Callable[[DataFrame], None] | None = None) -> None:
     """Replace one whole year of the wide table, partitioned by state and office.
 
-    The year folder is overwritten in static mode, so partitions that the new
-    rows no longer have disappear; other years are untouched.  Rows are
-    rebalanced on the partition columns first, which gives few files per
-    partition while letting adaptive execution split an oversized one.
+    The year is written out of sight first and then takes the old one's place, so
+    a run that fails leaves the old year as it was.  `accept`, if given, sees the
+    rows as stored and raises an error to keep them out.  Rows are rebalanced on the
+    partition columns, which gives few files per partition while letting adaptive
+    execution split an oversized one.
     """
     out = df.drop("ano") if "ano" in df.columns else df
-    (out.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("compression", "snappy")
-        .partitionBy(*by)
-        .parquet(gold_year_path(root, year)))
+    folder, storage = hidden_folder(root), Storage(df.sparkSession, root)
+    storage.restore(gold_year_path(root, year))
+    try:
+        out.hint("rebalance", *by).write.option("compression", "snappy").partitionBy(*by).parquet(folder)
+        if accept is not None:
+            accept(df.sparkSession.read.schema(out.schema).parquet(folder))
+        storage.replace(folder, gold_year_path(root, year))
+    finally:
+        storage.remove_own(folder)
 
 
 def read_gold(spark: SparkSession, root: str,

@@ -95,6 +95,48 @@ def test_ingest_lands_once_and_rerun_lands_nothing(spark, odd_archives):
     assert again == files
 
 
+def test_finished_work_is_not_read_again(spark, odd_archives):
+    run = new_run_folder(spark, "test-unread")
+    first = ingest.ingest_archives(spark, odd_archives, f"{run}/bronze", f"{run}/w1").collect()
+    assert all(r["member"] is None for r in first if r["status"] != "landed")
+    # Reading any content ends the run; a domain-year without a member would still be opened.
+    unreadable = odd_archives.filter("path != 'a/3.zip'").withColumn("content", F.expr("CAST(raise_error('read') AS BINARY)"))
+    again = ingest.ingest_archives(spark, unreadable, f"{run}/bronze", f"{run}/w2").collect()
+    assert {r["status"] for r in again} == {"skipped"}
+
+
+ENDINGS = [b"", b"no line feed", b"a;b\n", b"a\r\nb\r\n\r\n", b"\xc3\nlast in Latin-1: \xc3", b"\n", bytes(range(256)) * 9_000, b"x" * 3_000_000]
+
+
+@pytest.mark.parametrize("scheme", ["", "viewfs://lake"])
+def test_members_land_unchanged_on_any_storage(spark, tmp_path, scheme):
+    # Files on disk in place of a column of contents; the second storage is one that only Spark can write.
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./lake", f"file://{tmp_path}")
+    rows = []
+    for year, data in enumerate(ENDINGS, 2000):
+        (tmp_path / f"{year}.zip").write_bytes(_zip([("leiame.pdf", b"p"), (f"x é_{year}_BRASIL.csv", data)]))
+        rows.append((f"file:{tmp_path}/{year}.zip", "candidatos", year))
+    archives = spark.createDataFrame(rows, "path string, domain string, ano int")
+    bronze = f"{scheme}/lake/bronze" if scheme else f"{tmp_path}/bronze"
+    got = ingest.ingest_archives(spark, archives, bronze, f"{tmp_path}/work").collect()
+    assert {r["status"] for r in got} == {"landed"}
+    for year, data in enumerate(ENDINGS, 2000):
+        assert (tmp_path / "bronze" / "candidatos" / f"ano={year}" / f"x é_{year}_BRASIL.csv").read_bytes() == data
+    assert ingest.bronze_listing(spark, bronze).count() == len(ENDINGS)
+
+
+def test_a_stopped_run_shows_nothing(spark, odd_archives):
+    run = new_run_folder(spark, "test-stopped")
+    # The second archive of votes can't be read, which ends the run after those of other domain-years have landed.
+    broken = F.when(F.col("path") == "a/5.zip", F.expr("CAST(raise_error('stopped') AS BINARY)")).otherwise(F.col("content"))
+    with pytest.raises(Exception, match="stopped"):
+        ingest.ingest_archives(spark, odd_archives.withColumn("content", broken), f"{run}/bronze", f"{run}/w").collect()
+    before = set(map(tuple, ingest.bronze_listing(spark, f"{run}/bronze").collect()))
+    ingest.ingest_archives(spark, odd_archives, f"{run}/bronze", f"{run}/w2")
+    after = set(map(tuple, ingest.bronze_listing(spark, f"{run}/bronze").collect()))
+    assert len(after) == 5 and {f for f in after if f[0] != "votacao_nominal"} == before
+
+
 def test_restart_equals_one_run(spark, odd_archives):
     run = new_run_folder(spark, "test-restart")
     whole = f"{run}/whole"

@@ -9,9 +9,10 @@ from campaign_lake import spec
 from campaign_lake.operators.wide import MissingSpine, join_spine, sum_by_prefix
 from campaign_lake.plans import core, finance
 from campaign_lake.plans.gold import to_gold
-from campaign_lake.plans.silver import load_silver_year
+from campaign_lake.plans.silver import load_silver, load_silver_year
 from campaign_lake.sources.catalog import register_table
-from campaign_lake.sources.layers import read_silver, write_silver
+from campaign_lake.sources.layers import read_gold, read_silver, write_gold, write_silver
+from campaign_lake.sources.storage import Storage
 from campaign_lake.sources.workspace import new_run_folder
 
 
@@ -80,3 +81,50 @@ def test_facts_with_names_only_reach_single_holders(spark):
                                    "ano_eleicao string, nm_candidato string, total_vr_x int")
     got = {r["sq_candidato"]: r["total_vr_x"] for r in join_spine(spine, [totals]).select("sq_candidato", F.col("total_vr_x")).collect()}
     assert got == {"1": 10, "2": None, "3": None}
+
+
+def test_a_failed_rebuild_leaves_the_old_year(spark):
+    gold = new_run_folder(spark, "test-failed-gold")
+    old = spark.createDataFrame([("1", "SP", "A", 1), ("2", "RJ", "A", 2)], "sq_candidato string, sg_uf string, ds_cargo string, total long")
+    write_gold(old, gold, 2022)
+    write_gold(old, gold, 2018)
+
+    def refuse(rows):
+        assert rows.count() == 1  # the new year is in storage by now
+        raise RuntimeError("stopped")
+
+    for accept, rows in ((refuse, old.limit(1)), (None, old.withColumn("total", F.expr("CAST(raise_error('broken') AS BIGINT)")))):
+        with pytest.raises(Exception):
+            write_gold(rows, gold, 2022, accept=accept)
+        assert read_gold(spark, gold).count() == 4
+    write_gold(old.filter("sg_uf = 'RJ'"), gold, 2022)
+    assert {(r["ano"], r["sg_uf"]) for r in read_gold(spark, gold).collect()} == {(2022, "RJ"), (2018, "SP"), (2018, "RJ")}
+
+
+def test_a_year_lost_between_two_moves_comes_back(spark):
+    root = new_run_folder(spark, "test-restore")
+    storage = Storage(spark, root)
+    spark.range(3).write.parquet(f"{root}/ano=2022")
+    storage.move(f"{root}/ano=2022", f"{root}/_replaced/00000000000000000001/ano=2022")
+    storage.restore(f"{root}/ano=2022")
+    assert spark.read.parquet(f"{root}/ano=2022").count() == 3
+    with pytest.raises(Exception):
+        storage.replace(f"{root}/missing", f"{root}/ano=2022")
+    assert spark.read.parquet(f"{root}/ano=2022").count() == 3
+    with pytest.raises(ValueError):
+        storage.remove_own(f"{root}/ano=2022")
+
+
+def test_a_load_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        reads.add(1)
+        return key
+
+    lake = new_run_folder(spark, "test-read-once")
+    rows = spark.createDataFrame([("2022", str(i)) for i in range(20)], "ano_eleicao string, sq_candidato string")
+    load_silver_year(rows.withColumn("sq_candidato", counted("sq_candidato")), lake, "x", "2022")
+    load_silver(rows.withColumn("sq_candidato", counted("sq_candidato")), lake, "y")
+    assert reads.value == 40 and read_silver(spark, lake, "y", 2022).count() == 20
