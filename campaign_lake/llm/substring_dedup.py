@@ -26,6 +26,8 @@ from campaign_lake.llm.shingles import mixed, polynomial_hashes
 from campaign_lake.llm.tables import documents
 
 _GRAM = 16
+#: Bytes worked on at once where each takes many bytes of memory.
+_SLICE = 1 << 20
 _SPANS = "bucket int, ids array<long>, starts array<int>, ends array<int>"
 
 
@@ -59,6 +61,20 @@ def segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int
     return row, first, last + length - 1, least[first]
 
 
+def _all_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int):
+    """`segments` of any number of rows, in slices; a longer row is cut where the windows of one part end."""
+    parts = np.maximum(1, -(-(ends - starts) // _SLICE))
+    row = np.repeat(np.arange(len(starts)), parts)
+    first = starts[row] + (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * _SLICE
+    end = np.minimum(first + _SLICE + length - 1, ends[row])
+    found = []
+    for s in _slices(first, end, _SLICE + length):
+        low = first[s][0]
+        own, a, b, least = segments(data[low:end[s].max()], first[s] - low, end[s] - low, length)
+        found.append((row[s][own], a + low, b + low, least))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else segments(data[:0], starts, ends, length)
+
+
 def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes of several stretches, one after another."""
     sizes = ends - starts
@@ -66,14 +82,41 @@ def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return data[at]
 
 
-def _later_copies(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which elements equal one with a smaller id."""
+def _slices(first: np.ndarray, end: np.ndarray, most: int):
+    """Runs of stretches, given in order, that reach over `most` bytes or are single."""
+    at = 0
+    while at < len(first):
+        upto = max(at + 1, int(np.searchsorted(end, first[at] + most, "right")))
+        yield slice(at, upto)
+        at = upto
+
+
+def _hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of stretches in order, a slice at a time, as hashing takes many times the memory of the bytes."""
+    parts = [polynomial_hashes(data[first[s][0]:end[s].max()], first[s] - first[s][0], end[s] - first[s][0]) for s in _slices(first, end, _SLICE)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _later_copies(hashes: np.ndarray, ids: np.ndarray, data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which stretches of bytes equal one with a smaller id; hashes find them and the bytes decide."""
     order = np.lexsort((ids, hashes))
     h, i = hashes[order], ids[order]
     opens = np.append(True, h[1:] != h[:-1]) if len(h) else np.zeros(0, bool)
-    least = i[np.maximum.accumulate(np.where(opens, np.arange(len(h)), 0))]
+    head = order[np.maximum.accumulate(np.where(opens, np.arange(len(h)), 0))]
     later = np.zeros(len(h), bool)
-    later[order] = i > least
+    later[order] = i > ids[head]
+    model = np.empty(len(h), np.int64)
+    model[order] = head
+    copies = np.flatnonzero(later)
+    copies = copies[(end - first)[copies] == (end - first)[model[copies]]]
+    later[:] = False
+    sizes = (end - first)[copies]
+    total = np.cumsum(sizes)
+    for s in _slices(total - sizes, total, _SLICE):
+        own = copies[s]
+        same = _pieces(data, first[own], end[own]) == _pieces(data, first[model[own]], end[model[own]])
+        starts = np.cumsum(sizes[s]) - sizes[s]
+        later[own] = np.logical_and.reduceat(same, starts)
     return later
 
 
@@ -120,8 +163,8 @@ def _cut(length: int, parts: int, buckets: int, batch_bytes: int):
     """Task function: segments by partition; stretches covered within the batch have negative partitions."""
     def cut(batches):
         for ids, data, starts, ends in _gathered(batches, batch_bytes):
-            row, first, last, least = segments(data, starts, ends, length)
-            later = _later_copies(polynomial_hashes(data, first, last), ids[row])
+            row, first, last, least = _all_segments(data, starts, ends, length)
+            later = _later_copies(_hashes(data, first, last), ids[row], data, first, last)
             for bucket, i, s, e in _spans(ids[row][later], (first - starts[row])[later], (last - starts[row])[later], buckets):
                 yield _row(-1 - bucket, i, s, e, None)
             row, first, last = row[~later], first[~later], last[~later]
@@ -188,8 +231,7 @@ def _covered(length: int, buckets: int, batch_windows: int):
         sizes = ends - starts
         last = np.cumsum(sizes)
         first = last - sizes
-        hashes = polynomial_hashes(data, first, last)
-        later = _later_copies(hashes, ids)
+        later = _later_copies(_hashes(data, first, last), ids, data, first, last)
         out = [(ids[later], starts[later], ends[later])]
         # Segments of one 16-gram hold it in their first window; only those with different neighbours go on.
         left = np.flatnonzero(~later)
