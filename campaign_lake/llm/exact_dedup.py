@@ -37,8 +37,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     the smallest id exactly one is kept.  Other columns are ignored, and an
     empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                       _one_spaced(text_col).cast("binary").alias("rest")).select(
+    # Stored, so that a row keeps its number when a lost executor's work is done again.
+    rows = stored(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
+                              _one_spaced(text_col).cast("binary").alias("rest")), "numbered-texts").select(
         "id", "row", F.sha2("rest", 256).alias("text_sha256"), F.lit(0).cast("long").alias("grp"), "rest")
     results, size = None, first_piece
     while True:

@@ -79,13 +79,13 @@ def _sample_features(buckets: int):
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_docs: int = 4000,
-                  max_languages: int = 200, buckets: int = 8192, dim: int = 16, epochs: int = 12,
+                  buckets: int = 8192, dim: int = 16, epochs: int = 12,
                   rate: float = 0.5, rejected_share: float = 0.001, seed: int = 7) -> LanguageModel:
     """Fit the model on at most `max_docs` different labelled texts, spread evenly over the languages.
 
     Rows without text or language are not used; if no others are left, the
-    model answers `und` and rejects every text.  The `max_languages` most
-    frequent languages are learned.  A fifth of the sample sets the
+    model answers `und` and rejects every text.  Every language is learned, with
+    one text at least, however rare it is.  A fifth of the sample sets the
     temperature and the threshold below which a prediction is rejected: at
     most `rejected_share` of correctly labelled texts fall below it, and it
     never exceeds one half.
@@ -94,13 +94,15 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     rows = rows.withColumn("hash", F.xxhash64("text"))
     counts = (rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("hash").alias("texts"))
-              .orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+              .orderBy("lang").collect())
     if not counts:
         return LanguageModel((UNDETERMINED,), np.zeros((buckets + 1, 1), np.float32), 1.0, 1.0)
     each = max(1, max_docs // len(counts))
     # Somewhat more texts than wanted are drawn, since their number is an estimate; then copies and the surplus go.
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, (1.3 * each + 20) / r["texts"]))))
-    drawn = F.pmod("hash", F.lit(1_000_000_000)) < F.coalesce(share[F.col("lang")], F.lit(0.0)) * 1_000_000_000
+    shares = labelled.sparkSession.createDataFrame(  # one row for each language
+        [(r["lang"], min(1.0, (1.3 * each + 20) / max(1, r["texts"]))) for r in counts], "lang string, share double")
+    rows = rows.join(F.broadcast(shares), "lang")
+    drawn = F.pmod("hash", F.lit(1_000_000_000)) < F.col("share") * 1_000_000_000
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     sample = (rows.filter(drawn).dropDuplicates(["lang", "hash"]).withColumn("place", place).filter(F.col("place") <= each)
               .select("lang", "text").mapInArrow(_sample_features(buckets), "lang string, idx array<int>, val array<float>")

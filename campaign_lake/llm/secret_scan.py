@@ -5,8 +5,8 @@ are judged by the Shannon entropy of a sliding window: moving the window by one
 character changes the counts of two characters only, so the sum of
 count * log2(count) is updated from those.  Runs are told apart by the
 characters they use, each class with its own threshold, since a random string
-over fewer characters has less entropy.  Runs on the allow list (identifiers, placeholders) and those
-that a known form already covers are left out.
+over fewer characters has less entropy.  Runs on the allow list (identifiers,
+placeholders) are left out; of a run that a known form covers in part, the rest is judged.
 
 Everything runs in Spark's own functions; texts without any candidate are
 passed over by one quick search.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_lake.llm.tables import documents
+from campaign_lake.llm.tables import documents, free_names
 
 #: The known forms, in the order in which ties are listed: pattern, group measured, least length.
 KNOWN_FORMS = {
@@ -31,11 +31,11 @@ _HINTS = {
     "access": r"AKIA[A-Z0-9]{14}",
     "hex": r"[0-9a-f]{16}",
 }
-#: Runs of token characters holding a digit, longer ones judged in pieces, and runs of letters that are no part of a path or compound.
-CANDIDATE = (r"(?:(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,256}+"
-             r"|(?<![A-Za-z+/_-])[A-Za-z]{20,256}+(?![+/_-]))")
-#: Width of the sliding window.
-WINDOW = 20
+#: Runs of token characters holding a digit, and runs of letters that are no part of a path or compound.
+CANDIDATE = (r"(?:(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+             r"|(?<![A-Za-z+/_-])[A-Za-z]{20,}+(?![+/_-]))")
+#: Width of the sliding window, and of the pieces of a long run, which overlap so that every window lies in one.
+WINDOW, PIECE = 20, 256
 #: Classes of runs, the first that fits counting, and the entropy in bits from which a window counts as random:
 #: 99% of windows of random characters of the class reach it.
 CLASSES = {
@@ -96,6 +96,33 @@ def highest_entropy(run: Column, window: int = WINDOW) -> Column:
                        lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
+def _uncovered(run: Column, known: Column) -> Column:
+    """The parts of a run that no known span covers and that fill a window."""
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), run["order"].alias("order"), end.alias("end"), run["kind"].alias("kind"),
+                        F.substring(run["value"], start - run["start"] + 1, end - start).alias("value"))
+
+    def extended(parts: Column, start: Column, end: Column) -> Column:
+        return F.when(end - start >= WINDOW, F.array_append(parts, part(start, end))).otherwise(parts)
+
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string>>")
+    touching = F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+    return F.when(F.size(touching) == 0, F.array(run)).otherwise(F.aggregate(
+        touching, F.struct(run["start"].alias("at"), none.alias("parts")),
+        lambda s, k: F.struct(F.greatest(s["at"], k["end"]).alias("at"), extended(s["parts"], s["at"], k["start"]).alias("parts")),
+        lambda s: extended(s["parts"], s["at"], run["end"])))
+
+
+def _random(value: Column) -> Column:
+    """Whether any window of a run is as random as strings of its class are."""
+    def judged(piece: Column) -> Column:
+        least = F.coalesce(*(F.when(piece.rlike(pattern), threshold) for pattern, threshold in CLASSES.values()))
+        return highest_entropy(piece) >= least
+
+    starts = F.sequence(F.lit(1), F.length(value) - WINDOW + 1, F.lit(PIECE - WINDOW + 1))
+    return ~value.rlike(ALLOWED) & F.exists(F.transform(starts, lambda at: F.substring(value, at, F.lit(PIECE))), judged)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secrets") -> DataFrame:
     """The documents with an array of spans: start, order, end (exclusive), kind, value.
 
@@ -108,14 +135,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "secr
     known = [F.when(text.rlike(_HINTS[kind]), _found(text, pattern, measured, least, kind, order)).otherwise(none)
              for order, (kind, (pattern, measured, least)) in enumerate(KNOWN_FORMS.items())]
     runs = F.when(text.rlike(CANDIDATE), _found(text, CANDIDATE, 2, WINDOW, "entropy", len(known))).otherwise(none)
-    out = docs.withColumns({"_known": F.concat(*known), "_runs": runs})
-
-    def random(run: Column) -> Column:
-        least = F.coalesce(*(F.when(run["value"].rlike(pattern), threshold) for pattern, threshold in CLASSES.values()))
-        covered = F.exists("_known", lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
-        return ~covered & ~run["value"].rlike(ALLOWED) & (highest_entropy(run["value"]) >= least)
-
-    return out.withColumn(spans_col, F.array_sort(F.concat("_known", F.filter("_runs", random)))).drop("_known", "_runs")
+    known_col, runs_col = free_names(docs, "_known", "_runs")
+    out = docs.withColumns({known_col: F.array_sort(F.concat(*known)), runs_col: runs})
+    found = F.filter(F.flatten(F.transform(runs_col, lambda run: _uncovered(run, F.col(known_col)))), lambda run: _random(run["value"]))
+    return out.withColumn(spans_col, F.array_sort(F.concat(known_col, found))).drop(known_col, runs_col)
 
 
 def _listed(spans: Column) -> Column:
