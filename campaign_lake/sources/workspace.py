@@ -1,9 +1,9 @@
 """Shared storage for jobs that write tables as part of their work.
 
-Jobs write below the folder the cluster names in `spark.checkpoint.dir`
-(shared (shared storage reachable from every executor).  When a local session has
-none, its warehouse folder is used instead; a cluster must name one.  Each run takes a fresh,
-uniquely named folder, so concurrent and repeated runs never collide.
+Jobs write below the folder the cluster names in `spark.checkpoint.dir`, which every
+executor reaches.  When a local session has none, its warehouse folder is used
+instead; a cluster must name one.  Each run takes a fresh, uniquely named folder, so
+concurrent and repeated runs never collide.
 """
 
 from __future__ import annotations

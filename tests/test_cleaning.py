@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from campaign_lake.functions import parse_dmy, parse_money, read_exact, read_int
 from campaign_lake.operators.clean import NameCollision, clean_export, name_mapping, normalize_names
