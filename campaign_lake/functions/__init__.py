@@ -141,6 +141,11 @@ def exact_sum(c: Column) -> Column:
     return F.when(F.count(c) == F.count(exact(c)), F.try_sum(exact(c)))
 
 
+def sum_of_sums(total: Column, present: Column) -> Column:
+    """Sum of exact subtotals, each of `present` values; NULL if one of them is unknowable."""
+    return F.when(F.count_if((present > 0) & total.isNull()) == 0, F.try_sum(total))
+
+
 def exact_total(c: Column) -> Column:
     """Like `exact_sum`, but 0 where there is nothing to add up."""
     return F.when(F.count(c) == 0, F.lit(0).cast(EXACT)).otherwise(exact_sum(c))

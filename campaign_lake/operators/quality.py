@@ -95,16 +95,51 @@ def audit(df: DataFrame, prefix: str = spec.MONEY_PREFIX,
     return _report(df, _audit_rules(df, prefix, not_null))
 
 
+def audit_loads(df: DataFrame, by: Sequence[str] = (spec.YEAR,), prefix: str = spec.MONEY_PREFIX,
+                not_null: Iterable[str] = (spec.NAME,), max_share: float = spec.MAX_KEY_NULL_SHARE) -> DataFrame:
+    """The audit of the loads that pass the load gate, with gate and rules counted in one scan.
+
+    Same rows as `audit` of those loads alone.  Each task counts its rows per
+    load, so one small row per load and task is all that is shuffled.
+    """
+    rules = _audit_rules(df, prefix, not_null)
+    if not rules:
+        return _report(df, rules)
+    passing = _passing_loads(df, by, rules, max_share)
+    return _report_rows(passing.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                                      for c in ("total", *_counters(rules))]), rules)
+
+
 def audit_groups(df: DataFrame, by: Sequence[str] = (spec.YEAR,), prefix: str = spec.MONEY_PREFIX,
-                 not_null: Iterable[str] = (spec.NAME,)) -> DataFrame:
-    """The audit of each group by itself, in one scan: rows, rules checked and the failed ones' names."""
+                 not_null: Iterable[str] = (spec.NAME,), max_share: float = spec.MAX_KEY_NULL_SHARE) -> DataFrame:
+    """The audit of each load that passes the load gate by itself, in one scan.
+
+    Per load: rows, rules checked and the names of the failed ones.
+    """
     rules = _audit_rules(df, prefix, not_null)
-    failures = F.array(*[F.when(F.count_if(_violated(*r)) > 0, " ".join(r)) for r in rules]).cast("array<string>")
-    return df.groupBy(*[col(b) for b in by]).agg(
-        F.count(F.lit(1)).alias("rows"), F.lit(len(rules)).cast("long").alias("checked"),
+    failures = F.array(*[F.when(F.col(c) > 0, " ".join(r)) for c, r in zip(_counters(rules), rules)]).cast("array<string>")
+    return _passing_loads(df, by, rules, max_share).select(
+        *[col(b) for b in by], F.col("total").alias("rows"), F.lit(len(rules)).cast("long").alias("checked"),
         F.array_compact(failures).alias("failures"))
 
 
+def _counters(rules: list[tuple[str, str]]) -> list[str]:
+    return [f"v{i}" for i in range(len(rules))]
+
+
+def _violations(rules: list[tuple[str, str]]) -> list[Column]:
+    return [F.count_if(_violated(*r)).alias(c) for c, r in zip(_counters(rules), rules)]
+
+
+def _passing_loads(df: DataFrame, by: Sequence[str], rules: list[tuple[str, str]], max_share: float) -> DataFrame:
+    """Row and violation counts of each load that the gate lets through; rows of no load (a NULL in `by`) don't count."""
+    key = key_column(df.columns)
+    nulls = F.count_if(col(key).isNull()) if key else F.lit(0)
+    loads = df.dropna(subset=list(by)).groupBy(*[col(b) for b in by]).agg(
+        F.count(F.lit(1)).alias("total"), nulls.alias("key_nulls"), *_violations(rules))
+    return loads.filter(F.try_divide("key_nulls", "total") <= F.lit(float(max_share)))
+
+
 def _audit_rules(df: DataFrame, prefix: str, not_null: Iterable[str]) -> list[tuple[str, str]]:
     rules = [("non_negative", c) for c in df.columns if c.startswith(prefix)]
     return rules + [("not_null", c) for c in not_null if c in df.columns]
@@ -119,16 +154,16 @@ def _report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     schema = "rule string, column_name string, violations bigint, total bigint, passed boolean"
     if not rules:
         return spark.createDataFrame([], schema)
-    counts = []
-    for i, (rule, c) in enumerate(rules):
-        counts.append(F.count_if(_violated(rule, c)).alias(f"v{i}"))
-    one = df.agg(F.count(F.lit(1)).alias("total"), *counts)
+    return _report_rows(df.agg(F.count(F.lit(1)).alias("total"), *_violations(rules)), rules)
+
+
+def _report_rows(counts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """One report row per rule and column, from the one row that counts them all."""
     rows = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
-                 F.col(f"v{i}").alias("violations"))
-        for i, (rule, c) in enumerate(rules)
+        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(counter).alias("violations"))
+        for counter, (rule, c) in zip(_counters(rules), rules)
     ])).alias("r")
-    return one.select("total", rows).select(
+    return counts.select("total", rows).select(
         "r.rule", "r.column_name", "r.violations", "total",
         (F.col("r.violations") == 0).alias("passed"))
 

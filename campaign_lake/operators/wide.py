@@ -157,7 +157,7 @@ def fill_totals(df: DataFrame, money_prefix: str = "total_" + spec.MONEY_PREFIX,
 
 def cost_per_vote(df: DataFrame, expense: str = "total_vr_despesa_contratada",
                   votes: str = "total_qt_votos_nominais", zero_as_one: bool = False,
-                  name: str = "custo_por_voto_reais") -> DataFrame:
+                  name: str = spec.COST_PER_VOTE) -> DataFrame:
     """Add the cost per vote: expense total / vote total, half-up to cents.
 
     Zero votes give NULL (or divide by one with `zero_as_one`); a result of
@@ -193,7 +193,7 @@ def wide_table(spine: DataFrame, facts: Sequence[tuple[DataFrame | None, str]],
     return cost_per_vote(wide, zero_as_one=zero_as_one)
 
 
-def cheapest_votes(gold: DataFrame, k: int = 10, ratio_col: str = "custo_por_voto_reais",
+def cheapest_votes(gold: DataFrame, k: int = 10, ratio_col: str = spec.COST_PER_VOTE,
                    key: str = spec.KEY) -> DataFrame:
     """The k lowest costs per vote (NULL last, ties by key as text), ranked 1..k.
 
@@ -203,3 +203,18 @@ def cheapest_votes(gold: DataFrame, k: int = 10, ratio_col: str = "custo_por_vot
     top = gold.orderBy(F.asc_nulls_last(ratio_col), F.asc_nulls_last(key)).limit(k)
     w = Window.orderBy(F.asc_nulls_last(ratio_col), F.asc_nulls_last(key))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def cheapest_stored_votes(gold: DataFrame, k: int = 10, ratio_col: str = spec.COST_PER_VOTE,
+                          key: str = spec.KEY) -> DataFrame:
+    """`cheapest_votes` of a table stored in files sorted by cost, reading little more than their heads.
+
+    Any k costs bound the k lowest from above.  The first ones of a file are its
+    lowest and so give a close bound; as a filter on the scan, it rules out
+    whole files and the pages behind their heads by their statistics.  The
+    result is the same for any order of the files.
+    """
+    costs = gold.select(ratio_col).filter(F.col(ratio_col).isNotNull()).limit(k).collect()
+    if len(costs) == k:
+        gold = gold.filter(F.col(ratio_col) <= F.lit(max(c[0] for c in costs)))
+    return cheapest_votes(gold, k, ratio_col, key)

@@ -8,7 +8,10 @@ write a layer write it below a fresh folder of the session's shared storage
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +19,16 @@ from pyspark.sql import functions as F
 from campaign_lake import spec
 from campaign_lake.functions import count_total, exact_sum, money, read_exact, read_int
 from campaign_lake.operators.clean import name_mapping
-from campaign_lake.operators.quality import audit, gate_report, raise_on_failure
-from campaign_lake.operators.wide import cheapest_votes, dedup_dimension, project_dimension
+from campaign_lake.operators.quality import audit_loads, gate_report, raise_on_failure
+from campaign_lake.operators.wide import cheapest_stored_votes, cheapest_votes, dedup_dimension, project_dimension
 from campaign_lake.plans.gold import gold_view, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import EXACT_COUNT, LAYERS_SQL, ROUND_INT
 from campaign_lake.plans.silver import cleaned, silver_view, to_silver, written_silver
 from campaign_lake.sources.exports import read_export
 from campaign_lake.sources.workspace import new_run_folder
 
+log = logging.getLogger(__name__)
+
 
 # --- silver -----------------------------------------------------------------
 
@@ -82,14 +87,20 @@ def silver_name_normalization(spark: SparkSession, root: str) -> DataFrame:
 def quality_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Audit of each silver domain: negative money per vr_ column, NULL names.
 
-    One scan per domain.  The verdict is the number of failed rule-column
-    pairs per domain (`failed_pairs` of the report); with `strict`, any
-    failed pair raises instead of only being reported.
+    One scan per domain, which also decides what the load gate lets into
+    silver.  The verdict, the number of failed rule-column pairs per domain, is
+    logged; with `strict`, any failed pair raises instead.
     """
     out = None
     for d in spec.EXPORT_DOMAINS:
-        rep = audit(silver_view(spark, root, d)).select(F.lit(d).alias("domain"), "*")
+        rep = audit_loads(cleaned(spark, root, d)).select(F.lit(d).alias("domain"), "*")
         out = rep if out is None else out.unionByName(rep)
+    # A handful of rows: stored here, so that the verdict and the report come from the same scans.
+    rows = out.collect()
+    out = spark.createDataFrame(rows, out.schema)
+    for d in spec.EXPORT_DOMAINS:
+        failed = sum(r["domain"] == d and not r["passed"] for r in rows)
+        log.log(logging.WARNING if failed else logging.INFO, "audit of %s: %d failed pairs", d, failed)
     if strict:
         raise_on_failure(out, "quality audit")
     return out
@@ -106,11 +117,12 @@ def build_lake(spark: SparkSession, root: str, lake: str, gold_root: str,
     concurrently (up to `parallel` at a time), as are the years' gold
     writes, so small loads share the cluster instead of queueing.  The
     register's years come from its own load gate (the years it wrote), so no
-    extra pass over silver is needed; `years` restricts the gold build.
+    extra pass over silver is needed; `years` restricts the whole build to the
+    loads of those years.
     """
     domains = (spec.CANDIDATES, *(domain for domain, _ in facts))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        reports = dict(zip(domains, pool.map(lambda d: to_silver(spark, root, lake, d), domains)))
+        reports = dict(zip(domains, pool.map(lambda d: to_silver(spark, root, lake, d, years=years), domains)))
         if years is None:
             years = sorted(int(r[spec.YEAR]) for r in reports[spec.CANDIDATES] if r["passed"])
         list(pool.map(lambda y: to_gold(spark, lake, gold_root, y, facts), years))
@@ -132,6 +144,18 @@ def cheapest_votes_top10(spark: SparkSession, root: str, year: int = 2022, k: in
                       "custo_por_voto_reais")
 
 
+def cheapest_votes_by_year(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten cheapest votes of every election year, looked up in the stored wide table."""
+    base = new_run_folder(spark, "cheapest")
+    years = build_lake(spark, root, f"{base}/lake", f"{base}/campaign_analytics")
+    columns = ("ano", "rank", spec.KEY, spec.NAME, "sg_uf", "ds_cargo", "total_qt_votos_nominais", spec.COST_PER_VOTE)
+    if not years:
+        return cheapest_votes(gold_view(spark, root), k=k).select(*columns)
+    gold = read_gold_table(spark, f"{base}/campaign_analytics")
+    tops = [cheapest_stored_votes(gold.filter(F.col("ano") == y), k) for y in years]
+    return reduce(DataFrame.unionByName, tops).select(*columns)
+
+
 # --- dimension and facts ----------------------------------------------------
 
 def candidate_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -140,9 +164,9 @@ def candidate_spine(spark: SparkSession, root: str) -> DataFrame:
     return dedup_dimension(reg, copies="copies")
 
 
-def assets_by_candidate(spark: SparkSession, root: str) -> DataFrame:
-    """Total declared assets per candidate and year."""
-    df = silver_view(spark, root, spec.ASSETS)
+def assets_by_candidate(spark: SparkSession, root: str, years: Iterable[str] | None = None) -> DataFrame:
+    """Total declared assets per candidate and year (every year, or only `years`)."""
+    df = silver_view(spark, root, spec.ASSETS, years)
     v = F.col("vr_bem_candidato")
     agg = df.groupBy(spec.YEAR, spec.KEY).agg(
         exact_sum(v).alias("t"), F.count(v).alias("n"), F.count(F.lit(1)).alias("items"))
@@ -231,6 +255,12 @@ FROM gold WHERE ano = 2022
 ORDER BY custo_por_voto_reais ASC NULLS LAST, sq_candidato ASC NULLS LAST LIMIT 10
 """
 
+CHEAPEST_VOTES_BY_YEAR_SQL = LAYERS_SQL + """
+SELECT ano, CAST(row_number() OVER (PARTITION BY ano ORDER BY custo_por_voto_reais NULLS LAST, sq_candidato NULLS LAST) AS INTEGER) AS rank,
+       sq_candidato, nm_candidato, sg_uf, ds_cargo, total_qt_votos_nominais, custo_por_voto_reais
+FROM gold QUALIFY rank <= 10
+"""
+
 CANDIDATE_SPINE_SQL = LAYERS_SQL + """
 SELECT ano_eleicao, sq_candidato, nm_candidato, sg_uf, sg_partido, ds_cargo, ds_cor_raca,
        ds_genero, copies

@@ -145,12 +145,11 @@ def asset_change_between_elections(spark: SparkSession, root: str, first: str =
         F.min(F.when(F.col(Y) == first, F.col(K))).alias("sq_" + first),
         F.min(F.when(F.col(Y) == second, F.col(K))).alias("sq_" + second))
     people = per.filter((F.col("_n1") == 1) & (F.col("_n2") == 1))
-    assets = assets_by_candidate(spark, root).select(Y, K, "total_vr_bem_candidato")
-    a1 = assets.filter(F.col(Y) == first).select(
-        F.col(K).alias("sq_" + first), F.col("total_vr_bem_candidato").alias("_a1"))
-    a2 = assets.filter(F.col(Y) == second).select(
-        F.col(K).alias("sq_" + second), F.col("total_vr_bem_candidato").alias("_a2"))
-    j = people.join(a1, on="sq_" + first, how="left").join(a2, on="sq_" + second, how="left")
+    ran = F.explode(F.array(*[F.struct(F.lit(y).alias(Y), F.col("sq_" + y).alias(K)) for y in (first, second)]))
+    assets = assets_by_candidate(spark, root, years=[first, second]).withColumnRenamed("total_vr_bem_candidato", "_a")
+    j = (people.select("nr_cpf_candidato", "sq_" + first, "sq_" + second, ran.alias("_ran")).select("*", "_ran.*")
+         .join(assets, [Y, K], "left").groupBy("nr_cpf_candidato", "sq_" + first, "sq_" + second)
+         .agg(F.max(F.when(F.col(Y) == first, F.col("_a"))).alias("_a1"), F.max(F.when(F.col(Y) == second, F.col("_a"))).alias("_a2")))
     zero = F.lit(0).cast("decimal(15,2)")
     a_1 = F.coalesce(F.col("_a1"), zero)
     a_2 = F.coalesce(F.col("_a2"), zero)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from campaign_lake import spec
-from campaign_lake.functions import exact_sum, exact_total, export_time, money
+from campaign_lake.functions import exact_sum, exact_total, export_time, money, sum_of_sums
 from campaign_lake.plans.core import candidate_spine, expenses_by_candidate
 from campaign_lake.plans.dimension import receipts_by_candidate_name, unique_names
 from campaign_lake.plans.layers_sql import LAYERS_SQL, exact_money
@@ -29,15 +29,28 @@ def _cents(total, present=None, fill=True):
     return money(total, present=present, fill=fill and present is not None, dtype=BIG, limit=BIG_LIMIT)
 
 
+def expenses_per_candidate(spark: SparkSession, root: str, by: str, condition: str = "true") -> DataFrame:
+    """Contracted expenses per year, candidate and `by`: exact total `_t`, amounts `_n` and rows `_rows`.
+
+    Joined instead of the export's rows, so a candidate with many of them
+    makes no join key heavy.
+    """
+    v = F.col("vr_despesa_contratada")
+    return silver_view(spark, root, spec.EXPENSES).filter(condition).groupBy(Y, K, by).agg(
+        exact_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("_rows"))
+
+
+PAID_SUPPLIER = "nr_cpf_cnpj_fornecedor IS NOT NULL AND vr_despesa_contratada IS NOT NULL"
+
+
 def expense_category_by_party(spark: SparkSession, root: str) -> DataFrame:
     """Each party's contracted expenses by category and year, with the category share."""
-    exp = silver_view(spark, root, spec.EXPENSES)
+    exp = expenses_per_candidate(spark, root, "ds_origem_despesa")
     party = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(
         Y, K, F.col("sg_partido").alias("party"))
     j = exp.join(party, on=[Y, K], how="left")
-    v = F.col("vr_despesa_contratada")
     agg = j.groupBy(Y, "party", "ds_origem_despesa").agg(
-        exact_sum(v).alias("_t"), F.count(v).alias("_n"), F.count(F.lit(1)).alias("rows"))
+        sum_of_sums(F.col("_t"), F.col("_n")).alias("_t"), F.sum("_n").alias("_n"), F.sum("_rows").alias("rows"))
     whole = F.sum(F.coalesce(F.col("_t"), F.lit(0))).over(Window.partitionBy(Y, "party"))
     return agg.select(Y, "party", "ds_origem_despesa", _cents(F.col("_t"), F.col("_n")).alias("amount"),
                       "rows",
@@ -108,14 +121,12 @@ def top_donors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def top_suppliers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The twenty suppliers paid most per year, with candidates and parties served."""
-    exp = silver_view(spark, root, spec.EXPENSES).filter(
-        F.col("nr_cpf_cnpj_fornecedor").isNotNull() & F.col("vr_despesa_contratada").isNotNull())
+    exp = expenses_per_candidate(spark, root, "nr_cpf_cnpj_fornecedor", PAID_SUPPLIER)
     party = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(
         Y, K, F.col("sg_partido").alias("_party"))
     j = exp.join(party, on=[Y, K], how="left")
-    v = F.col("vr_despesa_contratada")
     agg = j.groupBy(Y, F.col("nr_cpf_cnpj_fornecedor").alias("supplier_id")).agg(
-        exact_sum(v).alias("_t"), F.count(F.lit(1)).alias("rows"),
+        sum_of_sums(F.col("_t"), F.col("_n")).alias("_t"), F.sum("_rows").alias("rows"),
         F.count_distinct(K).alias("candidates"), F.count_distinct("_party").alias("parties"))
     top = _top_per_year(agg, k, F.desc("_t"), "supplier_id")
     return top.select(Y, "position", "supplier_id", _cents(F.col("_t")).alias("amount"), "rows",
@@ -183,12 +194,11 @@ def supplier_concentration_by_state(spark: SparkSession, root: str, top: int = 5
     supplier shares.  Supplier totals are aggregated first, so the large
     print shop is one row per state before any window.
     """
-    exp = silver_view(spark, root, spec.EXPENSES).filter(
-        F.col("nr_cpf_cnpj_fornecedor").isNotNull() & F.col("vr_despesa_contratada").isNotNull())
+    exp = expenses_per_candidate(spark, root, "nr_cpf_cnpj_fornecedor", PAID_SUPPLIER)
     state = candidate_spine(spark, root).filter(F.col(K).isNotNull()).select(Y, K, "sg_uf")
     j = exp.join(state, on=[Y, K], how="left")
     per = j.groupBy(Y, "sg_uf", "nr_cpf_cnpj_fornecedor").agg(
-        exact_sum(F.col("vr_despesa_contratada")).alias("_t"))
+        sum_of_sums(F.col("_t"), F.col("_n")).alias("_t"))
     w = Window.partitionBy(Y, "sg_uf").orderBy(F.desc("_t"), F.asc("nr_cpf_cnpj_fornecedor"))
     ranked = per.withColumn("_r", F.row_number().over(w))
     agg = ranked.groupBy(Y, "sg_uf").agg(

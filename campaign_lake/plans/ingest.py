@@ -22,7 +22,7 @@ from campaign_lake.plans.gold import gold_columns, read_gold_table, to_gold
 from campaign_lake.plans.layers_sql import LAYERS_SQL
 from campaign_lake.plans.silver import load_silver_year
 from campaign_lake.sources import archives as arc
-from campaign_lake.sources.catalog import query_gold, register_table
+from campaign_lake.sources.catalog import query_gold, register_table, register_year
 from campaign_lake.sources.exports import read_bronze, read_export
 from campaign_lake.sources.layers import latest_version, read_silver, write_version
 from campaign_lake.sources.storage import Storage, hidden_folder
@@ -103,7 +103,7 @@ def run_year(spark: SparkSession, archives: DataFrame, run: str, year: int,
         if failed and strict_audit:
             raise_on_failure(rep, f"audit of {domain} {year}")
     to_gold(spark, lake, gold, year)
-    register_table(spark, spec.GOLD_TABLE, gold)
+    register_year(spark, spec.GOLD_TABLE, gold, year)
     return report
 
 
@@ -151,7 +151,7 @@ def refresh_year(spark: SparkSession, archives: DataFrame, run: str, year: int)
         except GateError as error:
             log.warning("%s %s keeps its previous silver: %s", domain, year, error)
     to_gold(spark, f"{run}/lake", f"{run}/campaign_analytics", year)
-    register_table(spark, spec.GOLD_TABLE, f"{run}/campaign_analytics")
+    register_year(spark, spec.GOLD_TABLE, f"{run}/campaign_analytics", year)
     record_sources(spark, run, year, spark.createDataFrame([(d, p) for p, d in chosen.items()], "domain string, path string"))
     return replaced
 
@@ -189,8 +189,8 @@ def query_gold_state_office(spark: SparkSession, root: str, year: int = 2022, uf
     """One state, office and year of the registered wide table, reading that partition only."""
     base = new_run_folder(spark, "query")
     gold = f"{base}/campaign_analytics"
-    build_lake(spark, root, f"{base}/lake", gold)
-    register_table(spark, spec.GOLD_TABLE, gold)
+    build_lake(spark, root, f"{base}/lake", gold, years=[year])
+    register_year(spark, spec.GOLD_TABLE, gold, year)
     return query_gold(spark, f"""
         SELECT sq_candidato, nm_candidato, sg_partido, total_vr_bem_candidato,
                total_vr_despesa_contratada, total_qt_votos_nominais, custo_por_voto_reais

@@ -98,9 +98,10 @@ def load_silver_year(df: DataFrame, lake: str, domain: str, year: str,
 
 
 def to_silver(spark: SparkSession, exports: str, lake: str, domain: str,
-              rules: CleaningRules = CleaningRules(), strict: bool = False) -> list[dict]:
-    """Clean one domain's export and write its passing years to silver."""
-    return load_silver(cleaned(spark, exports, domain, rules), lake, domain, strict=strict)
+              rules: CleaningRules = CleaningRules(), strict: bool = False,
+              years: Iterable[int | str] | None = None) -> list[dict]:
+    """Clean one domain's export and write its passing years (of `years`, if given) to silver."""
+    return load_silver(cleaned(spark, exports, domain, rules, years), lake, domain, strict=strict)
 
 
 def written_silver(spark: SparkSession, lake: str, domain: str, like: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from campaign_lake import spec
 from campaign_lake.sources.storage import Storage, hidden_folder
 
+#: Folder value of rows without a value in a partition column.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def silver_path(lake: str, domain: str) -> str:
     return f"{lake.rstrip('/')}/{domain}/silver"
@@ -90,7 +93,8 @@ def gold_year_path(root: str, year: int | str) -> str:
 
 
 def write_gold(df: DataFrame, root: str, year: int | str, by: Sequence[str] = spec.GOLD_PARTITIONS,
-               accept: Callable[[DataFrame], None] | None = None) -> None:
+               accept: Callable[[DataFrame], None] | None = None, sort_col: str = spec.COST_PER_VOTE,
+               key: str = spec.KEY) -> None:
     """Replace one whole year of the wide table, partitioned by state and office.
 
     The year is written out of sight first and then takes the old one's place, so
@@ -98,12 +102,21 @@ def write_gold(df: DataFrame, root: str, year: int | str, by: Sequence[str] = sp
     rows as stored and raises an error to keep them out.  Rows are rebalanced on the
     partition columns, which gives few files per partition while letting adaptive
     execution split an oversized one.
+
+    Every file is sorted by `sort_col` and has Bloom filters on `key` (where a
+    dictionary doesn't serve as one), so that readers looking for the lowest
+    costs or for one candidate pass over most of it.
     """
     out = df.drop("ano") if "ano" in df.columns else df
+    # The writer would put NULL and empty values there too, but sort the rows again for it.
+    named = {c: F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(DEFAULT_PARTITION)) for c in by}
+    order = [*by, *(F.asc_nulls_last(c) for c in (sort_col,) if c in out.columns)]
+    rows = out.withColumns(named).hint("rebalance", *by).sortWithinPartitions(*order)
     folder, storage = hidden_folder(root), Storage(df.sparkSession, root)
     storage.restore(gold_year_path(root, year))
     try:
-        out.hint("rebalance", *by).write.option("compression", "snappy").partitionBy(*by).parquet(folder)
+        (rows.write.option("compression", "snappy").option(f"parquet.bloom.filter.enabled#{key}", "true")
+         .option("parquet.bloom.filter.adaptive.enabled", "true").partitionBy(*by).parquet(folder))
         if accept is not None:
             accept(df.sparkSession.read.schema(out.schema).parquet(folder))
         storage.replace(folder, gold_year_path(root, year))

@@ -44,6 +44,7 @@ SPINE_COLUMNS = (
 # Partition columns of the wide table below its year folder.
 GOLD_PARTITIONS = ("sg_uf", "ds_cargo")
 GOLD_TABLE = "campaign_analytics"
+COST_PER_VOTE = "custo_por_voto_reais"
 
 # Export domains.
 CANDIDATES = "candidatos"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from campaign_lake.operators.quality import (GateError, audit, check_key_nulls, check_volume,
+from campaign_lake.operators.quality import (GateError, audit, audit_groups, audit_loads, check_key_nulls, check_volume,
                                              failed_pairs, gate_report)
 from campaign_lake.plans.silver import load_silver, load_silver_year
 from campaign_lake.sources.layers import read_silver
@@ -62,6 +62,22 @@ def test_audit_is_one_scan(spark, sf001):
     assert plan.count("FileScan") == 1
 
 
+def test_gate_and_audit_share_one_scan(spark, sf001):
+    from campaign_lake.plans.silver import cleaned
+    for report in (audit_loads, audit_groups):
+        plan = report(cleaned(spark, sf001, "receitas"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1
+
+
+def test_loads_that_fail_the_gate_are_not_audited(spark):
+    # 2020 has a NULL key in half of its rows, and the last row belongs to no load.
+    rows = [("2018", "1", -1.0), ("2018", "2", -2.0), ("2020", None, -3.0), ("2020", "4", -4.0), ("2022", "5", 5.0), (None, "6", -6.0)]
+    df = spark.createDataFrame(rows, "ano_eleicao string, sq_candidato string, vr_a double")
+    assert [tuple(r) for r in audit_loads(df).collect()] == [("non_negative", "vr_a", 2, 3, False)]
+    assert sorted(tuple(r) for r in audit_groups(df).collect()) == [("2018", 2, 1, ["non_negative vr_a"]), ("2022", 1, 1, [])]
+    assert [tuple(r) for r in audit_loads(df.limit(0)).collect()] == [("non_negative", "vr_a", 0, 0, True)]
+
+
 def test_failed_year_keeps_previous_silver(spark):
     lake = new_run_folder(spark, "test-gate")
     good = _keys(spark, 1, year="2022").unionByName(_keys(spark, 0, year="2018"))
