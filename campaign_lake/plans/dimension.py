@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from campaign_lake import spec
 from campaign_lake.functions import exact_sum, money
+from campaign_lake.operators.ranking import join_null_safe, value_positions
 from campaign_lake.operators.register import merge_register, register_rows
 from campaign_lake.operators.wide import join_by_name
 from campaign_lake.plans.core import assets_by_candidate, candidate_spine
@@ -162,17 +162,15 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float, seed: i
                       key: list[str]) -> DataFrame:
     """A reproducible sample of round(fraction * n) rows in every stratum.
 
-    Rows are ordered within their stratum by a seeded hash of their key, so
-    the choice depends only on the seed and the keys, never on row order;
-    strata are small (candidates of one state and year) so each sorts in one
-    task.
+    Rows are ordered within their stratum by a seeded hash of their `key`,
+    which identifies a row, so the choice depends only on the seed and the
+    keys, never on row order.  A stratum of any size is ordered by many tasks.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key])
-    w = Window.partitionBy(*strata).orderBy(h, *key)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*strata))
-    return (df.withColumn("_pos", F.row_number().over(w)).withColumn("_n", n)
-            .filter(F.col("_pos") <= F.round(F.col("_n") * F.lit(fraction)))
-            .drop("_pos", "_n"))
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in key]))
+    order = ["_hash", *(c for c in key if c not in strata)]
+    chosen = value_positions(hashed, strata, order).filter(
+        F.col("before") < F.round(F.col("total") * F.lit(fraction))).select(*strata, *order, F.lit(True).alias("_chosen"))
+    return join_null_safe(hashed, chosen, [*strata, *order]).filter("_chosen").drop("_hash", "_chosen")
 
 
 def stratified_candidate_sample(spark: SparkSession, root: str, fraction: float = 0.1,

@@ -15,10 +15,12 @@ from pyspark.sql.window import Window
 
 from campaign_lake import spec
 from campaign_lake.functions import exact_sum, exact_total, export_time, money, sum_of_sums
+from campaign_lake.operators.ranking import join_null_safe
 from campaign_lake.plans.core import candidate_spine, expenses_by_candidate
 from campaign_lake.plans.dimension import receipts_by_candidate_name, unique_names
 from campaign_lake.plans.layers_sql import LAYERS_SQL, exact_money
 from campaign_lake.plans.silver import silver_view
+from campaign_lake.sources.workspace import cut_lineage, new_run_folder
 
 Y, K, N = spec.YEAR, spec.KEY, spec.NAME
 BIG = "decimal(25,2)"
@@ -199,12 +201,15 @@ def supplier_concentration_by_state(spark: SparkSession, root: str, top: int = 5
     j = exp.join(state, on=[Y, K], how="left")
     per = j.groupBy(Y, "sg_uf", "nr_cpf_cnpj_fornecedor").agg(
         sum_of_sums(F.col("_t"), F.col("_n")).alias("_t"))
+    per = cut_lineage(per, new_run_folder(spark, "suppliers-by-state"))
+    # As a filtered rank, only each task's own largest suppliers are shuffled.
     w = Window.partitionBy(Y, "sg_uf").orderBy(F.desc("_t"), F.asc("nr_cpf_cnpj_fornecedor"))
-    ranked = per.withColumn("_r", F.row_number().over(w))
-    agg = ranked.groupBy(Y, "sg_uf").agg(
+    largest = per.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).groupBy(Y, "sg_uf").agg(
+        F.sum("_t").alias("_top"))
+    sums = per.groupBy(Y, "sg_uf").agg(
         F.sum("_t").alias("_total"), F.count(F.lit(1)).alias("suppliers"),
-        F.sum(F.when(F.col("_r") <= top, F.col("_t"))).alias("_top"),
         F.sum(F.col("_t").cast("double") * F.col("_t").cast("double")).alias("_sq"))
+    agg = join_null_safe(sums, largest, [Y, "sg_uf"])
     total = F.col("_total").cast("double")
     return agg.select(Y, "sg_uf", _cents(F.col("_total")).alias("amount"), "suppliers",
                       F.when(total != 0, F.col("_top").cast("double") / total).alias("top_share"),

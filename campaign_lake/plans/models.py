@@ -143,6 +143,9 @@ def expense_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
         spec.YEAR, spec.KEY, "ds_cargo")
     e = exp.join(office, on=[spec.YEAR, spec.KEY], how="left").withColumn(
         "_x", F.log1p(F.greatest(F.col("vr_despesa_contratada"), F.lit(0.0))))
+    # Stored once, as the rows are read for each of the three statistics and for the scores.
+    e = cut_lineage(e.select(spec.YEAR, "sq_prestador_contas", spec.KEY, "nr_cpf_cnpj_fornecedor", "ds_origem_despesa",
+                             "ds_cargo", "vr_despesa_contratada", "_x"), new_run_folder(spark, "anomaly-rows"))
     out = e
     names = []
     for name, grp in (("z_category", [spec.YEAR, "ds_origem_despesa"]),
