@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from campaign_lake.plans import core, ingest, reports
+import re
+
+import pytest
+
+from campaign_lake.plans import core, ingest, reports, votes
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.silver import cleaned
 from campaign_lake.operators.quality import gate_report
@@ -53,3 +57,36 @@ def test_year_filter_reaches_every_export_scan(spark, sf001):
     assert len(scans) >= 4
     assert all("ANO_ELEICAO" in line and ("In(ANO_ELEICAO" in line or "EqualTo(ANO_ELEICAO" in line)
                for line in scans)
+
+
+#: Made-up exports with one row each.
+EXPORTS = {
+    "candidatos": {"SQ_CANDIDATO": "1", "NM_CANDIDATO": "ANA", "NM_URNA_CANDIDATO": "ANA", "NR_CPF_CANDIDATO": "2",
+                   "SG_UF": "SP", "SG_PARTIDO": "PA", "DS_CARGO": "PRESIDENTE", "DS_COR_RACA": "PARDA",
+                   "DS_GENERO": "FEMININO", "DS_SIT_TOT_TURNO": "ELEITO"},
+    "bens_candidato": {"SQ_CANDIDATO": "1", "VR_BEM_CANDIDATO": "5,00"},
+    "votacao_nominal": {"NR_TURNO": "1", "SG_UF": "SP", "CD_MUNICIPIO": "3", "NR_ZONA": "4", "DS_CARGO": "PRESIDENTE",
+                        "SQ_CANDIDATO": "1", "NM_CANDIDATO": "ANA", "QT_VOTOS_NOMINAIS": "9", "QT_VOTOS_NOMINAIS_VALIDOS": "9"},
+    "prestacao_contas": {"SQ_CANDIDATO": "1", "NR_CPF_CNPJ_FORNECEDOR": "6", "NM_FORNECEDOR": "LOJA",
+                         "DS_ORIGEM_DESPESA": "Outras", "VR_DESPESA_CONTRATADA": "7,00"},
+}
+
+
+@pytest.fixture
+def exports_too_large_to_broadcast(spark, tmp_path):
+    for name, row in EXPORTS.items():
+        row = {"ANO_ELEICAO": "2022", **row}
+        spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row)).write.parquet(f"{tmp_path}/{name}.parquet")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield str(tmp_path)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
+@pytest.mark.parametrize("report", [
+    votes.municipality_vote_concentration,
+], ids=lambda r: r.__name__)
+def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
+    plan = _plan(report(spark, exports_too_large_to_broadcast))
+    assert "BroadcastHashJoin" in plan
+    assert not re.search(r"(SortMerge|ShuffledHash)Join \[ano_eleicao#\d+\],", plan)
