@@ -82,13 +82,18 @@ def daily_receipts_view(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink: str,
                                checkpoint: str, delay: str = "3 days",
-                               files_per_batch: int = 1) -> None:
+                               files_per_batch: int = 1, state_partitions: int = 8) -> None:
     """Daily receipt totals per party emitted once their day closes.
 
     The receipt date is the event time; a day is final once the watermark
     (latest receipt date seen minus `delay`) has passed it, and receipts for
     days already final are dropped as too late.  Days are counted from
     midnight to midnight whatever the session's time zone.
+
+    Only the totals of open days are held, however much has been read, so
+    `state_partitions` of them do.  Every batch runs a task for each and hears
+    from all of them; with the session's number, which suits whole tables, that
+    would grow with the number of files times the size of the tables.
     """
     rec = clean_export(export_stream(spark, folder, glob, files_per_batch)).filter(
         F.col("dt_receita").isNotNull() & F.col("vr_receita").isNotNull())
@@ -101,8 +106,13 @@ def watermarked_daily_receipts(spark: SparkSession, folder: str, glob: str, sink
     out = agg.select(spec.YEAR, "sg_partido", closed.alias("dt_receita"),
                      money(F.col("total"), dtype="decimal(25,2)", limit=10**23).alias("amount"),
                      "rows")
-    q = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .option("path", sink).outputMode("append").trigger(availableNow=True).start())
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:  # a query keeps the settings that it starts with
+        q = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+             .option("path", sink).outputMode("append").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     await_all(q)
 
 

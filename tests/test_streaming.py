@@ -150,6 +150,19 @@ def test_watermark_drops_receipts_for_closed_days(spark):
     assert got.get("2022-09-20") == "5.00"
 
 
+def test_closed_days_take_few_tasks_whatever_the_tables_need(spark, tmp_path):
+    cols = "ANO_ELEICAO string, SG_PARTIDO string, NM_CANDIDATO string, DT_RECEITA string, VR_RECEITA string"
+    spark.createDataFrame([("2022", "PA", "ANA", "01/09/2022", "10,00")], cols).write.parquet(f"{tmp_path}/in")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.watermarked_daily_receipts(spark, f"{tmp_path}/in", "*.parquet", f"{tmp_path}/sink", f"{tmp_path}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]) == 8
+
+
 def test_exports_in_part_files_and_another_time_zone(spark, tmp_path):
     rows = [("2022", "PA", "ANA", "01/09/2022", "10,00"), ("2022", "PA", "ANA", "02/09/2022", "5,00"),
             ("2022", "PA", "ANA", "30/09/2022", "1,00")]
