@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from campaign_lake.operators import graph
 from campaign_lake.plans import dimension, estimates, models, networks
 from campaign_lake.plans.silver import silver_view
 
@@ -104,6 +105,20 @@ def test_pagerank_sums_to_one(spark, sf001):
         assert abs(total - 1.0) < 1e-6
 
 
+def test_nodes_of_a_year_stay_spread_over_tasks(spark):
+    nodes = spark.createDataFrame([("2022", "C:1", 1), ("2022", "S:1", 1), ("2020", "C:1", 1)], "y string, a string, degree long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks = graph._equal_ranks(nodes, ["y"])
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.y, r.node, r.rank) for r in ranks.collect()) == [
+            ("2020", "C:1", 1.0), ("2022", "C:1", 0.5), ("2022", "S:1", 0.5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_elected_model_held_out_auc(spark, sf001):
     scored = models.elected_prediction(spark, sf001)
     labels = models.elected_labels(models.register_latest(spark, sf001)).select(
