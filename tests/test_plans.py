@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from campaign_lake.plans import core, ingest, reports, votes
+from campaign_lake.plans import core, ingest, oversight, reports, votes
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.silver import cleaned
 from campaign_lake.operators.quality import gate_report
@@ -75,7 +75,7 @@ EXPORTS = {
 @pytest.fixture
 def exports_too_large_to_broadcast(spark, tmp_path):
     for name, row in EXPORTS.items():
-        row = {"ANO_ELEICAO": "2022", **row}
+        row = {"DT_GERACAO": "17/01/2023", "HH_GERACAO": "09:02:17", "ANO_ELEICAO": "2022", **row}
         spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row)).write.parquet(f"{tmp_path}/{name}.parquet")
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -85,6 +85,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
 
 @pytest.mark.parametrize("report", [
     votes.municipality_vote_concentration,
+    oversight.gold_reconciliation,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
