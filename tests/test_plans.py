@@ -86,6 +86,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
 @pytest.mark.parametrize("report", [
     votes.municipality_vote_concentration,
     oversight.gold_reconciliation,
+    core.votes_by_candidate_round,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
