@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from campaign_lake.plans import core, ingest, oversight, reports, votes
+from campaign_lake.plans import core, finance, ingest, oversight, reports, votes
 from campaign_lake.plans.gold import gold_view
 from campaign_lake.plans.silver import cleaned
 from campaign_lake.operators.quality import gate_report
@@ -87,6 +87,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
     votes.municipality_vote_concentration,
     oversight.gold_reconciliation,
     core.votes_by_candidate_round,
+    finance.top_suppliers,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
