@@ -92,6 +92,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
     votes.votes_cube_state_office,
     votes.presidential_votes_by_state,
     core.expenses_by_candidate,
+    gold_view,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
