@@ -96,6 +96,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
     reports.candidates_without_votes,
     core.cheapest_votes_top10,
     reports.cost_per_vote_by_party_office,
+    reports.cost_per_vote_rollup,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
