@@ -99,6 +99,7 @@ def exports_too_large_to_broadcast(spark, tmp_path):
     reports.cost_per_vote_rollup,
     reports.cost_per_vote_trend,
     reports.gold_year_summary,
+    reports.incumbent_reelection_spending,
 ], ids=lambda r: r.__name__)
 def test_no_join_sends_a_whole_year_to_one_task(spark, exports_too_large_to_broadcast, report):
     plan = _plan(report(spark, exports_too_large_to_broadcast))
