@@ -16,9 +16,12 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +38,9 @@ BLOCK_SCHEMA = ("part int, block int, n_ids long, doc_ids array<long>, offsets a
 
 #: White space and the visible characters after it; the ids of a text are those of these parts.
 _PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: White space before a space: only texts without it can be cut at every space.
+_WIDE_GAP = r"[\s\x0b\x{85}\p{Z}] "
+_SIGNS = frozenset(".,;:!?")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,14 +50,20 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     values = ids.copy()
     values[escaped_at] = 0
     n = len(values)
-    selector = np.full(n, len(PACKINGS) - 1, np.int64)
+    # The widest of the next `count` ids, for growing counts; missing ones at the end fit any word.
+    bits = np.concatenate([np.frexp(values.astype(np.float64))[1].astype(np.uint8), np.zeros(60, np.uint8)])
+    bits[:n][values >> np.uint64(52) != 0] = 60
+    widest, reached = bits[:n].copy(), 1
+    selector = np.full(n, len(PACKINGS) - 1, np.uint8)
     for s in range(len(PACKINGS) - 2, -1, -1):
         count, width = PACKINGS[s]
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(width) != 0, dtype=np.int64)])
-        if n - wide[-1] < min(count, n):
+        for k in range(reached, count):
+            np.maximum(widest, bits[k:n + k], out=widest)
+        reached = count
+        fits = widest <= width
+        if not fits.any():
             break
-        fits = wide[np.minimum(np.arange(count, n + count), n)] == wide[:n]
-        selector[fits] = s
+        np.copyto(selector, s, where=fits, casting="unsafe")
     steps = np.array([count for count, _ in PACKINGS])[selector].tolist()
     starts, i = [], 0
     while i < n:
@@ -90,28 +102,71 @@ class PartEncoder:
     """Encodes texts with a tokenizer, each distinct part of a text only once.
 
     A byte-level vocabulary splits every text before white space that follows
-    a visible character, so the parts can be encoded on their own.
+    a visible character, so the parts can be encoded on their own.  The ids of
+    parts met lately are kept: those not met again while `most_parts` others
+    were are forgotten.
     """
 
-    def __init__(self, definition: str, most_parts: int = 400_000):
+    def __init__(self, definition: str, most_parts: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.most_parts = most_parts
 
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, as little-endian unsigned 32-bit integers."""
+        if len(self.known) > self.most_parts:
+            self.known, self.earlier = {}, self.known
+        known, words, marked = self.known, set(_SIGNS), []
+        for part in {p for p, ids in zip(parts, map(known.get, parts)) if ids is None}:
+            ids = self.earlier.get(part)
+            if ids is not None:
+                known[part] = ids
+            # A sign after a letter is always encoded on its own, so a word is the same with and without it.
+            elif part[-1:] in _SIGNS and "A" <= part[-2:-1] < "\u0250" and part[-2].isalpha():
+                marked.append(part)
+                words.add(part[:-1])
+            else:
+                words.add(part)
+        new = [w for w in words if w not in known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
+        return list(map(known.__getitem__, parts))
+
     def encode(self, text: str) -> np.ndarray:
-        parts = _PARTS.findall(text)
-        new = [p for p in set(parts) if p not in self.known]
-        if new:
-            if len(self.known) > self.most_parts:
-                self.known.clear()
-                new = list(set(parts))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+        return np.frombuffer(b"".join(self._ids(_PARTS.findall(text))), "<u4")
+
+    def encode_all(self, texts: pa.Array, step_bytes: int = 1 << 22) -> Iterator[np.ndarray]:
+        """The ids of each text; the parts of about `step_bytes` of texts are looked up together."""
+        rows = max(1, len(texts) * step_bytes // max(1, texts.nbytes))
+        for at in range(0, len(texts), rows):
+            some = texts.slice(at, rows)
+            wide = pc.match_substring_regex(some, _WIDE_GAP)
+            cut = pc.split_pattern(pc.if_else(wide, "", some), " ")
+            ends = np.cumsum(pc.list_value_length(cut).to_numpy())
+            starts = np.concatenate([[0], ends[:-1]])
+            parts = cut.flatten().dictionary_encode()
+            which = parts.indices.to_numpy().astype(np.int64)
+            # The first part of a text has no space before it.
+            words = parts.dictionary.to_numpy(zero_copy_only=False)
+            firsts, first_of = np.unique(which[starts], return_inverse=True)
+            which[starts] = len(words) + first_of
+            ids = self._ids([*(" " + words), *words[firsts]])
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            offsets = np.cumsum(sizes) - sizes
+            lengths = sizes[which]
+            after = np.cumsum(lengths)
+            places = np.repeat((offsets[which] - after + lengths).astype(np.int32), lengths)
+            places += np.arange(len(places), dtype=np.int32)
+            flat = np.frombuffer(b"".join(ids), "<u4")[places]
+            stops = after[ends - 1]
+            for i, (start, stop) in enumerate(zip([0, *stops[:-1]], stops)):
+                yield self.encode(some[i].as_py()) if wide[i].as_py() else flat[start:stop]
 
 
 @functools.lru_cache(maxsize=1)
@@ -146,9 +201,9 @@ def write_token_blocks(docs: DataFrame, folder: str, tokenizer_path: str, id_col
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], list(row))
 
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                found = np.append(encoder.encode(text.as_py()), np.uint32(end_id))
-                doc_ids.append(doc_id.as_py())
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                found = np.append(found, np.uint32(end_id))
+                doc_ids.append(doc_id)
                 ids.append(found)
                 size += len(found)
                 if size >= block_ids:
