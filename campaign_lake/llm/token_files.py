@@ -64,12 +64,21 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not fits.any():
             break
         np.copyto(selector, s, where=fits, casting="unsafe")
-    steps = np.array([count for count, _ in PACKINGS])[selector].tolist()
-    starts, i = [], 0
+    # Where the next word starts after one at each place; only every 16th word is walked to.
+    after = np.full(n + 1, n, np.int64)
+    np.minimum(np.arange(n) + np.array([count for count, _ in PACKINGS])[selector], n, out=after[:n])
+    far = after
+    for _ in range(4):
+        far = far[far]
+    walked, i, step = [], 0, memoryview(far)
     while i < n:
-        starts.append(i)
-        i += steps[i]
-    starts = np.array(starts, np.int64)
+        walked.append(i)
+        i = step[i]
+    starts = [np.array(walked, np.int64)]
+    for _ in range(15):
+        starts.append(after[starts[-1]])
+    starts = np.stack(starts, axis=1).ravel()
+    starts = starts[starts < n]
     chosen = selector[starts]
     words = (chosen.astype(np.uint64) + np.uint64(2)) << np.uint64(60)
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
@@ -113,28 +122,61 @@ class PartEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # In a byte-level vocabulary, every character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self.most_parts = most_parts
 
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encoded_in_one(self, words: list[str]) -> list[bytes]:
+        """The ids of words that begin with a space and end with a visible character.
+
+        They are encoded as one text; the bytes that each token stands for tell
+        where the ids of a word end.
+        """
+        text = "".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        reached = np.cumsum(self.token_bytes[ids])
+        ends = np.frombuffer(pa.array(words, pa.large_string()).buffers()[1], np.int64)[1:len(words) + 1]
+        last = np.searchsorted(reached, ends)
+        if last[-1] != len(ids) - 1 or (reached[last] != ends).any():
+            return self._encoded(words)  # a token that doesn't stand for its own bytes
+        flat, stops = ids.astype("<u4").tobytes(), (4 * (last + 1)).tolist()
+        return [flat[i:j] for i, j in zip([0, *stops], stops)]
+
     def _ids(self, parts: list[str]) -> list[bytes]:
         """The ids of each part, as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most_parts:
             self.known, self.earlier = {}, self.known
         known, words, marked = self.known, set(_SIGNS), []
-        for part in {p for p, ids in zip(parts, map(known.get, parts)) if ids is None}:
-            ids = self.earlier.get(part)
-            if ids is not None:
-                known[part] = ids
+        for part in set(parts).difference(known):
             # A sign after a letter is always encoded on its own, so a word is the same with and without it.
-            elif part[-1:] in _SIGNS and "A" <= part[-2:-1] < "\u0250" and part[-2].isalpha():
+            if part[-1:] in _SIGNS and "A" <= part[-2:-1] < "\u0250" and part[-2].isalpha():
                 marked.append(part)
                 words.add(part[:-1])
             else:
                 words.add(part)
-        new = [w for w in words if w not in known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        joined, alone = [], []
+        for word in words.difference(known):
+            ids = self.earlier.get(word)
+            if ids is not None:
+                known[word] = ids
+            elif word[:1] == " " and not word[-1].isspace():
+                joined.append(word)
+            else:
+                alone.append(word)
+        if len(joined) < 64:  # too few to save much
+            joined, alone = [], joined + alone
+        for at in range(0, len(joined), 1 << 13):
+            some = joined[at:at + (1 << 13)]
+            known.update(zip(some, self._encoded_in_one(some)))
+        known.update(zip(alone, self._encoded(alone)))
         known.update((p, known[p[:-1]] + known[p[-1]]) for p in marked)
         return list(map(known.__getitem__, parts))
 
